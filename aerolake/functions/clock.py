@@ -22,7 +22,7 @@ def local_wall_clock(epoch_seconds, zone: str = DEFAULT_ZONE) -> Column:
     """
     t = _col(epoch_seconds).cast("double")
     micros = F.when(F.abs(t) < _MAX_ABS_EPOCH, (t * 1_000_000).cast("long"))
-    utc = F.timestampadd("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    utc = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
@@ -51,3 +51,18 @@ def local_buckets(epoch_seconds, zone: str = DEFAULT_ZONE) -> dict:
         "quarter": minute - minute % 15,
         "minute": minute,
     }
+
+
+def epoch_seconds(ts, ts_type) -> Column:
+    """Epoch seconds of a timestamp column.
+
+    A TIMESTAMP_NTZ value is read as UTC wall-clock time (how the topic stores
+    broker times); a TIMESTAMP is an instant already.  Neither depends on the
+    session zone.
+    """
+    from pyspark.sql import types as T
+    c = _col(ts)
+    if isinstance(ts_type, T.TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, c) / 1_000_000
+    return F.unix_micros(c) / 1_000_000

@@ -139,3 +139,50 @@ def airline_name_iata_fallback(spark, folder):
     from aerolake.operators.dimensions import with_airline_name
     feed = _t(spark, folder, "flight_feed").select("polled_at", "id", "airline_icao", "airline_iata")
     return with_airline_name(feed, _t(spark, folder, "airlines"), fallback_key="iata")
+
+
+# ---------------------------------------------------------------- reports
+
+def envelope_schema_drift(spark, folder):
+    from aerolake.operators.quality import envelope_schema_drift as f
+    return f(_t(spark, folder, "flight_messages"))
+
+
+def late_arrivals_report(spark, folder):
+    from aerolake.operators.quality import late_arrivals
+    return late_arrivals(_t(spark, folder, "flight_messages"))
+
+
+def ingest_reconciliation(spark, folder):
+    from aerolake.operators.quality import ingest_reconciliation as f
+    return f(_t(spark, folder, "flight_messages"), _t(spark, folder, "flight_lake"))
+
+
+def snapshot_file_stats(spark, folder):
+    from aerolake.operators.quality import snapshot_file_stats as f
+    return f(_t(spark, folder, "snapshot_lines"))
+
+
+def data_quality_report(spark, folder):
+    from aerolake.operators.quality import data_quality_report as f
+    return f(_t(spark, folder, "flight_lake"))
+
+
+def duplicate_observation_report(spark, folder):
+    from aerolake.operators.quality import duplicate_observation_report as f
+    return f(_t(spark, folder, "flight_lake"))
+
+
+def unknown_code_inventory(spark, folder):
+    from aerolake.operators.quality import unknown_code_inventory as f
+    return f(_t(spark, folder, "flight_feed"), _t(spark, folder, "airlines"), _t(spark, folder, "airports"))
+
+
+def enrichment_coverage(spark, folder):
+    from aerolake.operators.quality import enrichment_coverage as f
+    return f(_t(spark, folder, "flight_feed"), _t(spark, folder, "airlines"))
+
+
+def airport_country_gaps(spark, folder):
+    from aerolake.operators.quality import airport_country_gaps as f
+    return f(_t(spark, folder, "airports"), _t(spark, folder, "countries"))

@@ -21,20 +21,15 @@ def for_days(lake: DataFrame, days) -> DataFrame:
     return lake.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
 
 
-def cluster_for_write(df: DataFrame) -> DataFrame:
-    """Group rows of one partition directory into the same task before writing.
+def write_lake(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Batch write of lake rows, partitioned like the streaming sink.
 
-    Without it each task writes a file into every directory it touches (up to
-    96 a day); repartitioning by the partition columns gives one file per
-    directory per write.
+    Rows are not shuffled first: inputs arrive in time order (topic offsets,
+    poll order), so each task touches only a few quarter-hour folders, and a
+    busy quarter-hour is still written by many tasks in parallel rather than
+    funnelled through one.  ``lake_compaction`` merges the small files later.
     """
-    return df.repartition(*LAKE_PARTITIONS)
-
-
-def write_lake(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Batch write of lake rows, partitioned like the streaming sink."""
-    (cluster_for_write(df.select(*LAKE_COLUMNS))
-     .write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(path))
+    df.select(*LAKE_COLUMNS).write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by=LAKE_PARTITIONS) -> None:
@@ -45,6 +40,6 @@ def overwrite_partitions(df: DataFrame, path: str, by=LAKE_PARTITIONS) -> None:
     a half-written partition.
     """
     by = list(by)
-    (df.repartition(*by).write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
