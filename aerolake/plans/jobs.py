@@ -186,3 +186,25 @@ def enrichment_coverage(spark, folder):
 def airport_country_gaps(spark, folder):
     from aerolake.operators.quality import airport_country_gaps as f
     return f(_t(spark, folder, "airports"), _t(spark, folder, "countries"))
+
+
+# ---------------------------------------------------------------- raw feed tracks
+
+def flight_track_summary(spark, folder):
+    from aerolake.operators.tracks import flight_track_summary as f
+    return f(_t(spark, folder, "flight_feed"))
+
+
+def implausible_positions(spark, folder):
+    from aerolake.operators.tracks import implausible_positions as f
+    return f(_t(spark, folder, "flight_feed"))
+
+
+def callsign_route_catalog(spark, folder):
+    from aerolake.operators.tracks import callsign_route_catalog as f
+    return f(_t(spark, folder, "flight_feed"))
+
+
+def infer_destination_by_callsign(spark, folder):
+    from aerolake.operators.tracks import infer_destination_by_callsign as f
+    return f(_t(spark, folder, "flight_feed"))
