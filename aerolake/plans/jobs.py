@@ -208,3 +208,30 @@ def callsign_route_catalog(spark, folder):
 def infer_destination_by_callsign(spark, folder):
     from aerolake.operators.tracks import infer_destination_by_callsign as f
     return f(_t(spark, folder, "flight_feed"))
+
+
+# ---------------------------------------------------------------- network and sketches
+
+def route_network_components(spark, folder):
+    from aerolake.operators.graph import route_network_components as f
+    return f(_t(spark, folder, "flight_lake"))
+
+
+def airport_hub_rank(spark, folder):
+    from aerolake.operators.graph import airport_hub_rank as f
+    return f(_t(spark, folder, "flight_lake"))
+
+
+def approx_distinct_flights_per_airline(spark, folder):
+    from aerolake.operators.sketches import approx_distinct_flights_per_airline as f
+    return f(_t(spark, folder, "flight_lake"))
+
+
+def approx_route_distance_quantiles(spark, folder):
+    from aerolake.operators.sketches import approx_route_distance_quantiles as f
+    return f(_t(spark, folder, "flight_lake"), _t(spark, folder, "countries"))
+
+
+def approx_top_destinations(spark, folder):
+    from aerolake.operators.sketches import approx_top_destinations as f
+    return f(_t(spark, folder, "flight_lake"))
