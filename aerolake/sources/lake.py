@@ -43,3 +43,48 @@ def overwrite_partitions(df: DataFrame, path: str, by=LAKE_PARTITIONS) -> None:
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
+
+
+def replace_days(rows: DataFrame, path: str, days) -> None:
+    """Replace every partition of the given days with ``rows`` of those days.
+
+    Each day folder is overwritten as a whole (static overwrite of
+    ``day=<date>``), so hour and quarter folders that the new rows no longer
+    fill disappear too; other days are never touched.  Rerunning with the same
+    input gives the same lake.
+    """
+    days = [days] if isinstance(days, str) else list(days)
+    for day in days:
+        (rows.where(F.col("day") == F.lit(day).cast("date")).select(*LAKE_COLUMNS).drop("day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("hour", "quarter").parquet(f"{path.rstrip('/')}/day={day}"))
+
+
+def read_evolving(spark: SparkSession, path: str, zone: str = "Europe/Paris") -> DataFrame:
+    """Read every Parquet file under ``path``, whatever its folder layout or age.
+
+    Columns are matched by name against the full lake schema, so files written
+    before a column existed read it as NULL.  Folder names are not trusted
+    (``recursiveFileLookup`` turns partition discovery off), so ``day``,
+    ``hour``, ``quarter`` and ``minute`` are recomputed from ``time``.
+    """
+    from aerolake.functions.clock import local_buckets
+    raw = (spark.read.schema(LAKE).option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", "*.parquet").parquet(path))
+    buckets = local_buckets(F.col("time"), zone)
+    return raw.select(*[buckets[c].alias(c) if c in buckets else F.col(c) for c in LAKE_COLUMNS])
+
+
+def compact_lake(spark: SparkSession, source: str, target: str, days=None) -> DataFrame:
+    """Rewrite a lake (or some of its days) with one file per day/hour/quarter folder.
+
+    The compacted copy is written to ``target``, a new folder; readers keep
+    using ``source`` until they are pointed at ``target`` (for a catalog table,
+    ``ALTER TABLE ... SET LOCATION``), so nobody sees a half-rewritten
+    partition.  Returns the compacted lake.
+    """
+    lake = read_lake(spark, source)
+    if days is not None:
+        lake = for_days(lake, days)
+    lake.repartition(*LAKE_PARTITIONS).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
+    return read_lake(spark, target)

@@ -27,3 +27,24 @@ def wrap_envelope(lines: DataFrame, line_col: str = "line", keep=("file_name", "
     out = (lines.where(F.length(F.col(line_col)) > 0)
            .select(*keep, F.to_json(env).alias("value")))
     return publishable(out).drop("key")
+
+
+def run_shipper(lines: DataFrame, checkpoint: str, servers: str = None, out_path: str = None,
+                trigger="available_now"):
+    """Publish every snapshot line as an envelope, exactly once per line across restarts.
+
+    ``lines`` is a stream of numbered snapshot lines
+    (``sources.snapshots.read_numbered_snapshot_lines(..., streaming=True)``).
+    With ``servers`` the envelopes go to the Kafka topic with the shipper's
+    producer settings; otherwise they are appended to ``out_path`` as Parquet,
+    a stand-in topic with the same exactly-once guarantee.
+    """
+    from aerolake.sources.topic import topic_writer
+    from aerolake.streaming.ingest import with_trigger
+    envelopes = wrap_envelope(lines)
+    if servers:
+        writer = topic_writer(envelopes, servers, checkpoint)
+    else:
+        writer = (envelopes.writeStream.format("parquet").option("path", out_path)
+                  .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
