@@ -15,12 +15,21 @@ from aerolake.functions.values import UNKNOWN_CODE
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_size_checks = {}
+
+
 def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The row count is checked once per distinct plan in a session (a lookup list
+    is read by many queries) and only up to ``max_rows + 1`` rows are counted.
+    """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _size_checks:
+        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _size_checks[key] else df
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "list_pos") -> DataFrame:
@@ -112,8 +121,11 @@ def with_airports(flights: DataFrame, airports: DataFrame, *,
 
 
 def with_continents(df: DataFrame, countries: DataFrame, ends=("origin", "destination")) -> DataFrame:
-    """``<end>_continent`` from the airport country, by exact text match."""
-    lookup = bounded_side(countries.select("country", "continent").dropDuplicates(["country"]))
+    """``<end>_continent`` from the airport country, by exact text match.
+
+    The countries list holds each country once, so the join never adds rows.
+    """
+    lookup = bounded_side(countries.select("country", "continent"))
     for end in ends:
         side = lookup.select(F.col("country").alias(f"_c_{end}"),
                              F.col("continent").alias(f"{end}_continent"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import DEFAULT_ZONE, local_buckets
 from aerolake.functions.values import as_double, as_long, null_if_sentinel
-from aerolake.schemas import AIRPORT_FIELDS, CORRUPT, ENVELOPE, LAKE_COLUMNS, RECORD_TEXT
+from aerolake.schemas import AIRPORT_FIELDS, AIRPORT_TEXT, CORRUPT, ENVELOPE_MESSAGE, LAKE_COLUMNS, RECORD_TEXT
 
 # from_json options: a record that does not parse fills the corrupt column
 # instead of failing the query.
@@ -29,7 +29,7 @@ def decode_value(value) -> Column:
 def parse_envelope(text) -> Column:
     """The shipper's envelope as a struct; NULL when the text is not a JSON object."""
     t = F.col(text) if isinstance(text, str) else text
-    env = F.from_json(t, ENVELOPE, _PARSE)
+    env = F.from_json(t, ENVELOPE_MESSAGE, _PARSE)
     return F.when(env.isNotNull() & env[CORRUPT].isNull(), env)
 
 
@@ -43,16 +43,21 @@ def parse_record(text) -> Column:
 
     NULL when the text is not a single record: cut short, empty, or holding
     Python-only tokens such as ``None``, ``True``, ``False`` or ``\\x`` escapes.
-    An airport given as the string ``'Null'`` becomes a NULL struct while the
-    rest of the record stays intact.
+    The airports stay as text (see ``parse_airport``).
     """
     t = F.col(text) if isinstance(text, str) else text
     rec = F.from_json(t, RECORD_TEXT, _PARSE)
     return F.when(rec.isNotNull() & rec[CORRUPT].isNull(), rec)
 
 
+def parse_airport(text) -> Column:
+    """An airport record as a struct of text leaves; NULL for ``'Null'`` or anything else."""
+    ap = F.from_json(text, AIRPORT_TEXT, _PARSE)
+    return F.when(ap.isNotNull() & ap[CORRUPT].isNull(), ap)
+
+
 def _airport_columns(rec: Column, field: str, end: str) -> list:
-    ap = rec[field]
+    ap = parse_airport(rec[field])
     return [
         ap["name"].alias(f"{end}_airport_name"),
         ap["iata"].alias(f"{end}_airport_iata"),
@@ -110,7 +115,7 @@ def parsed_messages(messages: DataFrame, zone: str = DEFAULT_ZONE, keep=("offset
 def message_problem(value_col: str = "value") -> Column:
     """Why a message would become an all-NULL lake row: ``envelope``, ``record`` or NULL (good)."""
     text = decode_value(value_col)
-    env = F.from_json(text, ENVELOPE, _PARSE)
+    env = F.from_json(text, ENVELOPE_MESSAGE, _PARSE)
     env_ok = env.isNotNull() & env[CORRUPT].isNull() & env["message"].isNotNull()
     rec_ok = parse_record(env["message"]).isNotNull()
     return F.when(~env_ok, F.lit("envelope")).when(~rec_ok, F.lit("record"))

@@ -2,10 +2,11 @@
 
 Design notes for large lakes:
 
-* Picking one row per group (latest observation, winner of a ranking) is an
-  aggregation of ``min(struct(...))`` rather than a window: it combines on the
-  map side, so a flight polled thousands of times a day ships one row per task
-  to the shuffle, and a hot key never lands whole in one task.
+* Picking one row per group (latest observation, winner of a ranking) is a
+  ``row_number() == 1`` filter over a window.  Spark plans a partial
+  ``WindowGroupLimit`` before the shuffle, so each task forwards only its best
+  row per group: a flight polled thousands of times a day ships one row per
+  task, and a hot key never lands whole in one task.
 * Distinct flight counts deduplicate on the full ``(group, aircraft_id)`` key
   first, so the shuffle is spread over flights rather than over the few hot
   airlines; the second aggregation only moves partial counts.
@@ -37,13 +38,13 @@ def active_flights(lake: DataFrame) -> DataFrame:
     so the choice is deterministic and exact repeats change nothing.
     """
     rest = [c for c in LAKE_COLUMNS if c not in ("day", "aircraft_id", "time")]
-    order = F.struct(F.col("time").isNull().alias("_tnull"), (-F.col("time")).alias("_negt"),
-                     *[F.col(c) for c in rest], F.col("time"))
-    picked = (dated(lake)
-              .groupBy("day", "aircraft_id")
-              .agg(F.min(order).alias("_r")))
-    return picked.select(*[F.col(c) if c in ("day", "aircraft_id") else F.col(f"_r.{c}").alias(c)
-                           for c in LAKE_COLUMNS])
+    order = [F.col("time").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+    return _first_rows(dated(lake).select(*LAKE_COLUMNS), ["day", "aircraft_id"], order)
+
+
+def _first_rows(df: DataFrame, by: list, order: list) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_flight_counts(df: DataFrame, by, out: str = "count") -> DataFrame:
@@ -63,14 +64,13 @@ def first_per_group(df: DataFrame, by, order: list, rank_col: str = "rank") -> D
     """The best row of each group, ``order`` ascending with NULLs first; ``rank`` 1.
 
     ``order`` holds Columns; negate a numeric column to rank it descending.
-    Done as an aggregation so that each task pre-reduces its rows.
+    Remaining columns break ties (ascending, NULLs first), so the pick is
+    deterministic.
     """
     by = [by] if isinstance(by, str) else list(by)
     keep = [c for c in df.columns if c not in by]
-    key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in keep])
-    out = df.groupBy(*by).agg(F.min(key).alias("_r"))
-    cols = [F.col(c) for c in by] + [F.col(f"_r.{c}").alias(c) for c in keep]
-    res = out.select(*cols)
+    full = [o.asc_nulls_first() for o in order] + [F.col(c).asc_nulls_first() for c in keep]
+    res = _first_rows(df, by, full)
     if rank_col:
         res = res.withColumn(rank_col, F.lit(1).cast("int"))
     return res

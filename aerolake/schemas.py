@@ -13,19 +13,21 @@ AIRPORT = T.StructType([
     T.StructField("alt", L),
 ])
 
+CORRUPT = "_corrupt"
+
 # Loosely typed airport record as found inside a message: every leaf is read as
 # text first and cast afterwards, so that quoted numbers such as '-1' survive.
-AIRPORT_TEXT = T.StructType([T.StructField(n, S) for n in AIRPORT_FIELDS])
+AIRPORT_TEXT = T.StructType([T.StructField(n, S) for n in AIRPORT_FIELDS] + [T.StructField(CORRUPT, S)])
 
-CORRUPT = "_corrupt"
-
-# One enriched flight record (a snapshot line or a topic message body).
+# One enriched flight record (a snapshot line or a topic message body).  The two
+# airports are kept as raw text here: each is a record or the string 'Null', and
+# is parsed on its own so that an unknown airport leaves the rest intact.
 RECORD_TEXT = T.StructType([
     T.StructField("aircraft_id", S), T.StructField("aircraft_code", S),
     T.StructField("airline_iata", S), T.StructField("airline_name", S),
     T.StructField("callsign", S),
-    T.StructField("destination_airport_iata", AIRPORT_TEXT),
-    T.StructField("origin_airport_iata", AIRPORT_TEXT),
+    T.StructField("destination_airport_iata", S),
+    T.StructField("origin_airport_iata", S),
     T.StructField("latitude", S), T.StructField("longitude", S),
     T.StructField("on_ground", S), T.StructField("time", S),
     T.StructField("ground_speed", S),
@@ -42,6 +44,10 @@ ENVELOPE = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
+# What the ingest reads from an envelope: only the message text.  Other fields
+# may change shape between shipper versions without making the message unreadable.
+ENVELOPE_MESSAGE = T.StructType([T.StructField("message", S), T.StructField(CORRUPT, S)])
+
 # Rows as the Kafka source delivers them.
 KAFKA_ROW = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
