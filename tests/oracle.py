@@ -47,7 +47,7 @@ def same_rows(df, con, sql, columns=None):
     """Assert equal multisets of rows (floats to 6 decimals); returns the row count."""
     columns = columns or df.columns
     got = _rows([tuple(r) for r in df.select(*columns).collect()])
-    want = _rows(con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall())
+    want = _rows(con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql}) q").fetchall())
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"{a} != {b}"
