@@ -43,7 +43,7 @@ def parse_record(text) -> Column:
 
     NULL when the text is not a single record: cut short, empty, or holding
     Python-only tokens such as ``None``, ``True``, ``False`` or ``\\x`` escapes.
-    The airports stay as text (see ``parse_airport``).
+    The airports stay as text (see ``parse_airport``), parsed in a later step.
     """
     t = F.col(text) if isinstance(text, str) else text
     rec = F.from_json(t, RECORD_TEXT, _PARSE)
@@ -56,8 +56,7 @@ def parse_airport(text) -> Column:
     return F.when(ap.isNotNull() & ap[CORRUPT].isNull(), ap)
 
 
-def _airport_columns(rec: Column, field: str, end: str) -> list:
-    ap = parse_airport(rec[field])
+def _airport_columns(ap: Column, end: str) -> list:
     return [
         ap["name"].alias(f"{end}_airport_name"),
         ap["iata"].alias(f"{end}_airport_iata"),
@@ -69,8 +68,12 @@ def _airport_columns(rec: Column, field: str, end: str) -> list:
     ]
 
 
-def record_to_lake_columns(rec: Column, zone: str = DEFAULT_ZONE) -> list:
-    """The 27 lake columns of a parsed record (NULL record gives NULLs, ``on_ground`` false)."""
+def record_to_lake_columns(rec: Column, destination: Column, origin: Column,
+                           zone: str = DEFAULT_ZONE) -> list:
+    """The 27 lake columns of a parsed record and its two parsed airports.
+
+    A NULL record gives NULLs everywhere and ``on_ground`` false.
+    """
     time = as_double(rec["time"])
     buckets = local_buckets(time, zone)
     return (
@@ -84,41 +87,73 @@ def record_to_lake_columns(rec: Column, zone: str = DEFAULT_ZONE) -> list:
             F.coalesce(as_double(rec["on_ground"]) == 1, F.lit(False)).alias("on_ground"),
             time.alias("time"),
         ]
-        + _airport_columns(rec, "destination_airport_iata", "destination")
-        + _airport_columns(rec, "origin_airport_iata", "origin")
+        + _airport_columns(destination, "destination")
+        + _airport_columns(origin, "origin")
         + [buckets[c].alias(c) for c in ("day", "hour", "quarter", "minute")]
         + [as_long(rec["ground_speed"]).alias("ground_speed")]
     )
 
 
+def _valid(parsed: str) -> Column:
+    return F.col(parsed).isNotNull() & F.col(f"{parsed}.{CORRUPT}").isNull()
+
+
+def parse_messages_stage(messages: DataFrame, keep=()) -> DataFrame:
+    """``keep`` plus ``_env_ok`` and ``_text`` (the record text of a readable envelope).
+
+    Each parse sits in its own projection and is referenced only through its
+    output column, so Spark evaluates it once per row.
+    """
+    keep = list(keep)
+    env = messages.select(*keep, F.from_json(decode_value("value"), ENVELOPE_MESSAGE, _PARSE).alias("_env"))
+    ok = _valid("_env") & F.col("_env.message").isNotNull()
+    return env.select(*keep, ok.alias("_env_ok"), F.when(ok, F.col("_env.message")).alias("_text"))
+
+
+def parse_records_stage(df: DataFrame, text_col: str, keep=()) -> DataFrame:
+    """``keep`` plus ``_rec`` (record, NULL if unreadable) and ``_dest`` / ``_orig`` airports.
+
+    The readable record comes out of a one-element ``explode``: a generator's
+    output is never inlined into later filters, so a filter on parsed fields
+    cannot drag the parsing into itself once per reference.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, F.from_json(F.col(text_col), RECORD_TEXT, _PARSE).alias("_r"))
+    pinned = parsed.select(*keep, F.explode(F.array(F.when(_valid("_r"), F.col("_r")))).alias("_rec"))
+    ports = pinned.select(*keep, "_rec",
+                          F.from_json(F.col("_rec.destination_airport_iata"), AIRPORT_TEXT, _PARSE).alias("_d"),
+                          F.from_json(F.col("_rec.origin_airport_iata"), AIRPORT_TEXT, _PARSE).alias("_o"))
+    return ports.select(*keep, "_rec", F.when(_valid("_d"), F.col("_d")).alias("_dest"),
+                        F.when(_valid("_o"), F.col("_o")).alias("_orig"))
+
+
+def _lake_columns(zone: str) -> list:
+    return record_to_lake_columns(F.col("_rec"), F.col("_dest"), F.col("_orig"), zone)
+
+
 def lines_to_lake(lines: DataFrame, line_col: str = "line", zone: str = DEFAULT_ZONE) -> DataFrame:
     """Snapshot lines (one record per line, no envelope) to lake rows, one per line."""
-    return (lines.select(parse_record(line_col).alias("_rec"))
-            .select(*record_to_lake_columns(F.col("_rec"), zone)))
+    return parse_records_stage(lines, line_col).select(*_lake_columns(zone))
 
 
 def messages_to_lake(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Kafka-shaped rows (``value`` binary) to lake rows, one per message."""
-    return (messages
-            .select(parse_record(envelope_message(decode_value("value"))).alias("_rec"))
-            .select(*record_to_lake_columns(F.col("_rec"), zone)))
+    return parse_records_stage(parse_messages_stage(messages), "_text").select(*_lake_columns(zone))
 
 
 def parsed_messages(messages: DataFrame, zone: str = DEFAULT_ZONE, keep=("offset", "timestamp")) -> DataFrame:
     """Lake columns plus ``parsed`` (the record was readable) and the chosen Kafka columns."""
-    rec = parse_record(envelope_message(decode_value("value")))
-    return (messages.select(*keep, rec.alias("_rec"))
-            .select(*keep, F.col("_rec").isNotNull().alias("parsed"),
-                    *record_to_lake_columns(F.col("_rec"), zone)))
-
-
-def message_problem(value_col: str = "value") -> Column:
-    """Why a message would become an all-NULL lake row: ``envelope``, ``record`` or NULL (good)."""
-    text = decode_value(value_col)
-    env = F.from_json(text, ENVELOPE_MESSAGE, _PARSE)
-    env_ok = env.isNotNull() & env[CORRUPT].isNull() & env["message"].isNotNull()
-    rec_ok = parse_record(env["message"]).isNotNull()
-    return F.when(~env_ok, F.lit("envelope")).when(~rec_ok, F.lit("record"))
+    keep = list(keep)
+    staged = parse_records_stage(parse_messages_stage(messages, keep), "_text", keep)
+    return staged.select(*keep, F.col("_rec").isNotNull().alias("parsed"), *_lake_columns(zone))
+
+
+def with_message_problem(messages: DataFrame, keep) -> DataFrame:
+    """``keep`` plus ``reason``: ``envelope``, ``record`` or NULL for a message the ingest can read."""
+    keep = list(keep)
+    staged = parse_records_stage(parse_messages_stage(messages, keep), "_text", keep + ["_env_ok"])
+    reason = F.when(~F.col("_env_ok"), F.lit("envelope")).when(F.col("_rec").isNull(), F.lit("record"))
+    return staged.select(*keep, reason.alias("reason"))
 
 
 def enriched_to_lake(enriched: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -13,8 +13,8 @@ from aerolake.functions.clock import DEFAULT_ZONE, local_date
 from aerolake.functions.values import UNKNOWN_CODE
 from aerolake.operators.dimensions import (airline_dimension, airline_resolution,
                                            airport_dimension, bounded_side)
-from aerolake.operators.ingest import (decode_value, message_problem, parse_record,
-                                       parsed_messages)
+from aerolake.operators.ingest import (decode_value, parse_records_stage, parsed_messages,
+                                       with_message_problem)
 from aerolake.schemas import LAKE_COLUMNS
 
 
@@ -42,7 +42,7 @@ def envelope_schema_drift(messages: DataFrame) -> DataFrame:
 
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages the ingest would turn into all-NULL rows, with the reason and the value."""
-    return (messages.select("offset", "timestamp", "value", message_problem("value").alias("reason"))
+    return (with_message_problem(messages, keep=("offset", "timestamp", "value"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -69,13 +69,12 @@ def ingest_reconciliation(messages: DataFrame, lake: DataFrame, zone: str = DEFA
 
 def snapshot_file_stats(lines: DataFrame) -> DataFrame:
     """Per snapshot file: lines, empty lines, unparsable lines, distinct flights, repeated lines."""
-    rec = parse_record("line")
-    per_text = (lines
-                .select("file_name", "line", rec.alias("_r"))
+    parsed = parse_records_stage(lines, "line", keep=("file_name", "line"))
+    per_text = (parsed
                 .groupBy("file_name", "line")
                 .agg(F.count(F.lit(1)).alias("n"),
-                     F.first(F.lower(F.col("_r.aircraft_id"))).alias("flight"),
-                     F.max(F.col("_r").isNotNull().cast("int")).alias("ok")))
+                     F.first(F.lower(F.col("_rec.aircraft_id"))).alias("flight"),
+                     F.max(F.col("_rec").isNotNull().cast("int")).alias("ok")))
     per_flight = (per_text
                   .groupBy("file_name", "flight")
                   .agg(F.sum("n").alias("n"),

@@ -235,3 +235,8 @@ def approx_route_distance_quantiles(spark, folder):
 def approx_top_destinations(spark, folder):
     from aerolake.operators.sketches import approx_top_destinations as f
     return f(_t(spark, folder, "flight_lake"))
+
+
+def predict_destination_airport(spark, folder):
+    from aerolake.operators.destinations import predict_destination_airport as f
+    return f(_t(spark, folder, "flight_feed"), _t(spark, folder, "airports"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from aerolake.operators.ingest import lines_to_lake, message_problem, messages_to_lake
+from aerolake.operators.ingest import lines_to_lake, messages_to_lake, with_message_problem
 from aerolake.schemas import LAKE_COLUMNS
 from aerolake.sources.lake import read_lake
 from aerolake.streaming.ingest import ingest_topic
@@ -78,7 +78,7 @@ def _messages(spark, records, start=0):
 
 def test_message_problems(spark):
     df = _messages(spark, [GOOD, BAD[0], None])
-    got = [r.reason for r in df.select(message_problem("value").alias("reason")).orderBy("offset").collect()]
+    got = [r.reason for r in with_message_problem(df, ["offset"]).orderBy("offset").collect()]
     assert got == [None, "record", "envelope"]
     rows = messages_to_lake(df).collect()
     assert sum(1 for r in rows if r.aircraft_id is None) == 2
