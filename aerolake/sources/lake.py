@@ -81,10 +81,13 @@ def compact_lake(spark: SparkSession, source: str, target: str, days=None) -> Da
     The compacted copy is written to ``target``, a new folder; readers keep
     using ``source`` until they are pointed at ``target`` (for a catalog table,
     ``ALTER TABLE ... SET LOCATION``), so nobody sees a half-rewritten
-    partition.  Returns the compacted lake.
+    partition.  Each folder's rows meet in one writer task; the writer count
+    is fixed so that adaptive execution keeps the folders spread over tasks.
+    Returns the compacted lake.
     """
     lake = read_lake(spark, source)
     if days is not None:
         lake = for_days(lake, days)
-    lake.repartition(*LAKE_PARTITIONS).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lake.repartition(writers, *LAKE_PARTITIONS).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
     return read_lake(spark, target)
