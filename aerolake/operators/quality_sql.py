@@ -1,4 +1,4 @@
-"""Reference SQL for the monitoring reports (tables registered under their own names).
+"""Independent SQL formulations of the monitoring reports (tables registered under their own names).
 
 Portable between Spark SQL and DuckDB except where noted; used by the tests as
 an independent formulation of each report.

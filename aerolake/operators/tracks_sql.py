@@ -1,4 +1,4 @@
-"""Reference SQL for the raw-feed track analytics (``flight_feed`` registered by name).
+"""Independent SQL formulations of the raw-feed track analytics (``flight_feed`` registered by name).
 
 Written with plain whole-flight windows, the simple formulation the sliced
 DataFrame operators must agree with.

@@ -1,4 +1,4 @@
-"""Reference SQL for the daily questions, written independently of the DataFrame code.
+"""Independent SQL formulations of the daily questions, kept apart from the DataFrame code.
 
 Each constant is a standalone SELECT over tables registered under their own
 names (``flight_lake``, ``countries``, ``airlines``, ``aircraft_types``,
