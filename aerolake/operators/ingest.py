@@ -56,7 +56,34 @@ def parse_airport(text) -> Column:
     return F.when(ap.isNotNull() & ap[CORRUPT].isNull(), ap)
 
 
-def _airport_columns(ap: Column, end: str) -> list:
+def normalize_text(rec: Column) -> list:
+    """The four identity columns, lower-cased; an airline name reading ``null`` becomes NULL.
+
+    Nothing is trimmed and airport text keeps its case.
+    """
+    return [
+        F.lower(rec["aircraft_id"]).alias("aircraft_id"),
+        F.lower(rec["aircraft_code"]).alias("aircraft_code"),
+        F.lower(rec["airline_iata"]).alias("airline_iata"),
+        null_if_sentinel(F.lower(rec["airline_name"])).alias("airline_name"),
+    ]
+
+
+def cast_measures(rec: Column) -> list:
+    """Position and time as double; ``on_ground`` true only when it equals 1 (never NULL)."""
+    return [
+        as_double(rec["latitude"]).alias("current_lat"),
+        as_double(rec["longitude"]).alias("current_lon"),
+        F.coalesce(as_double(rec["on_ground"]) == 1, F.lit(False)).alias("on_ground"),
+        as_double(rec["time"]).alias("time"),
+    ]
+
+
+def flatten_airport(ap: Column, end: str) -> list:
+    """Seven typed ``<end>_airport_*`` columns; a NULL airport gives seven NULLs.
+
+    ``alt`` goes through double so that '12.7' becomes 12 and 'N/A' NULL.
+    """
     return [
         ap["name"].alias(f"{end}_airport_name"),
         ap["iata"].alias(f"{end}_airport_iata"),
@@ -74,24 +101,11 @@ def record_to_lake_columns(rec: Column, destination: Column, origin: Column,
 
     A NULL record gives NULLs everywhere and ``on_ground`` false.
     """
-    time = as_double(rec["time"])
-    buckets = local_buckets(time, zone)
-    return (
-        [
-            F.lower(rec["aircraft_id"]).alias("aircraft_id"),
-            F.lower(rec["aircraft_code"]).alias("aircraft_code"),
-            F.lower(rec["airline_iata"]).alias("airline_iata"),
-            null_if_sentinel(F.lower(rec["airline_name"])).alias("airline_name"),
-            as_double(rec["latitude"]).alias("current_lat"),
-            as_double(rec["longitude"]).alias("current_lon"),
-            F.coalesce(as_double(rec["on_ground"]) == 1, F.lit(False)).alias("on_ground"),
-            time.alias("time"),
-        ]
-        + _airport_columns(destination, "destination")
-        + _airport_columns(origin, "origin")
-        + [buckets[c].alias(c) for c in ("day", "hour", "quarter", "minute")]
-        + [as_long(rec["ground_speed"]).alias("ground_speed")]
-    )
+    buckets = local_buckets(as_double(rec["time"]), zone)
+    return (normalize_text(rec) + cast_measures(rec)
+            + flatten_airport(destination, "destination") + flatten_airport(origin, "origin")
+            + [buckets[c].alias(c) for c in ("day", "hour", "quarter", "minute")]
+            + [as_long(rec["ground_speed"]).alias("ground_speed")])
 
 
 def _valid(parsed: str) -> Column:

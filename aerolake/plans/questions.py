@@ -25,6 +25,36 @@ def route_km(df: DataFrame, to_radians: bool = True):
                            to_radians=to_radians)
 
 
+# ---------------------------------------------------------------- orderings
+
+def rank_airlines(counts: DataFrame) -> DataFrame:
+    """Newest day first, then most flights, then airline name."""
+    return counts.orderBy(F.col("day").desc(), F.col("count").desc(), F.col("airline_name").asc())
+
+
+def rank_routes(routes: DataFrame) -> DataFrame:
+    """Longest first with unknown distances last; the remaining keys break ties."""
+    return routes.orderBy(F.col("distance").desc_nulls_last(), "day", "aircraft_id",
+                          "origin_airport_name", "destination_airport_name")
+
+
+def top_rows(df: DataFrame, n: int = None) -> DataFrame:
+    """The first ``n`` rows of an ordered answer (all rows when ``n`` is None)."""
+    return df.limit(n) if n else df
+
+
+def mean_by_continent(rows: DataFrame, measure, mean_col: str, continent_col: str = "continent") -> DataFrame:
+    """Mean of ``measure`` and the number of values averaged, per day and continent.
+
+    Rows with a NULL continent or a NULL measure are left out.
+    """
+    m = F.col(measure) if isinstance(measure, str) else measure
+    kept = rows.select("day", F.col(continent_col).alias("continent"), m.alias("_m")) \
+        .where(F.col("continent").isNotNull() & F.col("_m").isNotNull())
+    return kept.groupBy("day", "continent").agg(F.avg("_m").alias(mean_col),
+                                                F.count(F.lit(1)).alias("flights"))
+
+
 # ---------------------------------------------------------------- Q1 family
 
 def airline_day_counts(lake: DataFrame, out: str = "count") -> DataFrame:
@@ -34,9 +64,7 @@ def airline_day_counts(lake: DataFrame, out: str = "count") -> DataFrame:
 
 def busiest_airlines(lake: DataFrame, n: int = None) -> DataFrame:
     """Q1: every known airline of each day ranked by distinct flights, grounded ones included."""
-    out = (airline_day_counts(lake)
-           .orderBy(F.col("day").desc(), F.col("count").desc(), F.col("airline_name").asc()))
-    return out.limit(n) if n else out
+    return top_rows(rank_airlines(airline_day_counts(lake)), n)
 
 
 def busiest_airline_per_day(lake: DataFrame) -> DataFrame:
@@ -119,7 +147,8 @@ def regional_airline_leaders(lake: DataFrame, countries: DataFrame, active: Data
     return first_per_group(counts, ["day", "continent"], [desc("flights"), F.col("airline_name")])
 
 
-def _longest_route_groups(lake: DataFrame, to_radians: bool) -> DataFrame:
+def max_route_distance(lake: DataFrame, to_radians: bool = True) -> DataFrame:
+    """Largest distance per (day, flight, origin name, destination name); NULL when all are unknown."""
     rows = dated(lake)
     return (rows.select("day", "aircraft_id", "origin_airport_name", "destination_airport_name",
                         route_km(rows, to_radians).alias("distance"))
@@ -129,15 +158,12 @@ def _longest_route_groups(lake: DataFrame, to_radians: bool) -> DataFrame:
 
 def longest_routes(lake: DataFrame, n: int = None, to_radians: bool = True) -> DataFrame:
     """Q3: airport-to-airport distance per flight and route, longest first, unknowns last."""
-    out = _longest_route_groups(lake, to_radians).orderBy(
-        F.col("distance").desc_nulls_last(), "day", "aircraft_id",
-        "origin_airport_name", "destination_airport_name")
-    return out.limit(n) if n else out
+    return top_rows(rank_routes(max_route_distance(lake, to_radians)), n)
 
 
 def longest_route_per_day(lake: DataFrame) -> DataFrame:
     """The single longest route of each day; ties to the smallest ids and names, NULLs last."""
-    groups = _longest_route_groups(lake, True).where(F.col("distance").isNotNull())
+    groups = max_route_distance(lake, True).where(F.col("distance").isNotNull())
     order = ([desc("distance")] + nulls_last("aircraft_id") + nulls_last("origin_airport_name")
              + nulls_last("destination_airport_name"))
     return first_per_group(groups, "day", order, rank_col=None).select(
@@ -147,12 +173,8 @@ def longest_route_per_day(lake: DataFrame) -> DataFrame:
 def mean_route_distance(lake: DataFrame, countries: DataFrame, active: DataFrame = None) -> DataFrame:
     """Q4: mean route length per day and origin continent, each flight once."""
     active = active if active is not None else active_flights(lake)
-    rows = (with_continents(active, countries, ends=("origin",))
-            .select("day", F.col("origin_continent").alias("continent"),
-                    route_km(active).alias("km"))
-            .where(F.col("continent").isNotNull() & F.col("km").isNotNull()))
-    return rows.groupBy("day", "continent").agg(F.avg("km").alias("mean_km"),
-                                                F.count(F.lit(1)).alias("flights"))
+    rows = with_continents(active, countries, ends=("origin",)).withColumn("km", route_km(active))
+    return mean_by_continent(rows, "km", "mean_km", "origin_continent")
 
 
 def top_manufacturer(lake: DataFrame, aircraft_types: DataFrame, active: DataFrame = None) -> DataFrame:
@@ -206,11 +228,9 @@ def airport_imbalance(lake: DataFrame, active: DataFrame = None) -> DataFrame:
 def mean_speed_by_continent(lake: DataFrame, countries: DataFrame, active: DataFrame = None) -> DataFrame:
     """Q8: mean ground speed per day and origin continent of flights last seen airborne."""
     active = active if active is not None else active_flights(lake)
-    rows = (with_continents(active.where(~F.col("on_ground") & F.col("ground_speed").isNotNull()),
-                            countries, ends=("origin",))
-            .where(F.col("origin_continent").isNotNull()))
-    return (rows.groupBy("day", F.col("origin_continent").alias("continent"))
-            .agg(F.avg("ground_speed").alias("mean_speed"), F.count(F.lit(1)).alias("flights")))
+    airborne = active.where(~F.col("on_ground"))
+    rows = with_continents(airborne, countries, ends=("origin",))
+    return mean_by_continent(rows, "ground_speed", "mean_speed", "origin_continent")
 
 
 # ---------------------------------------------------------------- traffic views
