@@ -240,3 +240,11 @@ def approx_top_destinations(spark, folder):
 def predict_destination_airport(spark, folder):
     from aerolake.operators.destinations import predict_destination_airport as f
     return f(_t(spark, folder, "flight_feed"), _t(spark, folder, "airports"))
+
+
+def airport_hourly_movements(spark, folder):
+    return q.airport_hourly_movements(_t(spark, folder, "flight_lake"))
+
+
+def airline_route_changes(spark, folder):
+    return q.airline_route_changes(_t(spark, folder, "flight_lake"))

@@ -281,3 +281,44 @@ def airline_share_by_continent(lake: DataFrame, countries: DataFrame) -> DataFra
             .join(totals, (F.col("day") == F.col("_d")) & (F.col("continent") == F.col("_c")))
             .select("day", "continent", "airline_name", "flights",
                     (F.col("flights") / F.col("_t")).alias("share")))
+
+
+def airport_hourly_movements(lake: DataFrame) -> DataFrame:
+    """Per Paris day, hour and airport: distinct flights seen inbound and outbound that hour.
+
+    A flight observed in an hour with the airport as destination counts as
+    inbound there, as origin as outbound; one flight counts once per hour and
+    direction however often it was polled.  Sizes runway and gate load by hour.
+    """
+    rows = lake.where(F.col("day").isNotNull() & F.col("hour").isNotNull())
+    ends = F.array(
+        F.struct(F.col("destination_airport_iata").alias("airport_iata"), F.lit(1).alias("inbound")),
+        F.struct(F.col("origin_airport_iata").alias("airport_iata"), F.lit(0).alias("inbound")))
+    seen = (rows.select("day", "hour", "aircraft_id", F.explode(ends).alias("e"))
+            .where(F.col("e.airport_iata").isNotNull())
+            .select("day", "hour", F.col("e.airport_iata").alias("airport_iata"), "e.inbound", "aircraft_id")
+            .distinct())
+    return (seen.groupBy("day", "hour", "airport_iata")
+            .agg(F.sum("inbound").cast("long").alias("inbound"),
+                 F.sum(1 - F.col("inbound")).cast("long").alias("outbound")))
+
+
+def airline_route_changes(lake: DataFrame) -> DataFrame:
+    """Routes a known airline starts or stops flying, day over day.
+
+    A route is an (origin, destination) airport pair of an active flight.
+    ``new``: flown on ``day`` but not the calendar day before; ``dropped``:
+    flown the day before but not on ``day`` (only for days the lake holds).
+    """
+    flown = (known_airlines(active_flights(lake))
+             .where(F.col("origin_airport_iata").isNotNull() & F.col("destination_airport_iata").isNotNull())
+             .select("day", "airline_name", F.col("origin_airport_iata").alias("origin_iata"),
+                     F.col("destination_airport_iata").alias("destination_iata"))
+             .distinct())
+    keys = ["day", "airline_name", "origin_iata", "destination_iata"]
+    next_day = flown.withColumn("day", F.date_add("day", 1))
+    days = dated(lake).select("day").distinct()
+    new = flown.join(next_day, keys, "left_anti").withColumn("change", F.lit("new"))
+    dropped = (next_day.join(F.broadcast(days), "day", "left_semi").join(flown, keys, "left_anti")
+               .withColumn("change", F.lit("dropped")))
+    return new.unionByName(dropped)

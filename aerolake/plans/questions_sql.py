@@ -271,3 +271,29 @@ FROM flight_feed f
 LEFT JOIN icao_t i ON i.icao = f.airline_icao
 LEFT JOIN iata_t j ON j.iata = f.airline_iata
 """
+
+AIRPORT_HOURLY_MOVEMENTS_SQL = """
+SELECT day, hour, airport_iata, sum(inbound) AS inbound, sum(1 - inbound) AS outbound FROM (
+  SELECT DISTINCT day, hour, destination_airport_iata AS airport_iata, 1 AS inbound, aircraft_id
+  FROM flight_lake WHERE day IS NOT NULL AND hour IS NOT NULL AND destination_airport_iata IS NOT NULL
+  UNION
+  SELECT DISTINCT day, hour, origin_airport_iata, 0, aircraft_id
+  FROM flight_lake WHERE day IS NOT NULL AND hour IS NOT NULL AND origin_airport_iata IS NOT NULL) s
+GROUP BY day, hour, airport_iata
+"""
+
+AIRLINE_ROUTE_CHANGES_SQL = _WITH_ACTIVE + """,
+flown AS (
+  SELECT DISTINCT day, airline_name, origin_airport_iata AS origin_iata, destination_airport_iata AS destination_iata
+  FROM active
+  WHERE airline_name IS NOT NULL AND airline_name <> 'null'
+    AND origin_airport_iata IS NOT NULL AND destination_airport_iata IS NOT NULL)
+SELECT f.*, 'new' AS change FROM flown f
+WHERE NOT EXISTS (SELECT 1 FROM flown p WHERE p.airline_name = f.airline_name AND p.origin_iata = f.origin_iata
+                  AND p.destination_iata = f.destination_iata AND p.day + INTERVAL 1 DAY = f.day)
+UNION ALL
+SELECT CAST(p.day + INTERVAL 1 DAY AS DATE), p.airline_name, p.origin_iata, p.destination_iata, 'dropped' FROM flown p
+WHERE CAST(p.day + INTERVAL 1 DAY AS DATE) IN (SELECT day FROM flight_lake WHERE day IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM flown f WHERE f.airline_name = p.airline_name AND f.origin_iata = p.origin_iata
+                  AND f.destination_iata = p.destination_iata AND f.day = p.day + INTERVAL 1 DAY)
+"""

@@ -37,6 +37,8 @@ CASES = [
     ("airline_dimension", sql.AIRLINE_DIMENSION_SQL),
     ("airport_dimension", sql.AIRPORT_DIMENSION_SQL),
     ("airline_name_iata_fallback", sql.AIRLINE_NAME_IATA_FALLBACK_SQL),
+    ("airport_hourly_movements", sql.AIRPORT_HOURLY_MOVEMENTS_SQL),
+    ("airline_route_changes", sql.AIRLINE_ROUTE_CHANGES_SQL),
 ]
 
 
