@@ -70,11 +70,12 @@ def ingest_reconciliation(messages: DataFrame, lake: DataFrame, zone: str = DEFA
 def snapshot_file_stats(lines: DataFrame) -> DataFrame:
     """Per snapshot file: lines, empty lines, unparsable lines, distinct flights, repeated lines."""
     parsed = parse_records_stage(lines, "line", keep=("file_name", "line"))
+    # The flight id and readability are functions of the line text, so they can
+    # be grouping keys and the count stays a hash aggregation.
     per_text = (parsed
-                .groupBy("file_name", "line")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.first(F.lower(F.col("_rec.aircraft_id"))).alias("flight"),
-                     F.max(F.col("_rec").isNotNull().cast("int")).alias("ok")))
+                .groupBy("file_name", "line", F.lower(F.col("_rec.aircraft_id")).alias("flight"),
+                         F.col("_rec").isNotNull().cast("int").alias("ok"))
+                .agg(F.count(F.lit(1)).alias("n")))
     per_flight = (per_text
                   .groupBy("file_name", "flight")
                   .agg(F.sum("n").alias("n"),

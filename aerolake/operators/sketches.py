@@ -5,7 +5,7 @@ quantile summaries, per-airport counters), merged on the map side, so neither
 memory nor shuffle grows with the number of observations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import great_circle_km
@@ -52,7 +52,8 @@ def approx_top_destinations(lake: DataFrame, share: float = 0.01) -> DataFrame:
     a = active_flights(lake).where(F.col("destination_airport_iata").isNotNull())
     counts = a.groupBy("day", F.col("destination_airport_iata").alias("airport_iata")) \
         .agg(F.count(F.lit(1)).alias("est_flights"))
-    totals = counts.groupBy(F.col("day").alias("_d")).agg(F.sum("est_flights").alias("_n"))
-    return (counts.join(totals, F.col("day") == F.col("_d"))
+    # A day's counters are one per airport, so the day total is a window over a bounded group.
+    total = F.sum("est_flights").over(Window.partitionBy("day"))
+    return (counts.withColumn("_n", total)
             .where(F.col("est_flights") >= F.lit(share) * F.col("_n"))
             .select("day", "airport_iata", "est_flights"))

@@ -23,19 +23,27 @@ def consecutive_pairs(points: DataFrame, key: str, order: list, slice_seconds: i
 
     Returns ``key`` plus ``prev_<c>`` and ``<c>`` for every other column of
     ``points``.  Points must already be distinct on ``key`` + ``order``.
+
+    One window pass over each (key, slice) pairs the points inside the slice
+    and marks its first and last point; a second window over those ends (two
+    rows per slice) pairs each slice's first point with the previous slice's
+    last one.
     """
     cols = [c for c in points.columns if c != key]
     sliced = points.withColumn("_slice", F.floor(F.col(order[0]) / slice_seconds))
     w = Window.partitionBy(key, "_slice").orderBy(*order)
-    inner = sliced.select(key, *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
-                          *cols, F.row_number().over(w).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    rec = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order])
-    ends = sliced.groupBy(key, "_slice").agg(F.min(rec).alias("_first"), F.max(rec).alias("_last"))
-    w2 = Window.partitionBy(key).orderBy("_slice")
-    edges = (ends.withColumn("_prev", F.lag("_last").over(w2))
-             .where(F.col("_prev").isNotNull())
-             .select(key, *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in cols],
-                     *[F.col(f"_first.{c}").alias(c) for c in cols]))
+    whole = Window.partitionBy(key, "_slice")
+    marked = sliced.select(key, "_slice", *cols, *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols],
+                           F.row_number().over(w).alias("_n"), F.count(F.lit(1)).over(whole).alias("_size"))
+    inner = marked.where(F.col("_n") > 1).select(key, *[f"prev_{c}" for c in cols], *cols)
+    ends = (marked.where(F.col("_n") == 1).select(key, "_slice", F.lit(0).alias("_end"), *cols)
+            .unionByName(marked.where(F.col("_n") == F.col("_size"))
+                         .select(key, "_slice", F.lit(1).alias("_end"), *cols)))
+    w2 = Window.partitionBy(key).orderBy("_slice", "_end")
+    edges = (ends.select(key, "_end", *cols, *[F.lag(c).over(w2).alias(f"prev_{c}") for c in cols],
+                         F.lag("_end").over(w2).alias("_prev_end"))
+             .where((F.col("_end") == 0) & F.col("_prev_end").isNotNull())
+             .select(key, *[f"prev_{c}" for c in cols], *cols))
     return inner.unionByName(edges)
 
 
@@ -66,9 +74,8 @@ def flight_track_summary(feed: DataFrame) -> DataFrame:
 
 def implausible_positions(feed: DataFrame, max_kmh: float = 1200.0) -> DataFrame:
     """Consecutive fixes of a flight that imply a ground speed above ``max_kmh``."""
-    positions = (feed.groupBy("id", "time")
-                 .agg(F.min(F.struct("latitude", "longitude")).alias("p"))
-                 .select("id", "time", "p.latitude", "p.longitude"))
+    positions = first_per_group(feed.select("id", "time", "latitude", "longitude"), ["id", "time"],
+                                [F.col("latitude"), F.col("longitude")], rank_col=None)
     pairs = consecutive_pairs(positions, "id", ["time"])
     km = great_circle_km("prev_latitude", "prev_longitude", "latitude", "longitude")
     out = pairs.select("id", F.col("prev_time"), "time", km.alias("km"))

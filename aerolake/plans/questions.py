@@ -8,7 +8,7 @@ rarely.  Ties are always broken on the remaining keys, so answers are
 deterministic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import great_circle_km
@@ -263,10 +263,9 @@ def airline_fleet_mix(lake: DataFrame) -> DataFrame:
     """Active flights per known airline and aircraft model over the whole period, with shares."""
     rows = known_airlines(active_flights(lake)).where(F.col("aircraft_code").isNotNull())
     counts = flight_counts(rows, ["airline_name", "aircraft_code"])
-    totals = counts.groupBy(F.col("airline_name").alias("_a")).agg(F.sum("flights").alias("_t"))
-    return (counts.join(totals, F.col("airline_name") == F.col("_a"))
-            .select("airline_name", "aircraft_code", "flights",
-                    (F.col("flights") / F.col("_t")).alias("share")))
+    # One airline's rows are its aircraft models: a group bounded by the model list.
+    total = F.sum("flights").over(Window.partitionBy("airline_name"))
+    return counts.select("airline_name", "aircraft_code", "flights", (F.col("flights") / total).alias("share"))
 
 
 def airline_share_by_continent(lake: DataFrame, countries: DataFrame) -> DataFrame:
@@ -275,12 +274,10 @@ def airline_share_by_continent(lake: DataFrame, countries: DataFrame) -> DataFra
             .withColumnRenamed("origin_continent", "continent"))
     by_airline = (rows.groupBy("day", "continent", "airline_name")
                   .agg(F.count(F.lit(1)).alias("flights")))
-    totals = (by_airline.groupBy(F.col("day").alias("_d"), F.col("continent").alias("_c"))
-              .agg(F.sum("flights").alias("_t")))
-    return (known_airlines(by_airline)
-            .join(totals, (F.col("day") == F.col("_d")) & (F.col("continent") == F.col("_c")))
-            .select("day", "continent", "airline_name", "flights",
-                    (F.col("flights") / F.col("_t")).alias("share")))
+    # A (day, continent) group holds one row per airline: bounded by the airline list.
+    total = F.sum("flights").over(Window.partitionBy("day", "continent"))
+    shares = by_airline.select("day", "continent", "airline_name", "flights", (F.col("flights") / total).alias("share"))
+    return known_airlines(shares)
 
 
 def airport_hourly_movements(lake: DataFrame) -> DataFrame:
