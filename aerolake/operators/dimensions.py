@@ -15,7 +15,7 @@ from aerolake.functions.values import UNKNOWN_CODE
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-_size_checks = {}
+_broadcast_decisions = {}
 
 
 def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -27,9 +27,9 @@ def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame
     if df.isStreaming:
         return df
     key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _size_checks[key] else df
+    if key not in _broadcast_decisions:
+        _broadcast_decisions[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _broadcast_decisions[key] else df
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "list_pos") -> DataFrame:
