@@ -157,3 +157,33 @@ def test_each_batch_sees_the_lists_of_its_time(spark, sf0001, scratch):
     assert early.where(F.col("airline_name").isNotNull() & ~F.col("airline_name").endswith(" (old)")).count() == 0
     late = res.where(F.col("polled_at") >= F.lit("2024-03-31 00:00:00").cast("timestamp_ntz"))
     assert late.where(F.col("airline_name").endswith(" (old)")).count() == 0
+
+
+def test_snapshot_folder_ingest_sees_new_files_once(spark, scratch):
+    from aerolake.sources.snapshots import read_snapshot_lines
+    from aerolake.streaming.ingest import ingest_snapshot_lines
+    files, lake, ckpt = (os.path.join(scratch, n) for n in ("files", "lake", "ckpt"))
+    os.makedirs(os.path.join(files, "a"))
+    # Made-up snapshot lines: one readable record, one cut short, one empty.
+    first = ["{'aircraft_id': 'AA1', 'time': 1711846800, 'destination_airport_iata': 'Null'}",
+             "{'aircraft_id': 'AA2', 'time': 17", ""]
+    with open(os.path.join(files, "a", "flight_data_2024-03-31_010000.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(first) + "\n")
+    with open(os.path.join(files, "a", "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("{'aircraft_id': 'ZZ9', 'time': 1}\n")
+
+    def run():
+        lines = read_snapshot_lines(spark, files, streaming=True)
+        ingest_snapshot_lines(lines, lake, ckpt, trigger="available_now").awaitTermination()
+
+    run()
+    run()
+    assert read_lake(spark, lake).count() == 3
+    os.makedirs(os.path.join(files, "b", "c"))
+    with open(os.path.join(files, "b", "c", "flight_data_2024-03-31_010500.json"), "w", encoding="utf-8") as f:
+        f.write("{'aircraft_id': 'BB1', 'time': 1711847100}\n")
+    run()
+    out = read_lake(spark, lake)
+    assert out.count() == 4
+    assert sorted(r.aircraft_id for r in out.where("aircraft_id IS NOT NULL").collect()) == ["aa1", "bb1"]
+    assert out.where(F.col("day").isNull()).count() == 2
