@@ -89,3 +89,22 @@ def test_state_upsert_ignores_order_and_replay(spark, sf0001, scratch):
     assert a.count() == feed.select("id").distinct().count()
     latest = feed.groupBy("id").agg(F.max("time").alias("t"))
     assert a.join(latest, "id").where(F.col("time") != F.col("t")).count() == 0
+
+
+def test_published_envelopes_carry_the_enriched_record(spark, sf0001):
+    import json
+    out = stream_jobs.publish_enriched_feed(spark, sf0001)
+    feed_rows = read_table(spark, sf0001, "flight_feed").count()
+    rows = out.collect()
+    assert len(rows) == feed_rows
+    keys = {"aircraft_id", "aircraft_code", "airline_iata", "airline_name", "callsign",
+            "destination_airport_iata", "origin_airport_iata", "latitude", "longitude",
+            "on_ground", "time", "ground_speed"}
+    for r in rows:
+        env = json.loads(r.value)
+        assert {"@timestamp", "@metadata", "input", "message"} <= set(env)
+        assert isinstance(env["input"]["type"], str)
+        rec = json.loads(env["message"])
+        assert set(rec) == keys and rec["aircraft_id"] == r.id
+        for end in ("origin_airport_iata", "destination_airport_iata"):
+            assert rec[end] is None or set(rec[end]) == {"name", "iata", "icao", "lat", "lon", "country", "alt"}
