@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from aerolake.functions.clock import DEFAULT_ZONE, local_date
 from aerolake.functions.values import UNKNOWN_CODE
-from aerolake.operators.dimensions import (airline_dimension, airline_resolution,
+from aerolake.operators.dimensions import (airline_resolution,
                                            airport_dimension, bounded_side)
 from aerolake.operators.ingest import (decode_value, parse_records_stage, parsed_messages,
                                        with_message_problem)

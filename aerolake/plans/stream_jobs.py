@@ -13,7 +13,6 @@ from aerolake.schemas import LAKE
 from aerolake.sources.keyed import read_keyed
 from aerolake.sources.lake import read_lake
 from aerolake.sources.tables import read_table
-from aerolake.sources.topic import read_topic_table
 from aerolake.sources.workspace import fresh_path
 from aerolake.streaming import enrich as senrich
 from aerolake.streaming import live

@@ -71,6 +71,3 @@ def topic_writer(envelopes: DataFrame, servers: str, checkpoint: str, topic: str
 def write_topic(envelopes: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC):
     """Publish envelopes to the topic; returns the running ``StreamingQuery``."""
     return topic_writer(envelopes, servers, checkpoint, topic).start()
-
-
-KAFKA_COLUMNS = [f.name for f in KAFKA_ROW.fields]
