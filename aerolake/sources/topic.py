@@ -9,7 +9,6 @@ is how the ingest runs where no broker is reachable.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.schemas import KAFKA_ROW
 
 TOPIC = "flights"
 # Producer settings of the file shipper: gzip batches, leader acknowledgement only,
