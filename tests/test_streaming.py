@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators.ingest import parsed_messages
@@ -19,12 +20,16 @@ def _same(a, b, cols=None):
     assert _rows([tuple(r) for r in a.select(*cols).collect()]) == _rows([tuple(r) for r in b.select(*cols).collect()])
 
 
-def test_live_airline_counts_equal_batch(spark, sf0001):
-    _same(stream_jobs.stream_busiest_airlines(spark, sf0001), jobs.busiest_airlines(spark, sf0001))
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_live_airline_counts_equal_batch(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    _same(stream_jobs.stream_busiest_airlines(spark, folder), jobs.busiest_airlines(spark, folder))
 
 
-def test_live_airport_balance_equals_batch(spark, sf0001):
-    _same(stream_jobs.stream_airport_balance(spark, sf0001), jobs.airport_daily_balance(spark, sf0001))
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_live_airport_balance_equals_batch(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    _same(stream_jobs.stream_airport_balance(spark, folder), jobs.airport_daily_balance(spark, folder))
 
 
 def test_live_feed_to_lake_equals_batch(spark, sf0001):
