@@ -53,3 +53,18 @@ def test_day_filter_prunes_partitions(spark, sf0001, scratch):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(day" in text and "2024-03-31" in text
     assert df.count() == read_table(spark, sf0001, "flight_lake").where("day = DATE'2024-03-31'").count()
+
+
+def physical(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_each_json_parse_appears_once(spark, sf0001):
+    from aerolake.operators.ingest import messages_to_lake
+    # Envelope and record for the report; envelope, record and two airports for full lake rows.
+    report = physical(jobs.late_arrivals_report(spark, sf0001)).count("from_json(")
+    lake_rows = physical(messages_to_lake(read_table(spark, sf0001, "flight_messages"))).count("from_json(")
+    assert 1 <= report <= 2 and 3 <= lake_rows <= 4
