@@ -115,3 +115,13 @@ def test_topic_stream_equals_batch(spark, sf0001):
     got = _rows([tuple(r) for r in ingest_topic_to_lake(spark, sf0001).select(*LAKE_COLUMNS).collect()])
     want = _rows([tuple(r) for r in messages_to_lake(read_table(spark, sf0001, "flight_messages")).collect()])
     assert got == want
+
+
+def test_envelopes_over_the_record_limit_are_not_published(spark):
+    from aerolake.streaming.ship import wrap_envelope
+    # Made-up lines: one ordinary, one empty, one far above the broker's record limit.
+    lines = spark.createDataFrame([("f.json", 1, GOOD), ("f.json", 2, ""), ("f.json", 3, "x" * 1_000_100)],
+                                  "file_name string, line_no int, line string")
+    out = wrap_envelope(lines).collect()
+    assert [r.line_no for r in out] == [1]
+    assert json.loads(out[0].value)["message"] == GOOD
