@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.values import UNKNOWN_CODE
 
-# Largest dimension that is shipped to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup list shipped to every executor instead of shuffled.  World lists
+# of airports (tens of thousands), airlines, countries and aircraft models stay
+# well below it; at a few hundred bytes a row the broadcast stays under ~50 MB.
+BROADCAST_MAX_ROWS = 200_000
 
 
 _broadcast_decisions = {}
