@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.clock import DEFAULT_ZONE, epoch_seconds, local_buckets
-from aerolake.operators.ingest import parsed_messages
+from aerolake.operators.ingest import decode_value, envelope_message, parsed_messages
 from aerolake.operators.measures import airport_balance, known_airlines
 from aerolake.schemas import LAKE_COLUMNS
 from aerolake.sources.keyed import read_keyed, upsert, upsert_sink
@@ -85,17 +85,28 @@ def quarter_hour_traffic(spark, table: str, zone: str = DEFAULT_ZONE) -> DataFra
 
 # ---------------------------------------------------------------- resent copies
 
-def live_first_copies(messages_stream: DataFrame) -> DataFrame:
-    """Per distinct message value, the (offset, timestamp) of its smallest-offset copy."""
-    digest = F.sha2(F.col("value"), 256)
+def live_first_copies(messages_stream: DataFrame, by: str = "value") -> DataFrame:
+    """Per distinct message, the (offset, timestamp, value) of its smallest-offset copy.
+
+    ``by="value"`` treats messages with equal bytes as copies.  ``by="message"``
+    compares the record the envelope carries, so a resend wrapped in a fresh
+    envelope (new ``@timestamp``) is a copy too; unreadable envelopes fall back
+    to their bytes.
+    """
+    if by == "message":
+        payload = F.coalesce(envelope_message(decode_value("value")).cast("binary"), F.col("value"))
+    else:
+        payload = F.col("value")
+    digest = F.sha2(payload, 256)
     return (messages_stream.groupBy(digest.alias("digest"))
             .agg(F.min(F.struct("offset", "timestamp", "value")).alias("m"))
             .select("digest", "m.offset", "m.timestamp", "m.value"))
 
 
-def run_dedup_messages(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def run_dedup_messages(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None,
+                       by: str = "value") -> StreamingQuery:
     sink = upsert_sink(table, ["digest"], [F.col("offset")])
-    return _start(live_first_copies(messages_stream), sink, checkpoint, trigger)
+    return _start(live_first_copies(messages_stream, by), sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- current positions

@@ -113,3 +113,17 @@ def test_published_envelopes_carry_the_enriched_record(spark, sf0001):
         assert set(rec) == keys and rec["aircraft_id"] == r.id
         for end in ("origin_airport_iata", "destination_airport_iata"):
             assert rec[end] is None or set(rec[end]) == {"name", "iata", "icao", "lat", "lon", "country", "alt"}
+
+
+def test_dedup_by_carried_message_drops_resends(spark, sf0001, scratch):
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    stream = stream_jobs.table_stream(spark, sf0001, "flight_messages")
+    live.run_dedup_messages(stream, table, ckpt, "available_now", by="message").awaitTermination()
+    got = read_keyed(spark, table)
+    sql = """SELECT min("offset") FROM (
+               SELECT "offset", value, TRY(decode(value)) AS txt FROM flight_messages) m
+             GROUP BY coalesce(CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+                                    THEN json_extract_string(txt, '$.message') END,
+                               CAST(value AS VARCHAR))"""
+    want = sorted(r[0] for r in duck(sf0001).execute(sql).fetchall())
+    assert sorted(r.offset for r in got.collect()) == want
