@@ -7,9 +7,8 @@ of its flight ids in one task.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from aerolake.functions.clock import DEFAULT_ZONE, local_date
+from aerolake.functions.clock import DEFAULT_ZONE, epoch_seconds, local_date
 from aerolake.functions.values import UNKNOWN_CODE
 from aerolake.operators.dimensions import (airline_resolution,
                                            airport_dimension, bounded_side)
@@ -19,11 +18,8 @@ from aerolake.schemas import LAKE_COLUMNS
 
 
 def _zone_date_of_timestamp(df: DataFrame, col: str, zone: str):
-    """Paris date of a timestamp column holding a UTC instant (with or without zone)."""
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(col)))
-    return local_date(F.unix_micros(F.col(col)) / 1_000_000, zone)
+    """Date in ``zone`` of a timestamp column holding a UTC instant (with or without zone)."""
+    return local_date(epoch_seconds(col, df.schema[col].dataType), zone)
 
 
 # ---------------------------------------------------------------- topic
