@@ -57,24 +57,26 @@ def _anchor_rows(window: int):
 def _window_rows(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each():
-            for key, text, around in rows(batches):
-                hashes = run_hashes(word_hashes(split_words(text)), window)
+            for row, key, around in rows(batches):
+                hashes = run_hashes(word_hashes(split_words(row["text"])), window)
                 starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in around])
                 yield {"window": hashes[starts], "key": np.full(len(starts), key), "start": starts.astype(np.int32)}
         return batched(each())
     return windows
 
 
-def repeated_windows(texts: DataFrame, window: int = 35) -> DataFrame:
+def repeated_windows(keyed: DataFrame, window: int = 35) -> DataFrame:
     """(key, starts): the word positions of each text at which a repeated window starts.
 
-    texts: (key long, text string), a row for each occurrence of a text; equal texts share a key.
+    keyed: (row struct with a field text, key long), a row for each occurrence of a text; equal
+    texts share a key. Joined as it is, so that Spark shuffles the texts once for this join and
+    any other one on the key.
     """
-    anchors = texts.mapInArrow(_anchor_rows(window), "seed long, key long, first int, last int")
+    anchors = keyed.select("key", "row.text").mapInArrow(_anchor_rows(window), "seed long, key long, first int, last int")
     recurring = anchors.groupBy("seed").count().where("count > 1").select("seed")
     around = (anchors.join(recurring, "seed", "left_semi")
               .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("around")))
-    windows = texts.join(around, "key").mapInArrow(
+    windows = keyed.join(around, "key").select("row", "key", "around").mapInArrow(
         _window_rows(window), "window long, key long, start int")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     return (windows.join(again, "window", "left_semi")
@@ -120,10 +122,8 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     these names are replaced. A null text has no words and stays null; texts shorter than a window
     are kept; an empty table gives an empty one.
     """
-    texts = documents.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    starts = repeated_windows(texts, window)
-    data = documents.select(packed(documents), F.xxhash64("text").alias("key"))
-    joined = data.join(starts, "key", "left").select("row", "starts")
+    keyed = documents.select(packed(documents), F.xxhash64("text").alias("key"))
+    joined = keyed.join(repeated_windows(keyed, window), "key", "left").select("row", "starts")
     schema = StructType([joined.schema["row"]]).add("kept_text", "string").add("n_words", "long").add(
         "n_removed", "long").add("kept_sha256", "string")
     return unpacked(joined.mapInArrow(_cut(window), schema))
