@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,19 @@ FREQUENT = 1 << 17
 SKETCH = 8
 
 
-def sketch_of(shingles: np.ndarray) -> bytes:
-    """One bit for each hash value modulo 512, flipped by every element.
+def sketch_of(shingles: np.ndarray) -> np.ndarray:
+    """Bits, two or more for each element: one for each low part of a hash, flipped by every element.
 
-    Two sketches differ in no more bits than the sets have elements apart.
+    Two sketches of a length differ in no more bits than the sets have elements apart.
     """
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+    width = max(64 * SKETCH, 1 << (2 * len(shingles)).bit_length())
+    bits = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set at a shorter length, a power of two."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -64,7 +71,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s in [s for s, n in counts.items() if n < least]:
                 del counts[s]
     schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary()),
-                        ("shingle", pa.int64()), ("times", pa.int64())])
+                        ("fine", pa.binary()), ("shingle", pa.int64()), ("times", pa.int64())])
     for batch in batches:
         found = []
         for key, text in rows([batch]):
@@ -72,7 +79,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(shingles)
             size += len(shingles)
             total += len(shingles)
-            found.append((key, len(shingles), node_of(shingles), sketch_of(shingles), None, None))
+            fine = sketch_of(shingles)
+            found.append((key, len(shingles), node_of(shingles), folded(fine, SKETCH).tobytes(), fine.tobytes(), None, None))
             if size > 1_000_000:
                 counted()
                 held, size = [], 0
@@ -82,7 +90,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     common = [(s, n) for s, n in counts.items() if n >= total / FREQUENT]
     if common:
         shingles = pa.array(np.array([s for s, _ in common], dtype=np.uint64).view(np.int64))
-        none = [pa.nulls(len(common), t) for t in schema.types[:4]]
+        none = [pa.nulls(len(common), t) for t in schema.types[:5]]
         yield pa.RecordBatch.from_arrays([*none, shingles, pa.array([n for _, n in common], pa.int64())], schema=schema)
 
 
@@ -165,14 +173,33 @@ def _near_in_lists(nearest: bool):
     return near
 
 
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose full sketches leave room for enough common elements."""
+    for batch in batches:
+        keep = []
+        for n_a, n_b, fine_a, fine_b in rows([batch.select(["n_a", "n_b", "fine_a", "fine_b"])]):
+            a, b = np.frombuffer(fine_a, dtype=np.uint64), np.frombuffer(fine_b, dtype=np.uint64)
+            words = min(len(a), len(b))
+            apart = int(np.bitwise_count(folded(a, words) ^ folded(b, words)).sum())
+            keep.append(n_a + n_b - 2 * ((3 * (n_a + n_b) + 6) // 7) >= apart)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [zstandard.compress(t.encode("utf-8", "surrogatepass"), 1) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(texts, pa.binary())], names=["node", "text"])
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that link, by their texts."""
     for batch in batches:
         keep = []
         for text_a, text_b in rows([batch.select(["text_a", "text_b"])]):
-            a, b = shingle_set(text_a), shingle_set(text_b)
+            a, b = (shingle_set(zstandard.decompress(t).decode("utf-8", "surrogatepass")) for t in (text_a, text_b))
             both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(7 * both >= 3 * (len(a) + len(b)))
-        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def link_groups(documents: DataFrame) -> DataFrame:
@@ -183,8 +210,8 @@ def link_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     shared_dir(spark)
     texts = documents.select(F.xxhash64("text").alias("key"), "text")
-    summary = texts.mapInArrow(_summaries, "key long, n long, node long, sketch binary, shingle long, times long").checkpoint()
-    sets = summary.where("key is not null").dropDuplicates(["key"]).select("key", "n", "node", "sketch")
+    summary = texts.mapInArrow(_summaries, "key long, n long, node long, sketch binary, fine binary, shingle long, times long").checkpoint()
+    sets = summary.where("key is not null").dropDuplicates(["key"]).select("key", "n", "node")
     total = summary.agg(F.sum("n")).first()[0] or 0
     common = (summary.where("key is null").groupBy("shingle").agg(F.sum("times").alias("times"))
               .where(F.col("times") >= total / FREQUENT).collect())  # never more than FREQUENT rows
@@ -195,26 +222,30 @@ def link_groups(documents: DataFrame) -> DataFrame:
     postings = texts.select("text").mapInArrow(_postings(model), "shingle long, node long, n int, at int")
     shared = postings.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("shingle")
     index = postings.join(shared, "shingle", "left_semi").dropDuplicates(["shingle", "node"]).checkpoint()
-    nodes = sets.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch")).checkpoint()
+    nodes = summary.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).checkpoint()
 
     def candidates(groups: DataFrame, nearest: bool) -> DataFrame:
-        lists = index.join(groups, "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+        lists = index.join(groups.join(nodes.select("node", "sketch"), "node"), "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
         return lists.mapInArrow(_near_in_lists(nearest), "a long, b long").distinct()
 
+    def both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        """pairs with the table's columns for a and for b."""
+        for end in ("a", "b"):
+            pairs = pairs.join(table.withColumnsRenamed({c: end if c == "node" else f"{c}_{end}" for c in table.columns}), end)
+        return pairs
+
     def verified(pairs: DataFrame) -> DataFrame:
-        first = wanted.withColumnsRenamed({"node": "src", "text": "text_a"})
-        second = wanted.withColumnsRenamed({"node": "dst", "text": "text_b"})
-        return (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).join(first, "src").join(second, "dst")
-                .select("src", "dst", "text_a", "text_b").mapInArrow(_verify, "src long, dst long"))
+        likely = both_ends(pairs, nodes.select("node", "n", "fine")).mapInArrow(_may_link, "a long, b long")
+        return both_ends(likely, wanted).mapInArrow(_verify, "a long, b long").toDF("src", "dst")
 
-    pairs = candidates(nodes.select("node", F.col("node").alias("group"), "sketch"), nearest=True).checkpoint()
+    pairs = candidates(nodes.select("node", F.col("node").alias("group")), nearest=True).checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = (texts.join(nodes.join(ends, "node").select("node", "key"), "key")
-              .groupBy("key", "node").agg(F.first("text").alias("text")).select("node", "text").checkpoint())
+              .groupBy("key", "node").agg(F.first("text").alias("text"))
+              .mapInArrow(_compressed, "node long, text binary").checkpoint())
     links = verified(pairs).checkpoint()
     labels = connected_components(ends, links)
-    grouped = labels.withColumnRenamed("label", "group").join(nodes.select("node", "sketch"), "node")
-    rest = candidates(grouped, nearest=False).join(pairs, ["a", "b"], "left_anti")
+    rest = candidates(labels.withColumnRenamed("label", "group"), nearest=False).join(pairs, ["a", "b"], "left_anti")
     labels = connected_components(ends, links.unionByName(verified(rest)))
     return sets.join(labels, "node", "left").select("key", "n", "node", F.coalesce("label", "node").alias("label"))
 
@@ -229,13 +260,14 @@ def link_documents(documents: DataFrame) -> DataFrame:
     columns replace namesakes.
     """
     results = ["n_shingles", "component_id"]
-    others = [F.col(f"`{c}`") for c in documents.columns if c not in results]
-    keyed = documents.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("key"))
+    others = [c for c in documents.columns if c not in results]
+    row = F.struct(*[F.col(f"`{c}`") for c in others if c != "text"]).alias("row")
+    keyed = documents.select(row, "text", F.xxhash64("text").alias("key"))
     groups = link_groups(documents)
     ids = documents.select("doc_id", F.xxhash64("text").alias("key")).join(groups, "key").where("n > 0")
     smallest = ids.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     found = groups.join(smallest, "label", "left").select("key", F.col("n").alias("n_shingles"), "component_id")
-    return keyed.join(found, "key").select("row.*", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    return keyed.join(found, "key").select(*["text" if c == "text" else f"row.`{c}`" for c in others], "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                                            .otherwise(F.col("row.doc_id")).alias("component_id"))
 
 

@@ -1,5 +1,66 @@
-"""From raw documents to a training mix: the stages, in order, each reading what the last one kept."""
+"""From raw documents to a training mix, in five stages.
+
+Every stage takes (spark, docs, folder) and returns what it keeps; ``run`` writes that as Parquet
+under the cluster's shared folder, and the next stage reads it from there.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolake.llm.language import identify, train
+from aerolake.llm.leaks import find_leaks
+from aerolake.llm.mixing import mix_sources
+from aerolake.llm.repeats import remove_repeats
+from aerolake.llm.set_join import link_documents
+from aerolake.sources.tables import read_table
+from aerolake.sources.workspace import fresh_path
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop texts without letters, and those in which no language has half of the letters."""
+    model = train(docs.where("lang is not null and text is not null").select("text", "lang"))
+    return identify(docs, model).where("lang_pred <> 'und' and score >= 0.5").select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of near-duplicates, keep the document with the smallest id."""
+    return link_documents(docs).where("doc_id <=> component_id").select(*docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that other documents hold too, and drop texts of which nothing is left."""
+    kept = remove_repeats(docs).where("n_words > n_removed")
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return kept.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark."""
+    leaked = find_leaks(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The training mix as a reading list over what is left."""
+    return mix_sources(docs)
+
+
+STAGES = [
+    ("language_id", keep_known_languages),
+    ("ngram_jaccard_join", keep_one_of_each_group),
+    ("substring_dedup", cut_repeated_passages),
+    ("benchmark_decontamination", drop_benchmark_leaks),
+    ("source_mixing", mix),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the folder's documents."""
+    docs = read_table(spark, folder, "documents")
+    for name, stage in STAGES:
+        path = fresh_path(spark, name)
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
