@@ -71,7 +71,7 @@ def _vector(features: dict[str, int]):
 
 
 def fit(grades: np.ndarray, row: np.ndarray, at: np.ndarray, value: np.ndarray, width: int,
-        rounds: int = 400, rate: float = 0.3, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+        rounds: int = 500, rate: float = 0.5, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by gradient steps on the likelihood P(grade > k) = s(x w - t_k)."""
     levels, n = int(grades.max(initial=0)), len(grades)
     above = (grades[:, None] > np.arange(levels)).astype(np.float64)
