@@ -17,21 +17,15 @@ from aerolake.functions.values import UNKNOWN_CODE
 BROADCAST_MAX_ROWS = 200_000
 
 
-_broadcast_decisions = {}
-
-
 def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The row count is checked once per distinct plan in a session (a lookup list
-    is read by many queries) and only up to ``max_rows + 1`` rows are counted.
+    The rows are counted on every call, up to ``max_rows + 1``, since a list may
+    have grown since it was last read.
     """
     if df.isStreaming:
         return df
-    key = (df.semanticHash(), max_rows)
-    if key not in _broadcast_decisions:
-        _broadcast_decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _broadcast_decisions[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: str = "list_pos") -> DataFrame:

@@ -55,8 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still changed after {max_rounds} rounds")
 
 
 def route_network_components(lake: DataFrame) -> DataFrame:
@@ -100,8 +100,8 @@ def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         dangling = dangling or 0.0
         scores = new.select("node", "has_out", F.col("next").alias("score"))
         if delta < tolerance:
-            break
-    return scores.select("node", "score")
+            return scores.select("node", "score")
+    raise RuntimeError(f"scores still moved by {delta} after {max_rounds} rounds")
 
 
 def airport_hub_rank(lake: DataFrame, damping: float = 0.85) -> DataFrame:

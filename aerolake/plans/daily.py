@@ -2,9 +2,9 @@
 
 Only the requested day is read (partition pruning on ``day``).  The active
 flights of the day, shared by eight questions, are computed once and
-checkpointed to the shared folder.  Each answer is written partitioned by
-``day`` with dynamic partition overwrite, so rerunning a day replaces exactly
-that day's answers and leaves every other day alone.
+checkpointed to the shared folder.  Each answer has one folder a day, so
+rerunning a day replaces exactly that day's answers and leaves every other day
+alone.
 """
 
 from functools import reduce
@@ -45,11 +45,14 @@ def answer_day(lake: DataFrame, day: str, countries: DataFrame, aircraft_types:
     }
 
 
-def store_answers(answers: dict, answers_path: str) -> None:
-    """Write each answer under ``answers_path/<question>``, replacing only its days."""
+def store_answers(answers: dict, answers_path: str, day: str) -> None:
+    """Write each answer for ``day`` as the folder ``answers_path/<question>/day=<day>``.
+
+    The folder is replaced whole, so an answer that became empty leaves no old rows behind.
+    """
     for name, df in answers.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{answers_path}/{name}"))
+        (df.drop("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{answers_path}/{name}/day={day}"))
 
 
 def stored_counts(spark: SparkSession, answers_path: str, day: str) -> DataFrame:
@@ -66,5 +69,5 @@ def daily_report(spark: SparkSession, lake_path: str, day: str, countries: DataF
                  aircraft_types: DataFrame, airlines: DataFrame, answers_path: str) -> DataFrame:
     """Answer all questions for ``day``, store them, and return rows per stored answer."""
     answers = answer_day(read_lake(spark, lake_path), day, countries, aircraft_types, airlines)
-    store_answers(answers, answers_path)
+    store_answers(answers, answers_path, day)
     return stored_counts(spark, answers_path, day)

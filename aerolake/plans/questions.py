@@ -305,7 +305,7 @@ def airline_route_changes(lake: DataFrame) -> DataFrame:
 
     A route is an (origin, destination) airport pair of an active flight.
     ``new``: flown on ``day`` but not the calendar day before; ``dropped``:
-    flown the day before but not on ``day`` (only for days the lake holds).
+    flown the day before but not on ``day``. Both only where the lake holds both days.
     """
     flown = (known_airlines(active_flights(lake))
              .where(F.col("origin_airport_iata").isNotNull() & F.col("destination_airport_iata").isNotNull())
@@ -315,7 +315,9 @@ def airline_route_changes(lake: DataFrame) -> DataFrame:
     keys = ["day", "airline_name", "origin_iata", "destination_iata"]
     next_day = flown.withColumn("day", F.date_add("day", 1))
     days = dated(lake).select("day").distinct()
-    new = flown.join(next_day, keys, "left_anti").withColumn("change", F.lit("new"))
+    after = days.select(F.date_add("day", 1).alias("day"))
+    new = (flown.join(F.broadcast(after), "day", "left_semi").join(next_day, keys, "left_anti")
+           .withColumn("change", F.lit("new")))
     dropped = (next_day.join(F.broadcast(days), "day", "left_semi").join(flown, keys, "left_anti")
                .withColumn("change", F.lit("dropped")))
     return new.unionByName(dropped)

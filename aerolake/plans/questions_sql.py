@@ -291,6 +291,7 @@ flown AS (
 SELECT f.*, 'new' AS change FROM flown f
 WHERE NOT EXISTS (SELECT 1 FROM flown p WHERE p.airline_name = f.airline_name AND p.origin_iata = f.origin_iata
                   AND p.destination_iata = f.destination_iata AND p.day + INTERVAL 1 DAY = f.day)
+  AND CAST(f.day - INTERVAL 1 DAY AS DATE) IN (SELECT day FROM flight_lake WHERE day IS NOT NULL)
 UNION ALL
 SELECT CAST(p.day + INTERVAL 1 DAY AS DATE), p.airline_name, p.origin_iata, p.destination_iata, 'dropped' FROM flown p
 WHERE CAST(p.day + INTERVAL 1 DAY AS DATE) IN (SELECT day FROM flight_lake WHERE day IS NOT NULL)

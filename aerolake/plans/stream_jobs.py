@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolake.schemas import LAKE
 from aerolake.sources.keyed import read_keyed
 from aerolake.sources.lake import read_lake
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import read_table, table_pattern
 from aerolake.sources.workspace import fresh_path
 from aerolake.streaming import enrich as senrich
 from aerolake.streaming import live
@@ -24,10 +24,10 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema=None,
                  max_files_per_trigger: int = None) -> DataFrame:
     """A stored table read as a file stream (its files are the stream's input)."""
     schema = schema or read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(table_pattern(folder, name))
 
 
 def _paths(spark, *labels):

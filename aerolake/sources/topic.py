@@ -9,6 +9,7 @@ is how the ingest runs where no broker is reachable.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.sources.tables import read_table, table_pattern
 
 TOPIC = "flights"
 # Producer settings of the file shipper: gzip batches, leader acknowledgement only,
@@ -33,20 +34,16 @@ def read_topic(spark: SparkSession, servers: str, topic: str = TOPIC, starting:
     return reader.load()
 
 
-def read_topic_table(spark: SparkSession, folder: str, file_glob: str = "flight_messages.parquet",
+def read_topic_table(spark: SparkSession, folder: str, name: str = "flight_messages",
                      streaming: bool = False, max_files_per_trigger: int = None) -> DataFrame:
-    """Retained topic rows stored as Parquet files in ``folder``, batch or streaming."""
+    """Retained topic rows stored as the table ``name`` in ``folder``, batch or streaming."""
+    stored = read_table(spark, folder, name)
     if not streaming:
-        return spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    reader = spark.readStream.schema(_stored_kafka_schema(spark, folder, file_glob))
-    reader = reader.option("pathGlobFilter", file_glob)
+        return stored
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-def _stored_kafka_schema(spark, folder, file_glob):
-    return spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    return reader.parquet(table_pattern(folder, name))
 
 
 def publishable(envelopes: DataFrame, value_col: str = "value") -> DataFrame:

@@ -187,3 +187,35 @@ def test_snapshot_folder_ingest_sees_new_files_once(spark, scratch):
     assert out.count() == 4
     assert sorted(r.aircraft_id for r in out.where("aircraft_id IS NOT NULL").collect()) == ["aa1", "bb1"]
     assert out.where(F.col("day").isNull()).count() == 2
+
+
+def test_daily_report_of_an_empty_day(spark, sf0001, scratch):
+    dims = [spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("countries", "aircraft_types", "airlines")]
+    lake, answers = f"{scratch}/lake", f"{scratch}/answers"
+    spark.read.parquet(os.path.join(sf0001, "flight_lake.parquet")).write.parquet(lake)
+    day = "2024-03-31"
+    assert any(r.rows for r in daily_report(spark, lake, day, *dims, answers).collect())
+    spark.read.parquet(os.path.join(sf0001, "flight_lake.parquet")).where("day <> '2024-03-31'").write.parquet(f"{scratch}/later")
+    emptied = daily_report(spark, f"{scratch}/later", day, *dims, answers).collect()
+    assert len(emptied) == len(QUESTIONS) and not any(r.rows for r in emptied)
+
+
+def test_backfill_replaces_whole_days(spark, sf0001, scratch):
+    from aerolake.plans.lake_jobs import backfill_days
+    rows = spark.read.parquet(os.path.join(sf0001, "flight_lake.parquet")).where("day is not null")
+    backfill_days(rows, f"{scratch}/lake")
+    fewer = rows.where("day = '2024-03-28' and hour < 12")
+    backfill_days(fewer, f"{scratch}/lake")
+    assert spark.read.parquet(f"{scratch}/lake").count() == rows.where("day <> '2024-03-28'").count() + fewer.count()
+
+
+def test_snapshot_names_do_not_depend_on_the_session_zone(spark):
+    from aerolake.sources.snapshots import snapshot_name
+    polls = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-31 02:30:00', timestamp_ntz'2024-03-31 03:30:00')) AS polled_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        names = sorted(r[0] for r in polls.select(snapshot_name("polled_at")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert names == ["flight_data_2024-03-31_023000", "flight_data_2024-03-31_033000"]
