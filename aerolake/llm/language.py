@@ -1,7 +1,7 @@
 """Language identification of code-switched text by a linear-chain conditional random field.
 
-Every word of a text gets a label, a language. A word speaks for a language by its letters (the
-n-grams of one to four, with the word's ends marked, so affixes are among them) and by a lexicon
+Every word of a text gets a label, a language. A word speaks for a language by its letters (
+n-grams of two to five bytes, its ends marked, so affixes are among them) and by a lexicon
 of frequent words; learned transitions say how seldom the language changes from one word to the
 next. Forward-backward sums over all labellings and gives each word's probabilities; the text's
 language is the one with most expected letters.
@@ -9,7 +9,6 @@ language is the one with most expected letters.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.rows import rows
+from aerolake.llm.shingles import mix
 from aerolake.sources.tables import read_table
 
 WORD = regex.compile(r"\p{L}+")
@@ -34,27 +34,39 @@ class Model:
 
     def __init__(self, labels: list[str], lexicon: dict[str, int]):
         self.labels, self.lexicon = labels, lexicon
-        self.weights = np.zeros((WIDTH, len(labels)), dtype=np.float32)
+        self.weights = np.zeros((WIDTH + len(labels), len(labels)), dtype=np.float32)
         self.transitions = np.full((len(labels), len(labels)), -3.0) + 3.0 * np.eye(len(labels))
         self.known: dict[str, np.ndarray] = {}
 
-    def features(self, word: str) -> np.ndarray:
-        marked = f"<{word}>".encode()[:64]
-        grams = {marked[i:i + n] for n in (2, 3, 4, 5) for i in range(len(marked) - n + 1)}
-        if word in self.lexicon:
-            grams |= {b"lexicon %d" % b for b in range(len(self.labels)) if self.lexicon[word] >> b & 1}
-        return np.fromiter((zlib.crc32(g) % WIDTH for g in grams), dtype=np.int64, count=len(grams))
+    def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Features of many words at once: the number of the word, and the feature, for each."""
+        marked = [f"<{w}>".encode()[:64] for w in words]
+        sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
+        text = np.frombuffer(b"".join(marked), dtype=np.uint8).astype(np.uint64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        owners, found, grams = [], [], text
+        for n in (2, 3, 4, 5):
+            grams = grams[:-1] * np.uint64(0x100000001B3) + text[n - 1:] if len(text) >= n else grams[:0]
+            whole = left[:len(grams)] >= n
+            owners.append(word[:len(grams)][whole])
+            found.append((mix(grams[whole] + np.uint64(n)) % np.uint64(WIDTH)).astype(np.int64))
+        listed = [(i, WIDTH + y) for i, w in enumerate(words) if w in self.lexicon
+                  for y in range(len(self.labels)) if self.lexicon[w] >> y & 1]
+        extra = np.array(listed, dtype=np.int64).reshape(-1, 2)
+        return np.concatenate([*owners, extra[:, 0]]), np.concatenate([*found, extra[:, 1]])
 
     def scores(self, words: list[str]) -> np.ndarray:
         """Score of each label for each word; words met before are looked up."""
         codes, distinct = pd.factorize(np.array(words, dtype=object))
         if len(self.known) > 200_000:
             self.known.clear()
-        known, weights = self.known, self.weights
-        for w in distinct:
-            if w not in known:
-                at = self.features(w)
-                known[w] = weights[at].sum(axis=0) / np.sqrt(len(at))
+        known = self.known
+        new = [w for w in distinct if w not in known]
+        if new:
+            owner, at = self.features(new)
+            sums = np.stack([np.bincount(owner, self.weights[at, y], minlength=len(new)) for y in range(len(self.labels))], axis=1)
+            known.update(zip(new, sums / np.sqrt(np.bincount(owner, minlength=len(new)))[:, None], strict=True))
         return np.array([known[w] for w in distinct])[codes]
 
 
@@ -115,7 +127,6 @@ def fit(texts: list[tuple[str, str]], rounds: int = 3, rate: float = 0.5, seed:
     model = Model(labels, lexicon)
     if len(labels) < 2 or not pieces:
         return model
-    features: dict[str, np.ndarray] = {}
     squares = np.full_like(model.weights, 1e-3)
     for _ in range(rounds):
         order = rng.permutation(len(pieces))
@@ -129,12 +140,10 @@ def fit(texts: list[tuple[str, str]], rounds: int = 3, rate: float = 0.5, seed:
             codes, distinct = pd.factorize(np.array(words, dtype=object))
             by_word = np.zeros((len(distinct), len(labels)))
             np.add.at(by_word, codes, error)
-            for w in distinct:
-                if w not in features:
-                    features[w] = model.features(w)
-            sizes = np.array([len(features[w]) for w in distinct])
-            gradient = np.zeros_like(model.weights)
-            np.add.at(gradient, np.concatenate([features[w] for w in distinct]), np.repeat(by_word / np.sqrt(sizes)[:, None], sizes, axis=0))
+            owner, at_feature = model.features(list(distinct))
+            by_word /= np.sqrt(np.bincount(owner, minlength=len(distinct)))[:, None]
+            gradient = np.stack([np.bincount(at_feature, by_word[owner, y], minlength=len(model.weights))
+                                 for y in range(len(labels))], axis=1)
             gradient /= len(words) ** 0.5
             squares += gradient ** 2
             model.weights += rate * gradient / np.sqrt(squares)
