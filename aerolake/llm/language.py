@@ -1,10 +1,10 @@
 """Language identification of code-switched text by a linear-chain conditional random field.
 
-Every word of a text gets a label, a language. A word speaks for a language by its letters (
-n-grams of two to five bytes, its ends marked, so affixes are among them) and by a lexicon
-of frequent words; learned transitions say how seldom the language changes from one word to the
-next. Forward-backward sums over all labellings and gives each word's probabilities; the text's
-language is the one with most expected letters.
+Every word of a text gets a label, a language. A word speaks for a language by its n-grams of two
+to five bytes (its ends are marked, so affixes are among them) and by a lexicon of frequent words;
+learned transitions say how seldom the language changes from one word to the next.
+Forward-backward sums over all labellings and gives each word's probabilities; the text's language
+is the one with most expected letters.
 """
 
 from __future__ import annotations
