@@ -31,12 +31,6 @@ def local_date(epoch_seconds, zone: str = DEFAULT_ZONE) -> Column:
     return F.to_date(local_wall_clock(epoch_seconds, zone))
 
 
-def utc_wall_clock_date(ts_ntz_or_utc, zone: str = DEFAULT_ZONE) -> Column:
-    """Date in ``zone`` of a timestamp that holds a UTC wall-clock value."""
-    ntz = _col(ts_ntz_or_utc).cast("timestamp_ntz")
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz))
-
-
 def local_buckets(epoch_seconds, zone: str = DEFAULT_ZONE) -> dict:
     """The lake's time columns: ``day``, ``hour``, ``quarter`` and ``minute``.
 

@@ -13,47 +13,37 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import DEFAULT_ZONE, local_buckets
 from aerolake.functions.values import as_double, as_long, null_if_sentinel
-from aerolake.schemas import AIRPORT_FIELDS, AIRPORT_TEXT, CORRUPT, ENVELOPE_MESSAGE, LAKE_COLUMNS, RECORD_TEXT
+from aerolake.schemas import AIRPORT_FIELDS, AIRPORT_TEXT, LAKE_COLUMNS, RECORD_TEXT
 
-# from_json options: a record that does not parse fills the corrupt column
-# instead of failing the query.
-_PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
+# Both formats are parsed as the first of two elements of an array, the second being empty. Text
+# that follows a record, or a second record, then breaks the array or makes it longer.
+_RECORD = f"array<{RECORD_TEXT.simpleString()}>"
+_ENVELOPE = "array<struct<message: variant>>"
 
 
 def decode_value(value) -> Column:
-    """Kafka ``value`` bytes as text."""
+    """Kafka ``value`` bytes as text; NULL where they are not UTF-8."""
     v = F.col(value) if isinstance(value, str) else value
-    return v.cast("string")
+    return F.try_validate_utf8(v.cast("string"))
 
 
-def parse_envelope(text) -> Column:
-    """The shipper's envelope as a struct; NULL when the text is not a JSON object."""
-    t = F.col(text) if isinstance(text, str) else text
-    env = F.from_json(t, ENVELOPE_MESSAGE, _PARSE)
-    return F.when(env.isNotNull() & env[CORRUPT].isNull(), env)
+def _elements(text: Column, schema: str, quotes: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), schema, {"allowSingleQuotes": quotes})
 
 
-def envelope_message(text) -> Column:
-    """The ``message`` field of an envelope, NULL when the envelope is bad."""
-    return parse_envelope(text)["message"]
+def _only(elements: Column) -> Column:
+    """The first of exactly two elements, else NULL."""
+    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
 
 
-def parse_record(text) -> Column:
-    """One enriched record in JSON or single-quoted form, every leaf kept as text.
-
-    NULL when the text is not a single record: cut short, empty, or holding
-    Python-only tokens such as ``None``, ``True``, ``False`` or ``\\x`` escapes.
-    The airports stay as text (see ``parse_airport``), parsed in a later step.
-    """
-    t = F.col(text) if isinstance(text, str) else text
-    rec = F.from_json(t, RECORD_TEXT, _PARSE)
-    return F.when(rec.isNotNull() & rec[CORRUPT].isNull(), rec)
+def envelope_message(text: Column) -> Column:
+    """The ``message`` of the shipper's envelope; NULL unless the text is one JSON object with a string there."""
+    return _message(_elements(text, _ENVELOPE, "false"))
 
 
-def parse_airport(text) -> Column:
-    """An airport record as a struct of text leaves; NULL for ``'Null'`` or anything else."""
-    ap = F.from_json(text, AIRPORT_TEXT, _PARSE)
-    return F.when(ap.isNotNull() & ap[CORRUPT].isNull(), ap)
+def _message(elements: Column) -> Column:
+    found = _only(elements)["message"]
+    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
 
 
 def normalize_text(rec: Column) -> list:
@@ -108,10 +98,6 @@ def record_to_lake_columns(rec: Column, destination: Column, origin: Column,
             + [as_long(rec["ground_speed"]).alias("ground_speed")])
 
 
-def _valid(parsed: str) -> Column:
-    return F.col(parsed).isNotNull() & F.col(f"{parsed}.{CORRUPT}").isNull()
-
-
 def parse_messages_stage(messages: DataFrame, keep=()) -> DataFrame:
     """``keep`` plus ``_env_ok`` and ``_text`` (the record text of a readable envelope).
 
@@ -119,26 +105,27 @@ def parse_messages_stage(messages: DataFrame, keep=()) -> DataFrame:
     output column, so Spark evaluates it once per row.
     """
     keep = list(keep)
-    env = messages.select(*keep, F.from_json(decode_value("value"), ENVELOPE_MESSAGE, _PARSE).alias("_env"))
-    ok = _valid("_env") & F.col("_env.message").isNotNull()
-    return env.select(*keep, ok.alias("_env_ok"), F.when(ok, F.col("_env.message")).alias("_text"))
+    env = messages.select(*keep, _elements(decode_value("value"), _ENVELOPE, "false").alias("_env"))
+    text = env.select(*keep, F.explode(F.array(_message(F.col("_env")))).alias("_text"))
+    return text.select(*keep, F.col("_text").isNotNull().alias("_env_ok"), "_text")
 
 
 def parse_records_stage(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     """``keep`` plus ``_rec`` (record, NULL if unreadable) and ``_dest`` / ``_orig`` airports.
 
+    A text is unreadable unless it is one record in JSON or single-quoted form: cut short, empty,
+    followed by anything, or holding Python-only tokens such as ``None``, ``True`` or ``\\x`` escapes.
+
     The readable record comes out of a one-element ``explode``: a generator's
     output is never inlined into later filters, so a filter on parsed fields
     cannot drag the parsing into itself once per reference.
     """
     keep = list(keep)
-    parsed = df.select(*keep, F.from_json(F.col(text_col), RECORD_TEXT, _PARSE).alias("_r"))
-    pinned = parsed.select(*keep, F.explode(F.array(F.when(_valid("_r"), F.col("_r")))).alias("_rec"))
-    ports = pinned.select(*keep, "_rec",
-                          F.from_json(F.col("_rec.destination_airport_iata"), AIRPORT_TEXT, _PARSE).alias("_d"),
-                          F.from_json(F.col("_rec.origin_airport_iata"), AIRPORT_TEXT, _PARSE).alias("_o"))
-    return ports.select(*keep, "_rec", F.when(_valid("_d"), F.col("_d")).alias("_dest"),
-                        F.when(_valid("_o"), F.col("_o")).alias("_orig"))
+    parsed = df.select(*keep, _elements(F.col(text_col), _RECORD, "true").alias("_r"))
+    pinned = parsed.select(*keep, F.explode(F.array(_only(F.col("_r")))).alias("_rec"))
+    return pinned.select(*keep, "_rec", *[
+        F.from_json(F.col(f"_rec.{end}_airport_iata"), AIRPORT_TEXT, {"mode": "PERMISSIVE"}).alias(out)
+        for end, out in (("destination", "_dest"), ("origin", "_orig"))])
 
 
 def _lake_columns(zone: str) -> list:

@@ -12,8 +12,7 @@ from aerolake.functions.clock import DEFAULT_ZONE, epoch_seconds, local_date
 from aerolake.functions.values import UNKNOWN_CODE
 from aerolake.operators.dimensions import (airline_resolution,
                                            airport_dimension, bounded_side)
-from aerolake.operators.ingest import (decode_value, parse_records_stage, parsed_messages,
-                                       with_message_problem)
+from aerolake.operators.ingest import decode_value, parse_records_stage, parsed_messages
 from aerolake.schemas import LAKE_COLUMNS
 
 
@@ -36,12 +35,6 @@ def envelope_schema_drift(messages: DataFrame) -> DataFrame:
                                       F.min("offset").alias("first_offset"))
 
 
-def bad_messages(messages: DataFrame) -> DataFrame:
-    """Messages the ingest would turn into all-NULL rows, with the reason and the value."""
-    return (with_message_problem(messages, keep=("offset", "timestamp", "value"))
-            .where(F.col("reason").isNotNull()))
-
-
 def late_arrivals(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Parsed messages per (Paris event day, Paris arrival day), copies included."""
     parsed = parsed_messages(messages, zone)

@@ -1,21 +1,19 @@
 """Latest known state of every flight, merged poll batch by poll batch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aerolake.sources.keyed import read_keyed, upsert
+from aerolake.sources.keyed import KeyedTable
 
 STATE_COLUMNS = ["id", "polled_at", "time", "latitude", "longitude", "on_ground", "ground_speed",
                  "airline_icao", "origin_airport_iata", "destination_airport_iata"]
 
 
-def freshness_order() -> list:
-    """Greatest ``time`` first, then greatest ``polled_at``; the rest ascending, NULLs first."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    polled = F.timestamp_diff("MICROSECOND", epoch, F.col("polled_at").cast("timestamp_ntz"))
-    return [F.col("time").isNull(), -F.col("time"), F.col("polled_at").isNull(), -polled,
-            F.col("latitude"), F.col("longitude"), F.col("on_ground"), F.col("ground_speed"),
-            F.col("airline_icao"), F.col("origin_airport_iata"), F.col("destination_airport_iata")]
+#: Greatest ``time`` first, then greatest ``polled_at``; the rest ascending, NULLs first.
+FLIGHT_STATE = KeyedTable(("id",), (
+    "time is null", "-time", "polled_at is null",
+    "-timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01 00:00:00', cast(polled_at as timestamp_ntz))",
+    "latitude", "longitude", "on_ground", "ground_speed", "airline_icao", "origin_airport_iata",
+    "destination_airport_iata"))
 
 
 def merge_flight_state(batch: DataFrame, state_path: str) -> None:
@@ -25,8 +23,8 @@ def merge_flight_state(batch: DataFrame, state_path: str) -> None:
     or repeated rows never overwrite fresher ones and replaying a batch
     changes nothing; the result does not depend on batch order.
     """
-    upsert(batch.select(*STATE_COLUMNS), state_path, ["id"], freshness_order())
+    FLIGHT_STATE.upsert(batch.select(*STATE_COLUMNS), state_path)
 
 
 def read_flight_state(spark, state_path: str) -> DataFrame:
-    return read_keyed(spark, state_path).select(*STATE_COLUMNS)
+    return FLIGHT_STATE.read(spark, state_path)

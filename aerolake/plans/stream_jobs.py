@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.schemas import LAKE
-from aerolake.sources.keyed import read_keyed
 from aerolake.sources.lake import read_lake
 from aerolake.sources.tables import read_table, table_pattern
 from aerolake.sources.workspace import fresh_path
@@ -38,7 +37,7 @@ def stream_busiest_airlines(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "airline-counts", "checkpoint")
     lake = table_stream(spark, folder, "flight_lake", LAKE)
     live.run_live_airline_counts(lake, table, ckpt, NOW).awaitTermination()
-    return read_keyed(spark, table).select("day", "airline_name", "count")
+    return live.AIRLINE_COUNTS.read(spark, table).select("day", "airline_name", "count")
 
 
 def stream_quarter_hour_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,14 +51,14 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "first-copies", "checkpoint")
     live.run_dedup_messages(table_stream(spark, folder, "flight_messages"), table, ckpt, NOW) \
         .awaitTermination()
-    return read_keyed(spark, table).select("offset", "timestamp", "value")
+    return live.FIRST_COPIES.read(spark, table).select("offset", "timestamp", "value")
 
 
 def stream_current_positions(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _paths(spark, "positions", "checkpoint")
     live.run_current_positions(table_stream(spark, folder, "flight_messages"), table, ckpt, NOW) \
         .awaitTermination()
-    return read_keyed(spark, table).select(*live.POSITION_COLUMNS)
+    return live.POSITIONS.read(spark, table).select(*live.POSITION_COLUMNS)
 
 
 def stream_airport_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +70,8 @@ def stream_airport_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     lake, ckpt = _paths(spark, "lake", "checkpoint")
-    senrich.run_feed_to_lake(table_stream(spark, folder, "flight_feed"),
-                             read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"),
-                             lake, ckpt, NOW).awaitTermination()
+    lists = lambda: (read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"))
+    senrich.run_feed_to_lake(table_stream(spark, folder, "flight_feed"), lists, lake, ckpt, NOW).awaitTermination()
     return read_lake(spark, lake)
 
 

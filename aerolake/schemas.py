@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-S, D, L, B, I = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType(), T.IntegerType()
+S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
 
 # The seven fields of an airport record, in the order the collector writes them.
 AIRPORT_FIELDS = ["name", "iata", "icao", "lat", "lon", "country", "alt"]
@@ -13,11 +13,9 @@ AIRPORT = T.StructType([
     T.StructField("alt", L),
 ])
 
-CORRUPT = "_corrupt"
-
 # Loosely typed airport record as found inside a message: every leaf is read as
 # text first and cast afterwards, so that quoted numbers such as '-1' survive.
-AIRPORT_TEXT = T.StructType([T.StructField(n, S) for n in AIRPORT_FIELDS] + [T.StructField(CORRUPT, S)])
+AIRPORT_TEXT = T.StructType([T.StructField(n, S) for n in AIRPORT_FIELDS])
 
 # One enriched flight record (a snapshot line or a topic message body).  The two
 # airports are kept as raw text here: each is a record or the string 'Null', and
@@ -31,40 +29,6 @@ RECORD_TEXT = T.StructType([
     T.StructField("latitude", S), T.StructField("longitude", S),
     T.StructField("on_ground", S), T.StructField("time", S),
     T.StructField("ground_speed", S),
-    T.StructField(CORRUPT, S),
-])
-
-# Envelope the file shipper puts around each line.
-ENVELOPE = T.StructType([
-    T.StructField("@timestamp", S),
-    T.StructField("@metadata", T.StructType([
-        T.StructField("beat", S), T.StructField("type", S), T.StructField("version", S)])),
-    T.StructField("message", S),
-    T.StructField("input", T.StructType([T.StructField("type", S)])),
-    T.StructField(CORRUPT, S),
-])
-
-# What the ingest reads from an envelope: only the message text.  Other fields
-# may change shape between shipper versions without making the message unreadable.
-ENVELOPE_MESSAGE = T.StructType([T.StructField("message", S), T.StructField(CORRUPT, S)])
-
-# Rows as the Kafka source delivers them.
-KAFKA_ROW = T.StructType([
-    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
-    T.StructField("topic", S), T.StructField("partition", I),
-    T.StructField("offset", L), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("timestampType", I),
-])
-
-# Raw positions as polled from the flight API.
-FEED = T.StructType([
-    T.StructField("polled_at", T.TimestampNTZType()), T.StructField("id", S),
-    T.StructField("aircraft_code", S), T.StructField("airline_iata", S),
-    T.StructField("airline_icao", S), T.StructField("callsign", S),
-    T.StructField("origin_airport_iata", S), T.StructField("destination_airport_iata", S),
-    T.StructField("latitude", D), T.StructField("longitude", D),
-    T.StructField("on_ground", I), T.StructField("time", L),
-    T.StructField("ground_speed", L),
 ])
 
 

@@ -1,82 +1,40 @@
-"""Keyed Parquet tables with idempotent upserts.
+"""Tables with one current row per key, stored as a log of changes.
 
-A keyed table holds one row per key.  Rows live in ``_bucket`` folders (a hash
-of the key), optionally below coarser partition columns such as ``day``, so a
-merge only rewrites the folders its updates touch.  Each merge keeps, per key,
-the row that sorts first by the caller's order (ties broken on the remaining
-columns), which makes replaying the same updates a no-op: Structured Streaming's
-``foreachBatch`` may deliver a micro-batch twice and the table stays the same.
+Every batch appends its own best row of each key, so it writes in proportion to its size and
+never replaces a stored file: a crash at any moment loses nothing. Reading picks the best row of
+each key. Structured Streaming's ``foreachBatch`` may deliver a micro-batch twice; the second
+copy adds equal rows, which changes no answer.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from aerolake.operators.measures import first_per_group
-from aerolake.sources.workspace import shared_dir
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
 
-def _existing(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+class KeyedTable(NamedTuple):
+    """keys: columns that name a row. order: SQL expressions; the row with the smallest wins, and
+    the remaining columns break ties. partition_by: those of the keys that name folders."""
 
-def upsert(updates: DataFrame, path: str, keys: list, order: list, partition_by: list = (),
-           buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
+    keys: tuple
+    order: tuple
+    partition_by: tuple = ()
 
-    ``order`` is a list of Columns; per key the row with the smallest ``order``
-    wins (negate a column to prefer large values).  Only the partitions that
-    ``updates`` touch are read and replaced (dynamic partition overwrite).
-    The merged rows are checkpointed to the shared folder before the write,
-    so the write never depends on files it is about to replace.
-    """
-    spark = updates.sparkSession
-    shared_dir(spark)
-    parts = list(partition_by) + [BUCKET]
-    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    existing = _existing(spark, path)
-    rows = upd
-    if existing is not None:
-        # The touched partition values are at most (partition values x buckets): a short list.
-        touched = [tuple(r) for r in upd.select(*parts).distinct().collect()]
-        if not touched:
-            return
-        cond = None
-        for values in touched:
-            term = None
-            for c, v in zip(parts, values):
-                t = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
-        rows = existing.where(cond).select(*upd.columns).unionByName(upd)
-    merged = first_per_group(rows, list(keys), order, rank_col=None).select(*upd.columns)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+    def best(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.expr(o) for o in self.order], rank_col=None).select(*rows.columns)
 
+    def upsert(self, updates: DataFrame, path: str) -> None:
+        self.best(updates).write.mode("append").partitionBy(*self.partition_by).parquet(path)
 
-def upsert_sink(path: str, keys: list, order: list, partition_by: list = (),
-                buckets: int = DEFAULT_BUCKETS):
-    """A ``foreachBatch`` function that upserts every micro-batch into ``path``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, path, keys, order, partition_by, buckets)
-    return write
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self.best(spark.read.parquet(path))
 
+    def compact(self, spark: SparkSession, path: str, target: str) -> None:
+        """Write the current rows alone as a new table; run it while no stream writes to ``path``."""
+        self.read(spark, path).write.partitionBy(*self.partition_by).parquet(target)
 
-def newest_first(*cols) -> list:
-    """Order terms preferring larger values (NULLs last) for ``upsert``."""
-    out = []
-    for c in cols:
-        c = F.col(c) if isinstance(c, str) else c
-        out += [c.isNull(), -c]
-    return out
+    def sink(self, path: str):
+        """A ``foreachBatch`` function that upserts every micro-batch into ``path``."""
+        return lambda batch, batch_id: self.upsert(batch, path)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-DIMENSIONS = ("countries", "airlines", "airports", "aircraft_types")
-FACTS = ("flight_feed", "flight_messages", "snapshot_lines", "flight_lake")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators.enrich import enrich_flights, record_json
 from aerolake.operators.ingest import enriched_to_lake
-from aerolake.streaming.ingest import start_lake_sink, with_trigger
+from aerolake.sources.lake import write_lake
+from aerolake.streaming.ingest import with_trigger
 from aerolake.streaming.ship import wrap_envelope
 
 
@@ -25,11 +26,20 @@ def enrich_stream(feed_stream: DataFrame, airlines: DataFrame, airports: DataFra
     return enrich_flights(feed_stream, airlines, airports)
 
 
-def run_feed_to_lake(feed_stream: DataFrame, airlines: DataFrame, airports: DataFrame,
-                     lake_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Polled positions to lake rows in one streaming job (no files, shipper or topic between)."""
-    rows = enriched_to_lake(enrich_stream(feed_stream, airlines, airports))
-    return start_lake_sink(rows, lake_path, checkpoint, trigger)
+def run_feed_to_lake(feed_stream: DataFrame, load_dimensions, lake_path: str, checkpoint: str,
+                     trigger=None) -> StreamingQuery:
+    """Polled positions to lake rows in one streaming job (no files, shipper or topic between).
+
+    ``load_dimensions`` is called for every micro-batch and returns ``(airlines, airports)``. A
+    micro-batch writes its own folder of the lake, partitioned like any other, which a replay
+    overwrites; ``read_lake`` reads them as one.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = enriched_to_lake(enrich_flights(batch, *load_dimensions()))
+        write_lake(rows, f"{lake_path}/batch_id={batch_id}", mode="overwrite")
+
+    writer = feed_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def enriched_envelopes(feed_stream: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each job is a Structured Streaming query with a stable checkpoint.  Stateful
 steps use Spark's state store (deduplication, aggregation) and emit changed
-rows in update mode; the sink upserts them into a keyed Parquet table
+rows in update mode; the sink appends them to a keyed Parquet table
 (``aerolake.sources.keyed``), which is idempotent, so a replayed micro-batch
 or a restart neither loses nor double-counts anything.
 """
@@ -15,10 +15,18 @@ from aerolake.functions.clock import DEFAULT_ZONE, epoch_seconds, local_buckets
 from aerolake.operators.ingest import decode_value, envelope_message, parsed_messages
 from aerolake.operators.measures import airport_balance, known_airlines
 from aerolake.schemas import LAKE_COLUMNS
-from aerolake.sources.keyed import read_keyed, upsert, upsert_sink
+from aerolake.sources.keyed import KeyedTable
 from aerolake.streaming.ingest import with_trigger
 
 
+AIRLINE_COUNTS = KeyedTable(("day", "airline_name"), ("-count",), ("day",))
+QUARTER_MESSAGES = KeyedTable(("received_day", "quarter_start", "aircraft_id"), ("-messages",), ("received_day",))
+FIRST_COPIES = KeyedTable(("digest",), ("offset",))
+POSITIONS = KeyedTable(("aircraft_id",), ("-time", "-offset"))
+#: As ``active_flights``: greatest time first, NULL times last.
+LATEST_FLIGHTS = KeyedTable(("day", "aircraft_id"), ("time is null", "-time"), ("day",))
+
+
 def _start(df: DataFrame, sink, checkpoint: str, trigger, mode: str = "update") -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -41,46 +49,53 @@ def live_airline_counts(lake_stream: DataFrame) -> DataFrame:
 
 
 def run_live_airline_counts(lake_stream: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    sink = upsert_sink(table, ["day", "airline_name"], [-F.col("count")], partition_by=["day"])
-    return _start(live_airline_counts(lake_stream), sink, checkpoint, trigger)
+    return _start(live_airline_counts(lake_stream), AIRLINE_COUNTS.sink(table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- traffic per quarter-hour
 
-def live_quarter_flight_messages(messages_stream: DataFrame, lateness: str = "3 days",
+#: Seconds that a message may arrive after the position it reports: three days.
+LATENESS = 3 * 86400
+
+
+def live_quarter_flight_messages(messages_stream: DataFrame, lateness_seconds: int = LATENESS,
                                  zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Parsed messages per (15-minute event window, aircraft id), late by at most ``lateness``.
+    """Parsed messages per (day received, quarter-hour of the position, aircraft id).
 
-    Messages whose broker time is more than ``lateness`` after their own time
-    are not counted; the watermark lets Spark drop state of windows older than
-    the allowance.
+    Messages received more than ``lateness_seconds`` after their own time are not counted. The
+    watermark follows the broker's clock, so a wrong time inside a message cannot make others
+    count as late; state is kept for the days received within the allowance.
     """
     parsed = parsed_messages(messages_stream, zone, keep=("offset", "timestamp"))
-    broker = epoch_seconds("timestamp", messages_stream.schema["timestamp"].dataType)
-    allowance = F.expr(f"INTERVAL {lateness}")
-    rows = (parsed.where(F.col("parsed") & F.col("time").isNotNull())
-            .withColumn("event_time", F.timestamp_seconds(F.col("time")))
-            .where(F.timestamp_seconds(broker) <= F.col("event_time") + allowance))
-    return (rows.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "15 minutes").alias("w"), "aircraft_id")
+    received = epoch_seconds("timestamp", messages_stream.schema["timestamp"].dataType)
+    rows = (parsed.where(F.col("parsed") & F.col("time").isNotNull() & (received - F.col("time") <= lateness_seconds))
+            .select(F.timestamp_seconds(received).alias("received"), "aircraft_id",
+                    (F.col("time") - F.pmod("time", F.lit(900.0))).alias("quarter_start")))
+    return (rows.withWatermark("received", f"{lateness_seconds} seconds")
+            .groupBy(F.window("received", "1 day").alias("w"), "quarter_start", "aircraft_id")
             .agg(F.count(F.lit(1)).alias("messages"))
-            .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "aircraft_id", "messages"))
+            .select(F.floor(F.unix_seconds("w.start") / 86400).alias("received_day"), "quarter_start", "aircraft_id",
+                    "messages"))
 
 
 def run_quarter_hour_traffic(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None,
-                             lateness: str = "3 days") -> StreamingQuery:
-    sink = upsert_sink(table, ["window_start", "aircraft_id"], [-F.col("messages")])
-    return _start(live_quarter_flight_messages(messages_stream, lateness), sink, checkpoint, trigger)
+                             lateness_seconds: int = LATENESS) -> StreamingQuery:
+    return _start(live_quarter_flight_messages(messages_stream, lateness_seconds), QUARTER_MESSAGES.sink(table),
+                  checkpoint, trigger)
 
 
 def quarter_hour_traffic(spark, table: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Messages and distinct non-NULL flights per Paris (day, hour, quarter) from the live table."""
-    b = local_buckets(F.col("window_start"), zone)
-    rows = read_keyed(spark, table).select(b["day"].alias("day"), b["hour"].alias("hour"),
-                                           b["quarter"].alias("quarter"), "aircraft_id", "messages")
-    return (rows.groupBy("day", "hour", "quarter")
-            .agg(F.sum("messages").cast("long").alias("messages"),
-                 F.count("aircraft_id").alias("flights")))
+    """Messages and distinct non-NULL flights per Paris (day, hour, quarter) from the live table.
+
+    Two quarter-hours share a Paris wall clock when summer time ends, so flights are made distinct
+    by wall clock first.
+    """
+    b = local_buckets(F.col("quarter_start"), zone)
+    quarter = ["day", "hour", "quarter"]
+    rows = QUARTER_MESSAGES.read(spark, table).select(*[b[c].alias(c) for c in quarter], "aircraft_id", "messages")
+    return (rows.groupBy(*quarter, "aircraft_id").agg(F.sum("messages").alias("messages"))
+            .groupBy(*quarter).agg(F.sum("messages").cast("long").alias("messages"),
+                                   F.count("aircraft_id").alias("flights")))
 
 
 # ---------------------------------------------------------------- resent copies
@@ -105,8 +120,7 @@ def live_first_copies(messages_stream: DataFrame, by: str = "value") -> DataFram
 
 def run_dedup_messages(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None,
                        by: str = "value") -> StreamingQuery:
-    sink = upsert_sink(table, ["digest"], [F.col("offset")])
-    return _start(live_first_copies(messages_stream, by), sink, checkpoint, trigger)
+    return _start(live_first_copies(messages_stream, by), FIRST_COPIES.sink(table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- current positions
@@ -126,35 +140,31 @@ def live_latest_positions(messages_stream: DataFrame, zone: str = DEFAULT_ZONE)
 
 
 def run_current_positions(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    sink = upsert_sink(table, ["aircraft_id"], [-F.col("time"), -F.col("offset")])
-    return _start(live_latest_positions(messages_stream), sink, checkpoint, trigger)
+    return _start(live_latest_positions(messages_stream), POSITIONS.sink(table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- airport balance
 
-def active_order(df: DataFrame) -> list:
-    """Order of ``active_flights``: greatest time first, NULL times last."""
-    return [F.col("time").isNull(), -F.col("time")]
-
-
 def run_airport_balance(lake_stream: DataFrame, flights_table: str, balance_table: str,
                         checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep each flight's latest observation and the per-day airport balance up to date.
 
-    Every micro-batch upserts its flights' latest rows into the flight table
+    Every micro-batch appends its flights' latest rows to the flight table
     (partitioned by day), then recomputes the balance of the days it touched
-    and replaces only those days' partitions.  Both steps are idempotent.
+    and replaces only those days' partitions.  Both steps are idempotent: a
+    replay rebuilds a balance that a crash left half replaced.
     """
     spark = lake_stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("day").isNotNull()).select(*LAKE_COLUMNS)
-        upsert(rows, flights_table, ["day", "aircraft_id"], active_order(rows), partition_by=["day"])
-        days = rows.select("day").distinct()
-        flights = read_keyed(spark, flights_table).join(F.broadcast(days), "day", "left_semi")
-        balance = airport_balance(flights).checkpoint(eager=True)
-        (balance.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(balance_table))
+        rows = batch.where(F.col("day").isNotNull()).select(*LAKE_COLUMNS).persist()
+        days = [r.day for r in rows.select("day").distinct().collect()]  # one row a day
+        LATEST_FLIGHTS.upsert(rows, flights_table)
+        rows.unpersist()
+        if days:
+            flights = LATEST_FLIGHTS.best(spark.read.parquet(flights_table).where(F.col("day").isin(days)))
+            (airport_balance(flights).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(balance_table))
 
     writer = lake_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

@@ -23,6 +23,12 @@ BAD = [
     GOOD.replace("Air Example", "Air\\xa0Example"),
     GOOD[:80],
     "",
+    GOOD + " and more",
+    GOOD + "]",
+    GOOD + GOOD,
+    f"{GOOD}, {GOOD}",
+    f"[{GOOD}]",
+    "null",
 ]
 
 
@@ -84,6 +90,16 @@ def test_message_problems(spark):
     assert sum(1 for r in rows if r.aircraft_id is None) == 2
 
 
+def test_envelopes_that_only_resemble_one(spark):
+    good = _envelope(GOOD)
+    values = [good, b" " + good + b"\n", good + b" more", good + b"]", good + good, good[:-2] + b"\xff\"}}", b"[" + good + b"]",
+              b"{'message': 'x'}", b'{"message": 5}', b'{"message": {"a": 1}}', b'{"message": null}', b'{"other": "x"}', b"", None]
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "offset long, value binary")
+    got = [r.reason for r in with_message_problem(df, ["offset"]).orderBy("offset").collect()]
+    assert got == [None, None] + ["envelope"] * (len(values) - 2)
+
+
 def test_stream_restart_appends_only_new_messages(spark, scratch):
     src, lake, ckpt = (os.path.join(scratch, n) for n in ("topic", "lake", "ckpt"))
     late = GOOD.replace("1704151800", "1704000000")

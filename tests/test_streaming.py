@@ -9,7 +9,6 @@ from aerolake.operators.ingest import parsed_messages
 from aerolake.operators.state import merge_flight_state, read_flight_state
 from aerolake.plans import jobs, lake_jobs, stream_jobs
 from aerolake.schemas import LAKE, LAKE_COLUMNS
-from aerolake.sources.keyed import read_keyed
 from aerolake.sources.tables import read_table
 from aerolake.streaming import live
 from tests.oracle import _rows, duck, same_rows
@@ -78,7 +77,7 @@ def test_live_counts_survive_restart_and_late_files(spark, sf0001, scratch):
     lake.where(cut).write.parquet(os.path.join(src, "b"))
     lake.where(cut).write.parquet(os.path.join(src, "c"))
     run()
-    _same(read_keyed(spark, table).select("day", "airline_name", "count"), jobs.busiest_airlines(spark, sf0001))
+    _same(live.AIRLINE_COUNTS.read(spark, table).select("day", "airline_name", "count"), jobs.busiest_airlines(spark, sf0001))
 
 
 def test_state_upsert_ignores_order_and_replay(spark, sf0001, scratch):
@@ -119,7 +118,7 @@ def test_dedup_by_carried_message_drops_resends(spark, sf0001, scratch):
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     stream = stream_jobs.table_stream(spark, sf0001, "flight_messages")
     live.run_dedup_messages(stream, table, ckpt, "available_now", by="message").awaitTermination()
-    got = read_keyed(spark, table)
+    got = live.FIRST_COPIES.read(spark, table)
     sql = """SELECT min("offset") FROM (
                SELECT "offset", value, TRY(decode(value)) AS txt FROM flight_messages) m
              GROUP BY coalesce(CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
