@@ -54,6 +54,42 @@ def test_quarter_hour_traffic_equals_batch(spark, sf0001):
     _same(stream_jobs.stream_quarter_hour_traffic(spark, sf0001), want)
 
 
+def test_wrong_times_and_the_autumn_clock_change(spark, scratch):
+    """Made-up messages: one from 2035, one in microseconds, and two an hour apart in one Paris quarter."""
+    import datetime as dt
+    import json
+    at = 1729985400  # 2024-10-26 23:30 UTC; summer time ends in Paris at 01:00 UTC
+    again = (at + 3600, at + 7200)  # 02:30 twice on the Paris clock
+    src = os.path.join(scratch, "src")
+    for i, t in enumerate([at, 2_051_222_400, 1e15, *again, at]):
+        value = json.dumps({"message": json.dumps({"aircraft_id": "a", "time": t})}).encode()
+        rows = [(i, value, dt.datetime(2024, 10, 27, 2) + dt.timedelta(minutes=i))]
+        spark.createDataFrame(rows, "offset long, value binary, timestamp timestamp_ntz").coalesce(1).write.mode("append").parquet(src)
+    stream = (spark.readStream.schema("offset long, value binary, timestamp timestamp_ntz")
+              .option("maxFilesPerTrigger", "3").parquet(src))
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    live.run_quarter_hour_traffic(stream, table, ckpt, "available_now").awaitTermination()
+    got = {(str(r.day), r.hour, r.quarter): (r.messages, r.flights) for r in live.quarter_hour_traffic(spark, table).collect()}
+    assert got[("2024-10-27", 1, 30)] == (2, 1)
+    assert got[("2024-10-27", 2, 30)] == (2, 1)
+    assert len(got) == 4
+
+
+def test_a_micro_batch_appends_and_never_replaces(spark, scratch):
+    table, path = live.POSITIONS, os.path.join(scratch, "t")
+    files = lambda: {f for f in os.listdir(path) if f.endswith(".parquet")}
+    rows = lambda *r: spark.createDataFrame(r, "aircraft_id string, time double, offset long")
+    table.upsert(rows(("a", 1.0, 1), ("b", 5.0, 2)), path)
+    before = files()
+    for _ in range(2):
+        table.upsert(rows(("a", 2.0, 3), ("b", 4.0, 4), ("a", 2.0, 2)), path)
+    assert before < files()
+    want = [("a", 2.0, 3), ("b", 5.0, 2)]
+    assert sorted(map(tuple, table.read(spark, path).collect())) == want
+    table.compact(spark, path, os.path.join(scratch, "small"))
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "small")).collect())) == want
+
+
 def test_first_copies_equal_sql(spark, sf0001):
     sql = """SELECT "offset", timestamp, value FROM (
                SELECT *, row_number() OVER (PARTITION BY value ORDER BY "offset") AS rn FROM flight_messages) t
