@@ -22,6 +22,8 @@ from aerolake.sources.workspace import shared_dir
 TRIED, PASSES = 32, 5
 #: Documents in a block, on average. Blocks are ordered across the source, documents in a block.
 BLOCK = 4096
+#: Tasks over which the documents of one source are spread when they meet its weight.
+SPREAD = 64
 
 
 def _tokens() -> Column:
@@ -87,7 +89,9 @@ def mix_sources(documents: DataFrame, budget: float | None = None, entropy: floa
             .select("source", "tokens", "weight", "due", F.ceil(F.col("docs") / BLOCK).alias("blocks"),
                     F.greatest(F.ceil(F.col("due") / F.col("tokens")), F.lit(1)).alias("passes")))
 
-    dealt = counted.join(plan, "source").withColumn("block", F.floor(F.col("draw") * F.col("blocks")))
+    spread = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = (counted.withColumn("part", F.floor(F.col("draw") * (1 << 20)).cast("int") % SPREAD)
+             .join(spread, ["source", "part"]).withColumn("block", F.floor(F.col("draw") * F.col("blocks"))))
     read = dealt.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
     kind = ["source", "pass"]
     # tokens before a block: one row for each block, in the order of this pass
