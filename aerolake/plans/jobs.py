@@ -7,6 +7,8 @@ folders from ``aerolake.sources.workspace``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.operators import positions
+from aerolake.operators.arrivals import predict_landing_times
 from aerolake.plans import questions as q
 from aerolake.sources.tables import read_table
 
@@ -248,3 +250,23 @@ def airport_hourly_movements(spark, folder):
 
 def airline_route_changes(spark, folder):
     return q.airline_route_changes(_t(spark, folder, "flight_lake"))
+
+
+def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.aircraft_rotations(_t(spark, folder, "flight_positions"))
+
+
+def flight_phase_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.flight_phase_segments(_t(spark, folder, "flight_positions"))
+
+
+def diverted_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.diverted_flights(_t(spark, folder, "flight_positions"), _t(spark, folder, "airports"))
+
+
+def separation_losses(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.separation_losses(_t(spark, folder, "flight_positions"))
+
+
+def predict_landing_time(spark: SparkSession, folder: str) -> DataFrame:
+    return predict_landing_times(_t(spark, folder, "flight_positions"), _t(spark, folder, "airports"))

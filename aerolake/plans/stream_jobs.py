@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from aerolake.schemas import LAKE
 from aerolake.sources.lake import read_lake
+from aerolake.sources.snapshots import read_snapshot_records
 from aerolake.sources.tables import read_table, table_pattern
+from aerolake.sources.topic import TOPIC, read_topic, read_topic_table
 from aerolake.sources.workspace import fresh_path
 from aerolake.streaming import enrich as senrich
 from aerolake.streaming import live
+from aerolake.streaming.ingest import MESSAGE_PLACE, ingest_topic, ingested_offsets
 
 NOW = "available_now"
 
@@ -75,6 +78,31 @@ def stream_feed_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     return read_lake(spark, lake)
 
 
+def stream_landings(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _paths(spark, "landings", "checkpoint")
+    live.run_landings(table_stream(spark, folder, "flight_positions"), table, ckpt, NOW).awaitTermination()
+    return live.landings(spark, table)
+
+
+def stream_feed_to_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _paths(spark, "snapshots", "checkpoint")
+    lists = lambda: (read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"))
+    senrich.run_feed_to_snapshots(table_stream(spark, folder, "flight_feed"), lists, out, ckpt, NOW).awaitTermination()
+    return read_snapshot_records(spark, out)
+
+
+def broker_topic_to_lake(spark: SparkSession, folder: str, servers: str = None, topic: str = TOPIC,
+                         starting: str = "latest") -> DataFrame:
+    """Ingest a broker's topic, or the retained topic without one, and count what was written.
+
+    With a broker, the messages are taken that it holds when the job starts.
+    """
+    lake, ckpt = _paths(spark, "lake", "checkpoint")
+    messages = read_topic(spark, servers, topic, starting) if servers else read_topic_table(spark, folder, streaming=True)
+    ingest_topic(messages, lake, ckpt, NOW, keep=MESSAGE_PLACE).awaitTermination()
+    return ingested_offsets(spark, lake)
+
+
 def publish_enriched_feed(spark: SparkSession, folder: str, servers: str = None) -> DataFrame:
     """Publish enriched envelopes to the topic, or to a Parquet stand-in when no broker is given."""
     from aerolake.sources.topic import write_topic

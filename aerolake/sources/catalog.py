@@ -54,4 +54,30 @@ def create_question_views(spark: SparkSession, lake_table: str = "flight_lake")
     return list(QUESTION_VIEWS)
 
 
+def publish_question_views(spark: SparkSession, database: str, lake_path: str, lists: dict[str, str]) -> list:
+    """Lasting views of the ten questions in ``database``, over the lake and the lists stored there.
+
+    ``lists`` gives the folders of the countries, aircraft_types and airlines. Running it again
+    points tables and views at the folders given then; the data stay where they are.
+    """
+    # A session of its own: temporary views of the caller would hide the tables.
+    own = spark.newSession()
+    own.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    own.sql(f"USE {database}")
+    for name in ("flight_lake", *lists):
+        own.sql(f"DROP TABLE IF EXISTS {name}")
+    register_lake(own, "flight_lake", lake_path)
+    for name, path in lists.items():
+        own.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    for view, sql in QUESTION_VIEWS.items():
+        own.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
+    return list(QUESTION_VIEWS)
+
+
+def question_view_rows(spark: SparkSession, database: str) -> DataFrame:
+    """Rows of every lasting question view per day, read by a new session."""
+    counts = [f"SELECT '{view}' AS question, day, count(*) AS rows FROM {database}.{view} GROUP BY day" for view in QUESTION_VIEWS]
+    return spark.newSession().sql(" UNION ALL ".join(counts))
+
+
 ROWS_PER_DAY_SQL = "SELECT day, count(*) AS rows FROM {table} GROUP BY day"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolake.operators.enrich import enrich_flights, record_json
+from aerolake.operators.enrich import enrich_flights, record_fields, record_json
 from aerolake.operators.ingest import enriched_to_lake
 from aerolake.sources.lake import write_lake
 from aerolake.streaming.ingest import with_trigger
@@ -42,6 +42,21 @@ def run_feed_to_lake(feed_stream: DataFrame, load_dimensions, lake_path: str, ch
     return with_trigger(writer, trigger).start()
 
 
+def run_feed_to_snapshots(feed_stream: DataFrame, load_dimensions, path: str, checkpoint: str,
+                          trigger=None) -> StreamingQuery:
+    """Write each micro-batch of polled positions as one snapshot: a folder of JSON lines.
+
+    The folder is named by the micro-batch, so a replay replaces its own records.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            (enrich_flights(batch, *load_dimensions()).select(*record_fields())
+             .write.mode("overwrite").option("ignoreNullFields", "false").json(f"{path}/flight_data_{batch_id:09d}"))
+
+    writer = feed_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def enriched_envelopes(feed_stream: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Each enriched record as a topic envelope: ``id``, ``polled_at`` and the envelope text."""
     enriched = enrich_stream(feed_stream, airlines, airports)

@@ -8,11 +8,12 @@ filtered or held back by a watermark: a late observation is appended to the
 partition of its own event time and an unparsable one to the NULL partition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.clock import DEFAULT_ZONE
-from aerolake.operators.ingest import lines_to_lake, messages_to_lake
+from aerolake.operators.ingest import lines_to_lake, messages_to_lake, parsed_messages
 from aerolake.schemas import LAKE_COLUMNS, LAKE_PARTITIONS
 
 
@@ -27,10 +28,14 @@ def with_trigger(writer, trigger):
     return writer.trigger(processingTime=trigger)
 
 
+#: Where a message stood in its topic.
+MESSAGE_PLACE = ("topic", "partition", "offset")
+
+
 def start_lake_sink(lake_rows: DataFrame, lake_path: str, checkpoint: str, trigger=None,
-                    query_name: str = None) -> StreamingQuery:
-    """Append streaming lake rows to ``lake_path`` with a stable per-query checkpoint."""
-    writer = (lake_rows.select(*LAKE_COLUMNS).writeStream
+                    query_name: str = None, keep=()) -> StreamingQuery:
+    """Append streaming lake rows, and the columns ``keep``, with a stable per-query checkpoint."""
+    writer = (lake_rows.select(*keep, *LAKE_COLUMNS).writeStream
               .format("parquet").outputMode("append")
               .partitionBy(*LAKE_PARTITIONS)
               .option("path", lake_path)
@@ -41,9 +46,20 @@ def start_lake_sink(lake_rows: DataFrame, lake_path: str, checkpoint: str, trigg
 
 
 def ingest_topic(messages: DataFrame, lake_path: str, checkpoint: str, trigger=None,
-                 zone: str = DEFAULT_ZONE) -> StreamingQuery:
-    """Topic rows (Kafka or a stand-in file stream) to lake rows, one per message."""
-    return start_lake_sink(messages_to_lake(messages, zone), lake_path, checkpoint, trigger)
+                 zone: str = DEFAULT_ZONE, keep=()) -> StreamingQuery:
+    """Topic rows (Kafka or a stand-in file stream) to lake rows, one per message.
+
+    ``keep`` names message columns to store beside the lake's own.
+    """
+    rows = parsed_messages(messages, zone, keep) if keep else messages_to_lake(messages, zone)
+    return start_lake_sink(rows, lake_path, checkpoint, trigger, keep=keep)
+
+
+def ingested_offsets(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Messages and offsets in a lake that keeps ``MESSAGE_PLACE``, per topic, partition and day."""
+    stored = spark.read.schema("topic string, partition int, offset bigint, day date, hour bigint, quarter bigint")
+    return (stored.parquet(lake_path).groupBy("topic", "partition", "day")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
 
 
 def ingest_snapshot_lines(lines: DataFrame, lake_path: str, checkpoint: str, trigger=None,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.clock import DEFAULT_ZONE, epoch_seconds, local_buckets
+from aerolake.operators.arrivals import flight_movements
 from aerolake.operators.ingest import decode_value, envelope_message, parsed_messages
 from aerolake.operators.measures import airport_balance, known_airlines
 from aerolake.schemas import LAKE_COLUMNS
@@ -26,6 +27,9 @@ POSITIONS = KeyedTable(("aircraft_id",), ("-time", "-offset"))
 #: As ``active_flights``: greatest time first, NULL times last.
 LATEST_FLIGHTS = KeyedTable(("day", "aircraft_id"), ("time is null", "-time"), ("day",))
 
+#: A flight's newest state has the most fixes, then a destination, then the smallest one.
+LANDINGS = KeyedTable(("id",), ("-fixes", "destination_airport_iata is null", "destination_airport_iata"))
+
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger, mode: str = "update") -> StreamingQuery:
     writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
@@ -168,3 +172,19 @@ def run_airport_balance(lake_stream: DataFrame, flights_table: str, balance_tabl
 
     writer = lake_stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
+
+
+# ---------------------------------------------------------------- arrivals board
+
+def run_landings(positions_stream: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Follow flights from takeoff to landing; state holds the fix times of each flight.
+
+    Flights still in the air are written too, so that a late fix can take a landing back.
+    """
+    return _start(flight_movements(positions_stream), LANDINGS.sink(table), checkpoint, trigger)
+
+
+def landings(spark, table: str) -> DataFrame:
+    """The arrivals board: flights that have landed."""
+    return (LANDINGS.read(spark, table).where("landing_time is not null")
+            .select("id", "takeoff_time", "landing_time", "destination_airport_iata"))

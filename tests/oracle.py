@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["countries", "airlines", "airports", "aircraft_types", "flight_feed",
-          "flight_messages", "snapshot_lines", "flight_lake"]
+          "flight_messages", "snapshot_lines", "flight_lake", "flight_positions"]
 
 
 def duck(folder: str):
