@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.operators.dimensions import bounded_side
 from aerolake.sources.tables import read_table
 from aerolake.sources.workspace import shared_dir
 
@@ -23,6 +24,8 @@ FEATURES = {
     "repeats": ("ln(1 + 100 * n_repeat_words / greatest(n_words, 1))", 1.0),
     "same_lines": ("ln(1 + 100 * n_dup_lines / greatest(n_words, 1))", 0.5),
 }
+#: Models of so many groups, of some 300 bytes each, go to every executor; more are joined by shuffling.
+BROADCAST_GROUPS = 50_000
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -114,13 +117,13 @@ def robust_distances(rows: DataFrame, group: str, names: list[str], steps: int =
     unit = F.array(*[F.array(*[F.lit(FEATURES[c][1] if i == j else 0.0) for j in range(i + 1)]) for i, c in enumerate(names)])
     model = centre.withColumn("factor", unit).checkpoint()
     for _ in range(steps):
-        far = rows.join(model, group).withColumn("distance", _distance(names))
-        limits = far.groupBy(group).agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        core = far.join(limits, group).where("distance <= limit")
+        far = rows.join(bounded_side(model, BROADCAST_GROUPS), group).withColumn("distance", _distance(names))
+        limits = far.groupBy(group).agg(F.percentile_approx("distance", share, 1000).alias("limit")).checkpoint()
+        core = far.join(bounded_side(limits, BROADCAST_GROUPS), group).where("distance <= limit")
         scatter = [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
         model = (core.groupBy(group).agg(F.array(*[F.avg(c) for c in names]).alias("centre"), *scatter)
                  .select(group, "centre", _factor(names).alias("factor")).checkpoint())
-    return rows.join(model, group).withColumn("distance", _distance(names)).drop("centre", "factor")
+    return rows.join(bounded_side(model, BROADCAST_GROUPS), group).withColumn("distance", _distance(names)).drop("centre", "factor")
 
 
 def judge_quality(documents: DataFrame, least_words: int = 50, most_repeats: int = 50, most_distance: float = 25.7) -> DataFrame:
