@@ -57,7 +57,12 @@ def _anchor_rows(window: int):
 def _window_rows(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each():
+            last, copies = None, 0
             for row, key, around in rows(batches):
+                # Copies of a text stand together after the join; two are enough to show that it repeats.
+                last, copies = key, copies + 1 if key == last else 1
+                if copies > 2:
+                    continue
                 hashes = run_hashes(word_hashes(split_words(row["text"])), window)
                 starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in around])
                 yield {"window": hashes[starts], "key": np.full(len(starts), key), "start": starts.astype(np.int32)}
