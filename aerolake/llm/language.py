@@ -27,6 +27,8 @@ WORD = regex.compile(r"\p{L}+")
 WIDTH, LEXICON = 1 << 17, 300
 #: Labelled texts to learn from, for each language; and words that a training step sees.
 SAMPLE, STEP = 400, 20_000
+#: Parts, by a hash of the text, that a language's texts are drawn from, so that no task ranks them all.
+DRAWS = 16
 
 
 class Model:
@@ -161,8 +163,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     labelled: (text, lang), neither null. Only the 64 most frequent languages are learned.
     """
     top = [r.lang for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()]
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    drawn = labelled.where(F.length("text") < 20_000).withColumn("turn", turn).where(F.col("turn") <= sample)
+    order = F.xxhash64("text")
+    turn = F.row_number().over(Window.partitionBy("lang", F.pmod(order, F.lit(DRAWS))).orderBy(order, "text"))
+    drawn = labelled.where(F.length("text") < 20_000).withColumn("turn", turn).where(F.col("turn") <= max(1, sample // DRAWS))
     return fit([(r.text, r.lang) for r in drawn.where(F.col("lang").isin(top)).collect()])
 
 
