@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm.rows import batched, rows
+from aerolake.llm.rows import batched, packed, rows
 from aerolake.llm.shingles import shingle_set
 from aerolake.operators.graph import connected_components
 from aerolake.sources.tables import read_table
@@ -271,6 +271,21 @@ def link_documents(documents: DataFrame) -> DataFrame:
                                            .otherwise(F.col("row.doc_id")).alias("component_id"))
 
 
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """One row of each group of near-duplicates, that with the smallest doc_id; null ids come last.
+
+    Ids may be null or repeated: rows are told apart by id and text together, and of rows equal in
+    both one is kept. Texts without words belong to no group and all stay.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    pick = F.xxhash64("text", "doc_id")
+    ids = documents.where(worded).select(F.xxhash64("text").alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id", pick.alias("pick")).alias("first"))
+    chosen = (ids.groupBy("key").agg(F.min("first").alias("first")).join(link_groups(documents).select("key", "label"), "key")
+              .groupBy("label").agg(F.min("first").alias("first")).select("first.pick"))
+    kept = documents.where(worded).select(packed(documents), pick.alias("pick")).join(chosen, "pick").dropDuplicates(["pick"])
+    return kept.select("row.*").unionByName(documents.where(~worded))
+
+
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and the group of near-duplicates it belongs to."""
     return link_documents(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")

@@ -13,7 +13,7 @@ from aerolake.llm.language import identify, train
 from aerolake.llm.leaks import find_leaks
 from aerolake.llm.mixing import mix_sources
 from aerolake.llm.repeats import remove_repeats
-from aerolake.llm.set_join import link_documents
+from aerolake.llm.set_join import one_of_each_group
 from aerolake.sources.tables import read_table
 from aerolake.sources.workspace import fresh_path
 
@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, keep the document with the smallest id."""
-    return link_documents(docs).where("doc_id <=> component_id").select(*docs.columns)
+    """Of near-duplicates, keep one document, that with the smallest id."""
+    return one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +37,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaked = find_leaks(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold an item of the benchmark; ids may be null or repeated, so texts are compared."""
+    texts = docs.select(F.xxhash64("text").alias("leaked_text"), "text")
+    leaked = find_leaks(texts, read_table(spark, folder, "benchmark")).select("leaked_text").distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["leaked_text"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,19 @@ def test_stages_keep_what_they_should(spark):
         before = docs.count()
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {"doc_id", "pass", "place"} <= set(mixed.columns) and mixed.count() > 0.5 * before
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    leak = text("asked", 40)
+    spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, text("twice")), (1, text("twice")), (None, text("unnamed")), (None, text("unnamed")), (None, text("other")),
+            (2, text("a")), (2, text("b")), (3, text("near")), (4, text("near") + " end"), (None, f"{text('c')} {leak}"),
+            (5, f"{text('d')} {leak} so"), (5, text("clean"))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id int, text string, n_chars long")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).checkpoint()
+    assert sorted(r.text for r in once.collect()) == sorted({t for _, t in rows} - {text("near") + " end"})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, once, str(tmp_path))
+    assert {r.text for r in clean.collect()} == {t for _, t in rows if leak not in t} - {text("near") + " end"}
+    wordless = spark.createDataFrame([(None, None, 0), (1, " ", 1), (1, " ", 1)], docs.schema)
+    assert corpus_pipeline.keep_one_of_each_group(spark, wordless, str(tmp_path)).count() == 3
