@@ -1,7 +1,7 @@
 """License scan: ordered signature rules over the words of a text.
 
 Each rule is a regular expression for one way to name one license. A rule runs only if the text
-holds its keyword. A detection that lies inside another is dropped, and of two for the same words the one
+holds one of its keywords, and every match holds one. A detection that lies inside another is dropped, and of two for the same words the one
 of higher priority stays, so "Apache License" inside a full grant is not reported twice.
 """
 
@@ -22,7 +22,7 @@ from aerolake.sources.tables import read_table
 #: Phrases that are always reported, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licenses: label, a keyword that each mention holds, and how their names read as lower-case words.
+#: Licenses: label, keywords of which each mention holds one, and how their names read as lower-case words.
 NAMES = {
     "apache-2.0": ("apache", r"apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?"),
     "apache-1.1": ("apache", r"apache(?: software)?(?: license)?(?: version)? (?:v ?)?1 1"),
@@ -30,11 +30,11 @@ NAMES = {
     "bsd-2-clause": ("bsd", r"(?:bsd 2 clause|(?:simplified|freebsd|2 clause|two clause) bsd)"),
     "bsd-3-clause": ("bsd", r"(?:bsd 3 clause|(?:new|revised|modified|3 clause|three clause) bsd)"),
     "bsd-4-clause": ("bsd", r"(?:bsd 4 clause|(?:original|4 clause|four clause) bsd)"),
-    "gpl-2.0": ("2", r"(?:gnu )?(?:gpl|general public license)(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
-    "gpl-3.0": ("3", r"(?:gnu )?(?:gpl|general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    "lgpl-2.1": ("1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?2 1(?: only| or later)?"),
-    "lgpl-3.0": ("3", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    "agpl-3.0": ("3", r"(?:gnu )?(?:agpl|affero general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    "gpl-2.0": ("gpl gpl2 gplv2 general", r"(?:gnu )?(?:gpl|general public license)(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
+    "gpl-3.0": ("gpl gpl3 gplv3 general", r"(?:gnu )?(?:gpl|general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    "lgpl-2.1": ("lgpl lgpl2 lgplv2 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?2 1(?: only| or later)?"),
+    "lgpl-3.0": ("lgpl lgpl3 lgplv3 lesser", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
+    "agpl-3.0": ("agpl agpl3 agplv3 affero", r"(?:gnu )?(?:agpl|affero general public license)(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
     "gfdl": ("documentation", r"(?:gnu )?free documentation license(?: version)?(?: 1 [123])?"),
     "mpl-1.1": ("mozilla", r"mozilla public license(?: version)? 1 1"),
     "mpl-2.0": ("mozilla", r"mozilla public license(?: version)? 2(?: 0)?"),
@@ -47,7 +47,7 @@ NAMES = {
     "unlicense": ("unlicense", r"(?:the )?unlicense"),
     "wtfpl": ("wtfpl", r"wtfpl"),
     "artistic-2.0": ("artistic", r"(?:perl )?artistic(?: license)? 2(?: 0)?"),
-    "python": ("python", r"(?:psf|python software foundation|python)(?: license)?(?: version)?(?: 2)?"),
+    "python": ("python psf", r"(?:psf|python software foundation|python)(?: license)?(?: version)?(?: 2)?"),
     "postgresql": ("postgresql", r"postgresql"),
     "ofl": ("font", r"(?:sil )?open font license(?: version)?(?: 1 1)?"),
     "odbl": ("database", r"open (?:data commons )?(?:open )?database license"),
@@ -61,7 +61,7 @@ NAMES = {
     "cc-by-sa-long": ("sharealike", r"creative commons attribution sharealike(?: [234] [05])?"),
     "cc-by-nc-long": ("noncommercial", r"creative commons attribution noncommercial(?: [234] [05])?"),
     "public-domain": ("domain", r"public domain"),
-    "proprietary": ("proprietary", r"(?:commercial |proprietary )+(?:software )?license"),
+    "proprietary": ("proprietary commercial", r"(?:commercial |proprietary )+(?:software )?license"),
 }
 #: Ways to use a name, the surest first, with the score of a detection.
 USES = [
@@ -77,7 +77,7 @@ USES = [
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: frozenset[str]
     pattern: re.Pattern
     score: float
 
@@ -90,9 +90,9 @@ class Detection(NamedTuple):
 
 
 #: All rules in order of priority.
-RULES = [Rule(label, keyword, re.compile(f"(?<= ){use.format(f'(?:{name})')}(?= )"), score)
-         for use, score in USES for label, (keyword, name) in NAMES.items()]
-BASE_RULES = [Rule(label, phrase.split()[-1], re.compile(f"(?<= ){phrase}(?= )"), 0.5) for phrase, label in BASE.items()]
+RULES = [Rule(label, frozenset(keywords.split()), re.compile(f"(?<= ){use.format(f'(?:{name})')}(?= )"), score)
+         for use, score in USES for label, (keywords, name) in NAMES.items()]
+BASE_RULES = [Rule(label, frozenset(phrase.split()[-1:]), re.compile(f"(?<= ){phrase}(?= )"), 0.5) for phrase, label in BASE.items()]
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -106,7 +106,7 @@ def words_of(text: str | None) -> list[str]:
 def detect(words: list[str], rules: list[Rule]) -> list[Detection]:
     """All places where rules match, as word positions, in the order of the rules."""
     present = set(words)
-    due = [r for r in rules if r.keyword in present]
+    due = [r for r in rules if not r.keywords.isdisjoint(present)]
     if not due:
         return []
     line, starts, at = f" {' '.join(words)} ", [], 1

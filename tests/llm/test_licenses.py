@@ -1,10 +1,12 @@
 """License labels of known sentences, and base phrases against a brute-force search."""
 
+import itertools
 import random
+import re
 
 import pytest
 
-from aerolake.llm.licenses import BASE, RULES, scan_licenses, words_of
+from aerolake.llm.licenses import BASE, NAMES, RULES, scan_licenses, words_of
 
 LINES = {
     "Licensed under the Apache License, Version 2.0.": "apache-2.0",
@@ -12,6 +14,12 @@ LINES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
     "Released under the MIT License.": "mit",
     "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+    "Licensed under the GPL v2.": "gpl-2.0",
+    "Released under GPLv3": "gpl-3.0",
+    "Licensed under the LGPLv2.1 or later": "lgpl-2.1",
+    "Distributed under AGPLv3.": "agpl-3.0",
+    "See the PSF license": "python",
+    "Licensed under commercial license": "proprietary",
     "All rights reserved.": "reserved",
     "He was admitted to read the licence in the public house.": "",
 }
@@ -34,6 +42,29 @@ def test_lines_and_base_phrases(spark):
     assert scan_licenses(df.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("rule", RULES[::9], ids=lambda r: r.label)
-def test_keyword_is_part_of_every_match(rule):
-    assert rule.keyword in rule.pattern.pattern and len(RULES) > 200
+def readings(parsed):
+    """Every string that a parsed expression matches; open repeats go one time beyond the least."""
+    out = [""]
+    for op, arg in parsed:
+        match str(op):
+            case "LITERAL":
+                more = [chr(arg)]
+            case "IN":
+                more = [chr(c) for _, c in arg]
+            case "SUBPATTERN":
+                more = readings(arg[3])
+            case "BRANCH":
+                more = [x for branch in arg[1] for x in readings(branch)]
+            case "MAX_REPEAT":
+                low, high, part = arg
+                more = ["".join(x) for n in range(low, min(high, low + 1) + 1) for x in itertools.product(readings(part), repeat=n)]
+        out = [a + b for a in out for b in more]
+    return out
+
+
+@pytest.mark.parametrize("label", NAMES)
+def test_every_mention_holds_a_keyword(label):
+    keywords, name = NAMES[label]
+    mentions = readings(re._parser.parse(name))
+    assert mentions and all(re.fullmatch(name, m) and set(keywords.split()) & set(m.split()) for m in mentions)
+    assert len(RULES) > 200
