@@ -1,9 +1,10 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background one.
 
-Both models are interpolated word bigrams with the same vocabulary, smoothing and cut-offs; they
-differ only in the texts counted. Counts cover every text. Words and bigrams enter the models if
-they make up more than a fixed share of all words, so the models' size has a bound and they can
-be sent to every task; all other words count as one unknown word.
+Both models are interpolated word bigrams with the same vocabulary and smoothing; they differ only
+in the texts counted. Every word of two uses or more is known, whatever the size of the corpus; all
+others count as one unknown word. The models are a Spark table with the loss of each word after
+each word before it, and texts are joined to it by their bigrams. The most frequent bigrams, whose
+number has a bound, are looked up in the tasks instead, so that no key of the join is in every text.
 """
 
 from __future__ import annotations
@@ -13,111 +14,103 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from aerolake.llm.rows import packed, unpacked
+from aerolake.llm.rows import batched, rows
 from aerolake.llm.shingles import run_hashes, split_words, word_hashes
 from aerolake.sources.tables import read_table
+from aerolake.sources.workspace import fresh_path
 
-#: An entry makes up at least one in so many words of the corpus: at most as many words, and as many bigrams.
-ENTRIES = 1 << 20
+#: Uses from which a word is known and a bigram counts.
+LEAST = 2
+#: A bigram is frequent if it makes up at least one in so many of all; there are never more of them.
+FREQUENT = 1 << 20
 #: Weight of the bigram estimate where the word before is known.
 BIGRAM = 0.7
 
 
 class Model(NamedTuple):
-    """Sorted hashes of words and bigrams, with counts in the target (0) and the background (1)."""
+    """Losses of the bigrams (gram, times, target, background), and the uses from which one is frequent."""
 
-    words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
-    totals: np.ndarray
+    losses: DataFrame
+    frequent: float
+
+
+def bigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words, after a 0 for its start, and of each word with the one before."""
+    hashes = np.r_[np.uint64(0), word_hashes(split_words(text, lower=True))]
+    return hashes, run_hashes(hashes, 2)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (n = 1), bigrams (n = 2) and of all words (n = 0), added up over about a million words at a time."""
-    held: dict[tuple[int, bool], list[np.ndarray]] = {}
+    """Counts of bigrams, added up over about a million words at a time."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
     size = 0
 
-    def added() -> Iterator[pa.RecordBatch]:
-        for (n, target), parts in held.items():
-            grams, times = np.unique(np.concatenate(parts), return_counts=True)
-            zero = np.zeros(len(times), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), n, dtype=np.int32)), pa.array(grams.view(np.int64)),
-                 pa.array(times if target else zero), pa.array(times)], names=["n", "gram", "target", "background"])
-        held.clear()
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            for text, target in zip(part["text"].to_pylist(), part["target"].to_pylist(), strict=True):
-                hashes = word_hashes(split_words(text, lower=True))
-                held.setdefault((0, bool(target)), []).append(np.zeros_like(hashes))
-                held.setdefault((1, bool(target)), []).append(hashes)
-                held.setdefault((2, bool(target)), []).append(run_hashes(hashes, 2))
-                size += len(hashes)
+    def added() -> dict[str, np.ndarray]:
+        gram, before, word, target = (np.concatenate(x) for x in zip(*held, strict=True))
+        gram, first, which, times = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+        return {"gram": gram, "before": before[first], "word": word[first],
+                "target": np.bincount(which, target, minlength=len(gram)).astype(np.int64), "background": times}
+
+    def each() -> Iterator[dict[str, np.ndarray]]:
+        nonlocal size
+        for text, target in rows(batches):
+            hashes, grams = bigrams(text)
+            held.append((grams, hashes[:-1], hashes[1:], np.full(len(grams), bool(target))))
+            size += len(grams)
             if size > 1_000_000:
-                yield from added()
+                yield added()
+                held.clear()
                 size = 0
-    yield from added()
+        if held:
+            yield added()
+    return batched(each())
 
 
-def train(documents: DataFrame, entries: int = ENTRIES) -> Model:
+def train(documents: DataFrame) -> Model:
     """Count (text, target): the target model sees texts where ``target`` is true, the background all."""
-    size = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
-    least = max(2.0, (documents.agg(F.sum(F.when(F.col("text").isNotNull(), size))).first()[0] or 0) / entries)
-    kept = (documents.select("text", "target").mapInArrow(_counts, "n int, gram long, target long, background long")
-            .groupBy("n", "gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-            .where((F.col("background") >= least) | (F.col("n") == 0)).toArrow())
-    whole = kept.filter(pa.compute.equal(kept["n"], 0))
-    totals = np.array([sum(whole[c].to_pylist()) for c in ("target", "background")], dtype=np.float64)
-    tables = []
-    for n in (1, 2):
-        part = kept.filter(pa.compute.equal(kept["n"], n))
-        grams = part["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        tables += [grams[order], np.stack([part[c].to_numpy()[order] for c in ("target", "background")], axis=1).astype(np.float64)]
-    return Model(*tables, totals)
-
-
-def _found(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Counts of the wanted hashes, 0 where they are not in the model."""
-    if not len(keys):
-        return np.zeros((len(wanted), 2))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], counts[at], 0.0)
-
-
-def losses(text: str | None, model: Model) -> tuple[int, np.ndarray]:
-    """Words of a text, and the mean loss of one, in nats, under the target and the background model."""
-    hashes = word_hashes(split_words(text, lower=True))
-    if not len(hashes):
-        return 0, np.zeros(2)
-    single = _found(model.words, model.word_counts, hashes)
-    unknown = np.maximum(model.totals - model.word_counts.sum(axis=0), 0.0)
-    known = single[:, 1:] > 0
-    p = (np.where(known, single, unknown) + 1) / (model.totals + len(model.words) + 1)
-    before = single[:-1]
-    pair = _found(model.pairs, model.pair_counts, run_hashes(hashes, 2))
-    weight = np.where((before > 0) & known[1:], BIGRAM, 0.0)
-    p[1:] = weight * pair / np.maximum(before, 1) + (1 - weight) * p[1:]
-    return len(hashes), -np.log(p).mean(axis=0)
-
-
-def _score(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [losses(text, shared.value) for at in range(0, batch.num_rows, 1000)
-                     for text in batch["text"].slice(at, 1000).to_pylist()]
-            n, (target, background) = [n for n, _ in found], np.array([x for _, x in found]).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(n, pa.int64()), pa.array(target), pa.array(background), pa.array(target - background)],
-                names=["row", "n_tokens", "target_loss", "background_loss", "difference"])
-    return score
+    sides = ("target", "background")
+    # Not null, so that no filter of a join key is pushed into one of the uses and Spark counts once for all.
+    pairs = (documents.select("text", "target").mapInArrow(
+        _counts, "gram long not null, before long not null, word long not null, target long not null, background long not null")
+             .groupBy("gram", "before", "word").agg(*[F.sum(c).alias(c) for c in sides]))
+    words = pairs.groupBy("word").agg(*[F.sum(c).alias(f"word_{c}") for c in sides])
+    known = F.col("word_background") >= LEAST
+    whole = words.agg(F.count_if(known).alias("known"), *[F.coalesce(F.sum(f"word_{c}"), F.lit(0)).alias(f"all_{c}") for c in sides],
+                      *[F.coalesce(F.sum(F.when(~known, F.col(f"word_{c}"))), F.lit(0)).alias(f"unknown_{c}") for c in sides])
+    words = words.where(known)
+    befores = words.toDF("before", *[f"before_{c}" for c in sides])
+
+    def loss(side: str) -> Column:
+        single = (F.coalesce(f"word_{side}", f"unknown_{side}") + 1) / (F.col(f"all_{side}") + F.col("known") + 1)
+        weight = F.when((F.col(f"before_{side}") > 0) & F.col(f"word_{side}").isNotNull(), BIGRAM).otherwise(0.0)
+        both = F.when(F.col("background") >= LEAST, F.col(side)).otherwise(0)
+        return -F.log(weight * both / F.greatest(f"before_{side}", F.lit(1)) + (1 - weight) * single)
+    path = fresh_path(documents.sparkSession, "bigram-losses")
+    (pairs.join(befores, "before", "left").join(words, "word", "left").crossJoin(F.broadcast(whole))
+     .select("gram", F.col("background").alias("times"), *[loss(c).alias(c) for c in sides]).write.parquet(path))
+    losses = documents.sparkSession.read.parquet(path)
+    return Model(losses, max(LEAST, (losses.agg(F.sum("times")).first()[0] or 0) / FREQUENT))
+
+
+def _text_bigrams(frequent):
+    def text_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text a row with the summed losses of its frequent bigrams, and one for each other bigram."""
+        known, losses = frequent.value
+
+        def each() -> Iterator[dict[str, np.ndarray]]:
+            for key, text in rows(batches):
+                grams, times = np.unique(bigrams(text)[1], return_counts=True)
+                at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                hit = known[at] == grams if len(known) else np.zeros(len(grams), dtype=bool)
+                sums = times[hit] @ losses[at[hit]] if hit.any() else np.zeros(2)
+                rest = np.full(np.count_nonzero(~hit), np.nan)
+                yield {"key": np.full(len(rest) + 1, key), "gram": np.r_[np.int64(key), grams[~hit].view(np.int64)],
+                       "times": np.r_[times[hit].sum(), times[~hit]], "target": np.r_[sums[0], rest], "background": np.r_[sums[1], rest]}
+        return batched(each())
+    return text_bigrams
 
 
 def score_texts(documents: DataFrame, model: Model) -> DataFrame:
@@ -125,13 +118,27 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
 
     The lower the difference, the more a text reads like the target. Words are runs without ASCII
     white space, A-Z lower-cased. Null and empty texts have no tokens and 0 everywhere. The
-    columns replace namesakes.
+    columns replace namesakes. The model must have been trained on all of the texts.
     """
-    data = documents.select(packed(documents), "text")
-    schema = StructType([data.schema["row"]]).add("n_tokens", "long")
-    for name in ("target_loss", "background_loss", "difference"):
-        schema = schema.add(name, "double")
-    return unpacked(data.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(model)), schema))
+    top = model.losses.where(F.col("times") >= model.frequent).toArrow()
+    grams = top["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    frequent = documents.sparkSession.sparkContext.broadcast(
+        (grams[order], np.stack([top[c].to_numpy()[order] for c in ("target", "background")], axis=1)))
+    parts = documents.select(F.xxhash64("text").alias("key"), "text").mapInArrow(
+        _text_bigrams(frequent), "key long, gram long, times long, target double, background double")
+    others = model.losses.where(F.col("times") < model.frequent).select("gram", F.col("target").alias("t"), F.col("background").alias("b"))
+    total = lambda side, one: F.sum(F.when(F.isnan(side), F.col("times") * F.col(one)).otherwise(F.col(side)))
+    # Equal texts share a key; each has one row with sums, so these are counted to divide by.
+    texts, mean = F.count_if(~F.isnan("target")), F.greatest(F.sum("times"), F.lit(1))
+    key = max(documents.columns, key=len) + "_key"
+    scores = (parts.join(others, "gram", "left").groupBy(F.col("key").alias(key))
+              .agg((F.sum("times") / texts).cast("long").alias("n_tokens"), (total("target", "t") / mean).alias("target_loss"),
+                   (total("background", "b") / mean).alias("background_loss"))
+              .withColumn("difference", F.col("target_loss") - F.col("background_loss")))
+    results = [c for c in scores.columns if c != key]
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in results]
+    return documents.select(*kept, F.xxhash64("text").alias(key)).join(scores, key).drop(key)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from aerolake.llm import cross_entropy
 from aerolake.llm.cross_entropy import score_texts, train
 
 
@@ -30,7 +31,9 @@ def plain(text, texts, target):
     return out
 
 
-def test_matches_plain_calculation(spark):
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_matches_plain_calculation(spark, monkeypatch, frequent):
+    monkeypatch.setattr(cross_entropy, "FREQUENT", frequent)
     rng = random.Random(8)
     texts = [" ".join(rng.choices(["A", "b", "c", "d", "é"] if i % 3 else ["a", "x", "y%d" % i], k=rng.randrange(1, 50))) for i in range(90)]
     texts += [None, "", texts[0]]
@@ -42,3 +45,13 @@ def test_matches_plain_calculation(spark):
         assert [r.target_loss, r.background_loss] == pytest.approx(want) and r.difference == pytest.approx(want[0] - want[1])
     assert max(r.difference for r in got[:90:3]) < min(r.difference for r in got[1:90:3])
     assert score_texts(df.where("false"), train(df.where("false"))).count() == 0
+
+
+def test_rare_words_stay_known_in_a_large_corpus(spark):
+    # One text of 2.2 million words, so that a word used twice makes up less than one in a million.
+    texts = ["rare word", "rare word", "unseen pair", " ".join(["much"] * 2_200_000)]
+    df = spark.createDataFrame([(i, t, i == 0) for i, t in enumerate(texts)], "doc_id int, text string, target boolean")
+    got = {r.doc_id: r for r in score_texts(df, train(df)).drop("text").collect()}
+    want = plain(texts[0], texts, [True, False, False, False])
+    assert [got[0].target_loss, got[0].background_loss] == pytest.approx(want) and got[3].n_tokens == 2_200_000
+    assert got[0].background_loss < got[2].background_loss
