@@ -1,6 +1,7 @@
 """License scan: ordered signature rules over the words of a text.
 
-Each rule is a regular expression for one way to name one license. A rule runs only if the text
+Each rule is a regular expression for a characteristic sentence of one license, or for one way to
+name it. A rule runs only if the text
 holds one of its keywords, and every match holds one. A detection that lies inside another is dropped, and of two for the same words the one
 of higher priority stays, so "Apache License" inside a full grant is not reported twice.
 """
@@ -74,6 +75,57 @@ USES = [
     (r"{} licen[cs]e", 0.6),
 ]
 
+_BSD = "redistribution and use in source and binary forms(?: with or without modification)? (?:are|is) permitted provided that the following conditions are met"
+_CLAUSES, _ENDORSE = " (?:(?!this software is provided).){0,1500}?", "be used to endorse or promote products"
+_CC = "by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons attribution"
+_FSF = "as published by the free software foundation(?: either)?"
+
+
+def _gnu(kind: str, version: str, date: str) -> str:
+    """The notice in a file under a GNU license, or the head of the license's text."""
+    name = f"gnu {kind}general public license"
+    return f"(?:{name} {_FSF} version {version}(?= )|{name} version {version} (?:{_FSF}|{date}))"
+
+
+#: Sentences of license texts and of the notices that licenses ask for: label, a word of each match, and the sentence.
+TEXTS = [
+    ("apache-2.0", "apache", "apache license version 2 0 january 2004"),
+    ("apache-2.0", "apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0"),
+    ("apache-1.1", "redistribution", f"{_BSD}{_CLAUSES}developed by the apache software foundation{_CLAUSES}{_ENDORSE}"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("bsd-4-clause", "redistribution", f"{_BSD}{_CLAUSES}all advertising materials mentioning features or use of this software{_CLAUSES}{_ENDORSE}"),
+    ("bsd-3-clause", "redistribution", f"{_BSD}{_CLAUSES}{_ENDORSE}"),
+    ("bsd-2-clause", "redistribution", _BSD),
+    ("gpl-2.0", "gnu", _gnu("", "2", "june 1991")),
+    ("gpl-3.0", "gnu", _gnu("", "3", "29 june 2007")),
+    ("lgpl-2.1", "gnu", _gnu("lesser ", "2 1", "february 1999")),
+    ("lgpl-3.0", "gnu", _gnu("lesser ", "3", "29 june 2007")),
+    ("agpl-3.0", "gnu", _gnu("affero ", "3", "19 november 2007")),
+    ("gfdl", "gnu", "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-1.0", "eclipse", "eclipse public license v ?1 0"),
+    ("epl-2.0", "eclipse", "eclipse public license v ?2 0"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "do what the fuck you want to public license"),
+    ("artistic-2.0", "establishes", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("python", "psf", "psf is making python(?: [0-9]+)* available to licensee"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("ofl", "font", "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects"),
+    ("odbl", "odbl", "the open database license odbl is a license agreement intended to allow users to freely share modify and use this database"),
+    ("cc0", "jurisdictions", "the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights"),
+    ("cc-by", "exercising", f"{_CC} [34] 0"),
+    ("cc-by-sa", "exercising", f"{_CC} sharealike [34] 0"),
+    ("cc-by-nd", "exercising", f"{_CC} noderivatives [34] 0"),
+    ("cc-by-nc", "exercising", f"{_CC} noncommercial [34] 0"),
+    ("cc-by-nc-sa", "exercising", f"{_CC} noncommercial sharealike [34] 0"),
+    ("cc-by-nc-nd", "exercising", f"{_CC} noncommercial noderivatives [34] 0"),
+    ("proprietary", "confidential", "this software is the confidential and proprietary information of"),
+]
+
 
 class Rule(NamedTuple):
     label: str
@@ -90,8 +142,9 @@ class Detection(NamedTuple):
 
 
 #: All rules in order of priority.
-RULES = [Rule(label, frozenset(keywords.split()), re.compile(f"(?<= ){use.format(f'(?:{name})')}(?= )"), score)
-         for use, score in USES for label, (keywords, name) in NAMES.items()]
+RULES = [Rule(label, frozenset([word]), re.compile(f"(?<= ){text}(?= )"), 1.0) for label, word, text in TEXTS]
+RULES += [Rule(label, frozenset(keywords.split()), re.compile(f"(?<= ){use.format(f'(?:{name})')}(?= )"), score)
+          for use, score in USES for label, (keywords, name) in NAMES.items()]
 BASE_RULES = [Rule(label, frozenset(phrase.split()[-1:]), re.compile(f"(?<= ){phrase}(?= )"), 0.5) for phrase, label in BASE.items()]
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

@@ -8,6 +8,8 @@ import pytest
 
 from aerolake.llm.licenses import BASE, NAMES, RULES, scan_licenses, words_of
 
+BSD = """Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met: """
 LINES = {
     "Licensed under the Apache License, Version 2.0.": "apache-2.0",
     "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc",
@@ -20,6 +22,17 @@ LINES = {
     "Distributed under AGPLv3.": "agpl-3.0",
     "See the PSF license": "python",
     "Licensed under commercial license": "proprietary",
+    BSD + "1. Redistributions of source code must retain the above copyright notice.\nTHIS SOFTWARE IS PROVIDED BY": "bsd-2-clause",
+    BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.": "bsd-3-clause",
+    BSD + "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "x. 4. Neither the name of x may be used to endorse or promote products": "bsd-4-clause",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+    "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either\n"
+    " * version 2.1 of the License, or (at your option) any later version.": "gpl,lgpl-2.1",
     "All rights reserved.": "reserved",
     "He was admitted to read the licence in the public house.": "",
 }
