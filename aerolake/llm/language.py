@@ -25,8 +25,12 @@ from aerolake.sources.tables import read_table
 WORD = regex.compile(r"\p{L}+")
 #: Hashed features, and the frequent words of each language in the lexicon.
 WIDTH, LEXICON = 1 << 17, 300
-#: Labelled texts to learn from, for each language; and words that a training step sees.
-SAMPLE, STEP = 400, 20_000
+#: Labelled texts to learn from, for each language and for all together; and words that a training step sees.
+SAMPLE, TOTAL, STEP = 400, 25_600, 20_000
+#: Characters of a training text; longer ones are cut into pieces.
+PIECE = 20_000
+#: Languages up to which forward-backward multiplies matrices, which takes their number cubed.
+FEW = 16
 #: Parts, by a hash of the text, that a language's texts are drawn from, so that no task ranks them all.
 DRAWS = 16
 
@@ -42,7 +46,7 @@ class Model:
 
     def features(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Features of many words at once: the number of the word, and the feature, for each."""
-        marked = [f"<{w}>".encode()[:64] for w in words]
+        marked = [f"<{w}>".encode() for w in words]
         sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
         text = np.frombuffer(b"".join(marked), dtype=np.uint8).astype(np.uint64)
         word = np.repeat(np.arange(len(words)), sizes)
@@ -90,12 +94,21 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Probability of each label for each word, by forward-backward.
 
     The recursions are products of one small matrix for each word, formed pairwise, so that a
-    text of n words takes log n array operations.
+    text of n words takes log n array operations. With many labels it goes word by word.
     """
     emit = np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -60, 0)).astype(np.float64)
     if len(emit) == 1:
         return emit / emit.sum()
     step = np.exp(transitions)
+    if emit.shape[1] > FEW:
+        alpha, beta = emit.copy(), np.ones_like(emit)
+        for i in range(1, len(emit)):
+            alpha[i] *= alpha[i - 1] @ step
+            alpha[i] /= alpha[i].max()
+            beta[-i - 1] = step @ (emit[-i] * beta[-i])
+            beta[-i - 1] /= beta[-i - 1].max()
+        both = alpha * beta
+        return both / both.sum(axis=1, keepdims=True)
     forward = products(step[None] * emit[1:, None, :])
     alpha = np.r_[emit[:1], np.einsum("i,nij->nj", emit[0], forward)]
     back = products((step[None] * emit[1:, None, :])[::-1].transpose(0, 2, 1))
@@ -157,16 +170,19 @@ def fit(texts: list[tuple[str, str]], rounds: int = 3, rate: float = 0.5, seed:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit a model to at most ``sample`` texts of each language, drawn by a hash of the text
-    from those under 20,000 characters.
+    """Fit a model to at most ``sample`` texts of each language, drawn by a hash of the text.
 
-    labelled: (text, lang), neither null. Only the 64 most frequent languages are learned.
+    labelled: (text, lang), neither null. All languages are learned: if there are many, they share
+    ``TOTAL`` texts evenly, and each has one at least. Long texts count as several pieces.
     """
-    top = [r.lang for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()]
+    languages = labelled.select("lang").distinct().count()
+    share = max(1, min(sample, TOTAL // max(1, languages)))
+    parts = min(DRAWS, share)
+    pieces = F.when(F.length("text") < PIECE, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
     order = F.xxhash64("text")
-    turn = F.row_number().over(Window.partitionBy("lang", F.pmod(order, F.lit(DRAWS))).orderBy(order, "text"))
-    drawn = labelled.where(F.length("text") < 20_000).withColumn("turn", turn).where(F.col("turn") <= max(1, sample // DRAWS))
-    return fit([(r.text, r.lang) for r in drawn.where(F.col("lang").isin(top)).collect()])
+    turn = F.row_number().over(Window.partitionBy("lang", F.pmod(order, F.lit(parts))).orderBy(order, "text"))
+    drawn = labelled.select("lang", F.explode(pieces).alias("text")).withColumn("turn", turn).where(F.col("turn") <= share // parts)
+    return fit([(r.text, r.lang) for r in drawn.collect()])
 
 
 def _label(model):

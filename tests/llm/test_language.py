@@ -5,7 +5,8 @@ import os
 
 import numpy as np
 
-from aerolake.llm.language import document_languages, fit, identify, marginals
+from aerolake.llm import language
+from aerolake.llm.language import document_languages, fit, identify, marginals, train
 
 
 def test_marginals_by_enumeration():
@@ -33,3 +34,22 @@ def test_odd_texts(spark):
     assert [r.lang_pred for r in identify(df, model).orderBy("doc_id").collect()] == ["und", "und", "und", "en", "fr"]
     assert identify(df.where("false"), model).count() == 0
     assert {r.lang_pred for r in identify(df, fit([])).collect()} == {"und"}
+
+
+def test_many_languages_long_texts_and_long_words(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda i: (letters[i % 26] + letters[i // 26] + letters[(i * 7) % 26]) * 2
+    texts = [(" ".join([word(i)] * 12), f"l{i:02}") for i in range(70) for _ in range(2)] + [("zebra quagga " * 4000, "long")]
+    model = train(spark.createDataFrame(texts, "text string, lang string"))
+    assert len(model.labels) == 71
+    df = spark.createDataFrame([("quagga zebra",), (word(69),)], "text string")
+    assert [r.lang_pred for r in identify(df, model).collect()] == ["long", "l69"]
+    assert len(model.features(["a" * 100 + "xyz"])[0]) > len(model.features(["a" * 100])[0])
+
+
+def test_word_by_word_gives_the_same(monkeypatch):
+    rng = np.random.default_rng(2)
+    scores, steps = rng.normal(size=(40, 5)), rng.normal(size=(5, 5))
+    want = marginals(scores, steps)
+    monkeypatch.setattr(language, "FEW", 2)
+    assert np.allclose(marginals(scores, steps), want)
