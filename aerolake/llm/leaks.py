@@ -4,7 +4,7 @@ Everything is a built-in DataFrame function. Windows as long as an item are laid
 shares a five-word shingle with it, since no similar window lies elsewhere. Each window gets a
 64-bit SimHash of its words. Fingerprints are cut into one block more than the allowed radius, so
 two within the radius agree on a block: joining on blocks finds them all. The pairs found are
-then compared exactly, by the weighted Jaccard similarity of their shingles.
+then compared exactly, by the Jaccard similarity of their shingles, weighted or plain.
 """
 
 from __future__ import annotations
@@ -51,12 +51,12 @@ def _blocks(radius: int) -> Column:
 def _item_table(items: DataFrame) -> DataFrame:
     """Items of five words or more: item_id, print, length, and ``bank`` of (shingle, weight).
 
-    A shingle that k items hold weighs 1 / k.
+    A shingle that k different texts hold weighs 1 / k, whatever the number of their ids.
     """
     worded = items.select("item_id", _words("text").alias("words")).where("size(words) >= 5").dropDuplicates()
     prints = _fingerprints(worded.withColumn("length", F.size("words"))).withColumn("text_no", F.xxhash64("shingles"))
     each = prints.select("item_id", "text_no", F.explode("shingles").alias("shingle"))
-    weights = each.groupBy("shingle").agg((1 / F.countDistinct("item_id")).alias("weight"))
+    weights = each.groupBy("shingle").agg((1 / F.countDistinct("text_no")).alias("weight"))
     banks = each.join(weights, "shingle").groupBy("item_id", "text_no").agg(F.collect_list(F.struct("shingle", "weight")).alias("bank"))
     return prints.join(banks, ["item_id", "text_no"]).select("item_id", "length", "print", "bank")
 
@@ -66,8 +66,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, similarity: float = 0.75,
 
     items: (item_id, text). Returns the columns of ``documents`` but ``text``, and ``item_id``,
     ``start`` and ``length`` in words, and ``similarity``; namesakes in ``documents`` are replaced.
-    Case, punctuation and spacing do not count. A shingle that k items share weighs 1 / k, all
-    others 1. Items of fewer than five words, null texts and empty tables match nothing; equal
+    Case, punctuation and spacing do not count. The similarity is the greater of two: one where a
+    shingle that k item texts share weighs 1 / k and all others 1, so that a common template does
+    not hide a match of the rest, and the plain one, so that it does not hide a near copy. Items of fewer than five words, null texts and empty tables match nothing; equal
     rows are all returned.
     """
     places = (items.select(_words("text").alias("words")).select(F.size("words").alias("length"),
@@ -94,9 +95,10 @@ def find_leaks(documents: DataFrame, items: DataFrame, similarity: float = 0.75,
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda s, x: s + x["weight"])
     both = F.filter("bank", lambda x: F.array_contains("shingles", x["shingle"]))
+    weighted = total(F.col("both")) / (total(F.col("bank")) + F.size("shingles") - F.size("both"))
+    plain = F.size("both") / (F.size("bank") + F.size("shingles") - F.size("both"))
     scored = pairs.select("key", "item_id", "start", "length", "shingles", "bank", both.alias("both")).select(
-        "key", "item_id", "start", "length",
-        (total(F.col("both")) / (total(F.col("bank")) + F.size("shingles") - F.size("both"))).alias("similarity"))
+        "key", "item_id", "start", "length", F.greatest(weighted, plain).alias("similarity"))
     best = (scored.where(F.col("similarity") >= similarity).groupBy("key", "item_id")
             .agg(F.max(F.struct("similarity", -F.col("start"), -F.col("length"))).alias("best"))
             .select("key", "item_id", (-F.col("best.col2")).alias("start"), (-F.col("best.col3")).alias("length"), "best.similarity"))

@@ -20,7 +20,9 @@ def brute_force(text, item, owners):
     for i in range(max(0, len(ws) - len(iw)) + 1):
         window = shingles(ws[i:i + len(iw)])
         both = sum(1 / owners[s] for s in bank & window)
-        best = max(best, both / (sum(1 / owners[s] for s in bank) + len(window - bank)) if bank else 0)
+        if bank:
+            weighted = both / (sum(1 / owners[s] for s in bank) + len(window - bank))
+            best = max(best, weighted, len(bank & window) / len(bank | window))
     return best
 
 
@@ -49,3 +51,14 @@ def test_matches_brute_force(spark):
     assert len(want) > 60 and set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
     assert find_leaks(docs, table.where("false")).count() == 0 and find_leaks(docs.where("false"), table).count() == 0
+
+
+def test_near_copy_of_items_that_share_text(spark):
+    question = [f"w{i}" for i in range(45)]
+    template = [f"t{i}" for i in range(40)]
+    items = [(i, " ".join(question)) for i in range(10)] + [(20 + i, " ".join([*template, *[f"own{i}x{j}" for j in range(5)]])) for i in range(4)]
+    near = [" ".join("changed" if i == 20 else w for i, w in enumerate(items[at][1].split())) for at in (0, 10)]
+    docs = spark.createDataFrame(list(enumerate(near)), "doc_id int, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    assert {(0, i) for i in range(10)} | {(1, 20)} <= set(got)
+    assert abs(got[0, 3] - 36 / 46) < 1e-9
