@@ -87,3 +87,50 @@ d AS (
   FROM flight_positions GROUP BY id)
 SELECT m.id, takeoff_time, landing_time, destination_airport_iata FROM m JOIN d ON m.id = d.id WHERE landing_time IS NOT NULL
 """
+
+LOST_CONTACTS_SQL = """
+WITH f AS (
+  SELECT id, time, coalesce(max(on_ground) FILTER (on_ground IN (0, 1)) = 0, false) AS airborne,
+         min(struct_pack(latitude := latitude, longitude := longitude)) AS place
+  FROM flight_positions WHERE id IS NOT NULL AND time IS NOT NULL GROUP BY id, time),
+n AS (SELECT *, lead(time) OVER (PARTITION BY id ORDER BY time) AS resumed_time FROM f)
+SELECT id, time, place.latitude AS latitude, place.longitude AS longitude, resumed_time
+FROM n WHERE airborne AND coalesce(resumed_time, (SELECT max(time) FROM flight_positions)) - time > 3600
+"""
+
+SAME_DAY_CONNECTIONS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT id, min(time) FILTER (g = 0) AS t0, max(time) FILTER (g = 0) AS t1
+  FROM (SELECT id, time, max(on_ground) AS g FROM flight_positions WHERE on_ground IN (0, 1) GROUP BY id, time) GROUP BY id),
+m AS (
+  SELECT t.id, max(time) FILTER (time < t0) AS takeoff, min(time) FILTER (time > t1) AS landing
+  FROM t JOIN flight_positions p ON p.id = t.id AND on_ground = 1 GROUP BY t.id),
+e AS (
+  SELECT id, min(origin_airport_iata) FILTER (origin_airport_iata NOT IN ('', 'N/A')) AS origin,
+         min(destination_airport_iata) FILTER (destination_airport_iata NOT IN ('', 'N/A')) AS destination
+  FROM flight_positions GROUP BY id),
+f AS (
+  SELECT id, origin, destination, takeoff, landing,
+         (to_timestamp(takeoff) AT TIME ZONE 'Europe/Paris')::date AS day
+  FROM m JOIN e USING (id) WHERE takeoff IS NOT NULL AND landing IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL),
+j AS (
+  SELECT day, origin AS start, destination AS place, landing, id FROM f
+  UNION
+  SELECT j.day, start, f.destination, f.landing, f.id
+  FROM j JOIN f ON f.day = j.day AND f.origin = j.place AND f.takeoff >= j.landing + 2700)
+SELECT day, start AS origin_airport_iata, place AS destination_airport_iata, min(landing) AS arrival_time,
+       min(struct_pack(landing := landing, id := id)).id AS last_id
+FROM j WHERE start <> place GROUP BY day, start, place
+"""
+
+FEED_OUTAGES_SQL = """
+WITH s AS (SELECT date_trunc('hour', polled_at) AS hour, count(DISTINCT id) AS n FROM flight_feed WHERE polled_at IS NOT NULL GROUP BY 1),
+h AS (
+  SELECT hour, coalesce(n, 0) AS n
+  FROM (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM s) LEFT JOIN s USING (hour)),
+u AS (SELECT dayofweek(hour) AS d, hour(hour) AS o, median(n) AS usual FROM h GROUP BY ALL),
+p AS (
+  SELECT hour, n, usual, hour - to_hours(row_number() OVER (ORDER BY hour)) AS run
+  FROM h JOIN u ON dayofweek(hour) = d AND hour(hour) = o WHERE n < usual / 2)
+SELECT min(hour) AS start_time, count(*) AS hours, sum(n)::bigint AS flights, sum(usual) AS usual_flights FROM p GROUP BY run
+"""

@@ -8,6 +8,7 @@ folders from ``aerolake.sources.workspace``.
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import positions
+from aerolake.operators import journeys, outages
 from aerolake.operators.arrivals import predict_landing_times
 from aerolake.plans import questions as q
 from aerolake.sources.tables import read_table
@@ -270,3 +271,11 @@ def separation_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_landing_time(spark: SparkSession, folder: str) -> DataFrame:
     return predict_landing_times(_t(spark, folder, "flight_positions"), _t(spark, folder, "airports"))
+
+
+def same_day_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.same_day_connections(_t(spark, folder, "flight_positions"))
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.feed_outages(_t(spark, folder, "flight_feed"))

@@ -16,7 +16,7 @@ from aerolake.sources.tables import read_table, table_pattern
 from aerolake.sources.topic import TOPIC, read_topic, read_topic_table
 from aerolake.sources.workspace import fresh_path
 from aerolake.streaming import enrich as senrich
-from aerolake.streaming import live
+from aerolake.streaming import live, watch
 from aerolake.streaming.ingest import MESSAGE_PLACE, ingest_topic, ingested_offsets
 
 NOW = "available_now"
@@ -84,6 +84,14 @@ def stream_landings(spark: SparkSession, folder: str) -> DataFrame:
     return live.landings(spark, table)
 
 
+def lost_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights that fell silent in the air for more than an hour, and when they were heard again."""
+    table, ckpt = _paths(spark, "lost-contacts", "checkpoint")
+    alerts = watch.lost_contacts(table_stream(spark, folder, "flight_positions"))
+    watch.run_watch(alerts, table, ckpt, NOW).awaitTermination()
+    return watch.current_alerts(spark, table)
+
+
 def stream_feed_to_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _paths(spark, "snapshots", "checkpoint")
     lists = lambda: (read_table(spark, folder, "airlines"), read_table(spark, folder, "airports"))

@@ -12,7 +12,7 @@ from tests.oracle import duck, same_rows
 
 CASES = [(jobs.aircraft_rotations, sql.AIRCRAFT_ROTATIONS_SQL), (jobs.flight_phase_segments, sql.FLIGHT_PHASE_SEGMENTS_SQL),
          (jobs.diverted_flights, sql.DIVERTED_FLIGHTS_SQL), (jobs.separation_losses, sql.SEPARATION_LOSSES_SQL),
-         (stream_jobs.stream_landings, sql.LANDINGS_SQL)]
+         (stream_jobs.stream_landings, sql.LANDINGS_SQL), (jobs.same_day_connections, sql.SAME_DAY_CONNECTIONS_SQL)]
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
