@@ -15,10 +15,10 @@ from aerolake.functions.clock import DEFAULT_ZONE, local_buckets
 from aerolake.functions.values import as_double, as_long, null_if_sentinel
 from aerolake.schemas import AIRPORT_FIELDS, AIRPORT_TEXT, LAKE_COLUMNS, RECORD_TEXT
 
-# Both formats are parsed as the first of two elements of an array, the second being empty. Text
-# that follows a record, or a second record, then breaks the array or makes it longer.
-_RECORD = f"array<{RECORD_TEXT.simpleString()}>"
-_ENVELOPE = "array<struct<message: variant>>"
+# Both formats are parsed as the first of two elements of an array. The second holds a hash of the
+# text, so whatever follows a record breaks the array, makes it longer or hides this last element.
+_RECORD = f"array<{RECORD_TEXT.simpleString()[:-1]},_end:string>>"
+_ENVELOPE = "array<struct<message: variant, _end: string>>"
 
 
 def decode_value(value) -> Column:
@@ -27,22 +27,26 @@ def decode_value(value) -> Column:
     return F.try_validate_utf8(v.cast("string"))
 
 
+def _end(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _elements(text: Column, schema: str, quotes: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(", {}]")), schema, {"allowSingleQuotes": quotes})
+    return F.from_json(F.concat(F.lit("["), text, F.lit(', {"_end": "'), _end(text), F.lit('"}]')), schema, {"allowSingleQuotes": quotes})
 
 
-def _only(elements: Column) -> Column:
-    """The first of exactly two elements, else NULL."""
-    return F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+def _only(elements: Column, text: Column) -> Column:
+    """The first of exactly two elements, the second being the text's end; else NULL."""
+    return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))["_end"] == _end(text)), F.get(elements, F.lit(0)))
 
 
 def envelope_message(text: Column) -> Column:
     """The ``message`` of the shipper's envelope; NULL unless the text is one JSON object with a string there."""
-    return _message(_elements(text, _ENVELOPE, "false"))
+    return _message(_elements(text, _ENVELOPE, "false"), text)
 
 
-def _message(elements: Column) -> Column:
-    found = _only(elements)["message"]
+def _message(elements: Column, text: Column) -> Column:
+    found = _only(elements, text)["message"]
     return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
 
 
@@ -105,8 +109,9 @@ def parse_messages_stage(messages: DataFrame, keep=()) -> DataFrame:
     output column, so Spark evaluates it once per row.
     """
     keep = list(keep)
-    env = messages.select(*keep, _elements(decode_value("value"), _ENVELOPE, "false").alias("_env"))
-    text = env.select(*keep, F.explode(F.array(_message(F.col("_env")))).alias("_text"))
+    value = decode_value("value")
+    env = messages.select(*keep, value.alias("_value"), _elements(value, _ENVELOPE, "false").alias("_env"))
+    text = env.select(*keep, F.explode(F.array(_message(F.col("_env"), F.col("_value")))).alias("_text"))
     return text.select(*keep, F.col("_text").isNotNull().alias("_env_ok"), "_text")
 
 
@@ -121,8 +126,8 @@ def parse_records_stage(df: DataFrame, text_col: str, keep=()) -> DataFrame:
     cannot drag the parsing into itself once per reference.
     """
     keep = list(keep)
-    parsed = df.select(*keep, _elements(F.col(text_col), _RECORD, "true").alias("_r"))
-    pinned = parsed.select(*keep, F.explode(F.array(_only(F.col("_r")))).alias("_rec"))
+    parsed = df.select(*keep, F.col(text_col).alias("_line"), _elements(F.col(text_col), _RECORD, "true").alias("_r"))
+    pinned = parsed.select(*keep, F.explode(F.array(_only(F.col("_r"), F.col("_line")))).alias("_rec"))
     return pinned.select(*keep, "_rec", *[
         F.from_json(F.col(f"_rec.{end}_airport_iata"), AIRPORT_TEXT, {"mode": "PERMISSIVE"}).alias(out)
         for end, out in (("destination", "_dest"), ("origin", "_orig"))])

@@ -13,7 +13,7 @@ from aerolake.schemas import LAKE
 from aerolake.sources.lake import read_lake
 from aerolake.sources.snapshots import read_snapshot_records
 from aerolake.sources.tables import read_table, table_pattern
-from aerolake.sources.topic import TOPIC, read_topic, read_topic_table
+from aerolake.sources.topic import TOPIC, read_topic, read_topic_table, topic_writer
 from aerolake.sources.workspace import fresh_path
 from aerolake.streaming import enrich as senrich
 from aerolake.streaming import live, watch
@@ -99,29 +99,39 @@ def stream_feed_to_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot_records(spark, out)
 
 
-def broker_topic_to_lake(spark: SparkSession, folder: str, servers: str = None, topic: str = TOPIC,
-                         starting: str = "latest") -> DataFrame:
-    """Ingest a broker's topic, or the retained topic without one, and count what was written.
+def broker_topic_to_lake(spark: SparkSession, folder: str = None, servers: str = None, topic: str = TOPIC,
+                         starting: str = "latest", lake: str = None, checkpoint: str = None) -> DataFrame:
+    """Ingest what a broker's topic holds that is new, and count what the lake holds of it.
 
-    With a broker, the messages are taken that it holds when the job starts.
+    Every run on the same ``lake`` and ``checkpoint``, which a broker needs, goes on where the last
+    one stopped. ``starting`` counts for the first run alone: with ``latest`` it takes no message,
+    but marks the end of the topic, from which the next run goes on; ``earliest`` takes all that
+    the broker holds. Without a broker, the retained topic in ``folder`` is read from its start.
     """
-    lake, ckpt = _paths(spark, "lake", "checkpoint")
+    if servers and not (lake and checkpoint):
+        raise ValueError("reading from a broker needs a lake and a checkpoint that outlast the run")
+    lake, checkpoint = lake or fresh_path(spark, "lake"), checkpoint or fresh_path(spark, "checkpoint")
     messages = read_topic(spark, servers, topic, starting) if servers else read_topic_table(spark, folder, streaming=True)
-    ingest_topic(messages, lake, ckpt, NOW, keep=MESSAGE_PLACE).awaitTermination()
+    ingest_topic(messages, lake, checkpoint, NOW, keep=MESSAGE_PLACE).awaitTermination()
     return ingested_offsets(spark, lake)
 
 
-def publish_enriched_feed(spark: SparkSession, folder: str, servers: str = None) -> DataFrame:
-    """Publish enriched envelopes to the topic, or to a Parquet stand-in when no broker is given."""
-    from aerolake.sources.topic import write_topic
-    ckpt = fresh_path(spark, "checkpoint")
-    envelopes = senrich.enriched_envelopes(table_stream(spark, folder, "flight_feed"),
-                                           read_table(spark, folder, "airlines"),
-                                           read_table(spark, folder, "airports"))
+def publish_enriched_feed(spark: SparkSession, folder: str, servers: str = None, checkpoint: str = None) -> DataFrame:
+    """Publish what is new in the feed as enriched envelopes, and return all that the feed gives.
+
+    With a broker, the job publishes to the topic until it has caught up, and every run on the same
+    ``checkpoint``, which it then needs, goes on where the last one stopped. Without one, a Parquet
+    table stands for the topic.
+    """
+    if servers and not checkpoint:
+        raise ValueError("publishing to a broker needs a checkpoint that outlasts the run")
+    lists = read_table(spark, folder, "airlines"), read_table(spark, folder, "airports")
+    envelopes = senrich.enriched_envelopes(table_stream(spark, folder, "flight_feed"), *lists)
+    text = F.col("value").cast("string").alias("value")
     if servers:
-        write_topic(envelopes.select("value"), servers, ckpt).processAllAvailable()
-        return envelopes.sparkSession.createDataFrame([], "id string, polled_at timestamp_ntz, value string")
+        topic_writer(envelopes.select("value"), servers, checkpoint).trigger(availableNow=True).start().awaitTermination()
+        return senrich.enriched_envelopes(read_table(spark, folder, "flight_feed"), *lists).select("id", "polled_at", text)
     out = fresh_path(spark, "topic")
-    (envelopes.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+    (envelopes.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint or fresh_path(spark, "checkpoint"))
      .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(out).select("id", "polled_at", F.col("value").cast("string").alias("value"))
+    return spark.read.parquet(out).select("id", "polled_at", text)

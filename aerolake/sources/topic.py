@@ -1,7 +1,7 @@
 """The ``flights`` topic: Kafka reader and writer, and a Parquet stand-in with the same rows.
 
 Spark's Kafka connector must be on the classpath for ``read_topic`` and
-``write_topic``.  ``read_topic_table`` reads retained topic rows kept as
+``topic_writer``.  ``read_topic_table`` reads retained topic rows kept as
 Parquet (same columns as the Kafka source) in batch or as a file stream, which
 is how the ingest runs where no broker is reachable.
 """
@@ -52,18 +52,12 @@ def publishable(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
             .withColumn("key", F.lit(None).cast("binary")))
 
 
-def topic_writer(envelopes: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC):
-    """A Kafka ``DataStreamWriter`` with the shipper's producer settings (not started)."""
-    writer = (publishable(envelopes).select("key", F.col("value").cast("binary").alias("value"))
-              .writeStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("topic", topic)
-              .option("checkpointLocation", checkpoint))
-    for k, v in PRODUCER_OPTIONS.items():
-        writer = writer.option(k, v)
-    return writer
+def writer_options(servers: str, checkpoint: str, topic: str = TOPIC) -> dict:
+    """How the shipper publishes to a topic, and where a restart picks up."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint, **PRODUCER_OPTIONS}
 
 
-def write_topic(envelopes: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC):
-    """Publish envelopes to the topic; returns the running ``StreamingQuery``."""
-    return topic_writer(envelopes, servers, checkpoint, topic).start()
+def topic_writer(envelopes: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC):
+    """A Kafka ``DataStreamWriter`` with the shipper's producer settings (not started)."""
+    rows = publishable(envelopes).select("key", F.col("value").cast("binary").alias("value"))
+    return rows.writeStream.format("kafka").options(**writer_options(servers, checkpoint, topic))

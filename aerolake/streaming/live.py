@@ -104,27 +104,21 @@ def quarter_hour_traffic(spark, table: str, zone: str = DEFAULT_ZONE) -> DataFra
 
 # ---------------------------------------------------------------- resent copies
 
-def live_first_copies(messages_stream: DataFrame, by: str = "value") -> DataFrame:
+def live_first_copies(messages_stream: DataFrame) -> DataFrame:
     """Per distinct message, the (offset, timestamp, value) of its smallest-offset copy.
 
-    ``by="value"`` treats messages with equal bytes as copies.  ``by="message"``
-    compares the record the envelope carries, so a resend wrapped in a fresh
-    envelope (new ``@timestamp``) is a copy too; unreadable envelopes fall back
-    to their bytes.
+    Copies carry the same record: a resend has a new envelope around it. A value without a readable
+    ``message`` is a copy only of equal bytes, never of a message that reads the same.
     """
-    if by == "message":
-        payload = F.coalesce(envelope_message(decode_value("value")).cast("binary"), F.col("value"))
-    else:
-        payload = F.col("value")
-    digest = F.sha2(payload, 256)
+    message = envelope_message(decode_value("value"))
+    digest = F.when(message.isNotNull(), F.concat(F.lit("message "), F.sha2(message, 256))).otherwise(F.concat(F.lit("value "), F.sha2("value", 256)))
     return (messages_stream.groupBy(digest.alias("digest"))
             .agg(F.min(F.struct("offset", "timestamp", "value")).alias("m"))
             .select("digest", "m.offset", "m.timestamp", "m.value"))
 
 
-def run_dedup_messages(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None,
-                       by: str = "value") -> StreamingQuery:
-    return _start(live_first_copies(messages_stream, by), FIRST_COPIES.sink(table), checkpoint, trigger)
+def run_dedup_messages(messages_stream: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    return _start(live_first_copies(messages_stream), FIRST_COPIES.sink(table), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- current positions

@@ -28,6 +28,8 @@ BAD = [
     GOOD + GOOD,
     f"{GOOD}, {GOOD}",
     f"[{GOOD}]",
+    f"{GOOD}, {{}}] x",
+    f"{GOOD}, {{'_end': '1'}}] x",
     "null",
 ]
 
@@ -92,7 +94,7 @@ def test_message_problems(spark):
 
 def test_envelopes_that_only_resemble_one(spark):
     good = _envelope(GOOD)
-    values = [good, b" " + good + b"\n", good + b" more", good + b"]", good + good, good[:-2] + b"\xff\"}}", b"[" + good + b"]",
+    values = [good, b" " + good + b"\n", good + b" more", good + b"]", good + good, good + b", {}] x", good + b', {"_end": null}]', good[:-2] + b"\xff\"}}", b"[" + good + b"]",
               b"{'message': 'x'}", b'{"message": 5}', b'{"message": {"a": 1}}', b'{"message": null}', b'{"other": "x"}', b"", None]
     rows = [(i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "offset long, value binary")

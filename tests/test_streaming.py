@@ -1,5 +1,6 @@
 """Streaming answers equal their batch definitions, and restarts or replays change nothing."""
 
+import json
 import os
 
 import pytest
@@ -90,11 +91,20 @@ def test_a_micro_batch_appends_and_never_replaces(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "small")).collect())) == want
 
 
-def test_first_copies_equal_sql(spark, sf0001):
-    sql = """SELECT "offset", timestamp, value FROM (
-               SELECT *, row_number() OVER (PARTITION BY value ORDER BY "offset") AS rn FROM flight_messages) t
-             WHERE rn = 1"""
-    same_rows(stream_jobs.stream_dedup_messages(spark, sf0001), duck(sf0001), sql)
+def test_first_copies_carry_each_record_once(spark, sf0001):
+    def payload(value):
+        try:
+            found = json.loads(value.decode())
+            return found["message"] if isinstance(found["message"], str) else value
+        except (ValueError, KeyError, TypeError):
+            return value
+    rows = read_table(spark, sf0001, "flight_messages").orderBy("offset").collect()
+    want = {}
+    for r in rows:
+        want.setdefault(payload(bytes(r.value)), r.offset)
+    got = stream_jobs.stream_dedup_messages(spark, sf0001).collect()
+    assert sorted(r.offset for r in got) == sorted(want.values())
+    assert {(r.offset, r.timestamp, bytes(r.value)) for r in got} <= {(r.offset, r.timestamp, bytes(r.value)) for r in rows}
 
 
 def test_live_counts_survive_restart_and_late_files(spark, sf0001, scratch):
@@ -153,7 +163,7 @@ def test_published_envelopes_carry_the_enriched_record(spark, sf0001):
 def test_dedup_by_carried_message_drops_resends(spark, sf0001, scratch):
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     stream = stream_jobs.table_stream(spark, sf0001, "flight_messages")
-    live.run_dedup_messages(stream, table, ckpt, "available_now", by="message").awaitTermination()
+    live.run_dedup_messages(stream, table, ckpt, "available_now").awaitTermination()
     got = live.FIRST_COPIES.read(spark, table)
     sql = """SELECT min("offset") FROM (
                SELECT "offset", value, TRY(decode(value)) AS txt FROM flight_messages) m
