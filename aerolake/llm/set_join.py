@@ -7,10 +7,12 @@ similar sets share one of the first quarter of either. The order puts frequent s
 Index lists are sorted by set size and read by position: a set looks no further than the last
 set that is small enough, and skips entries too far down their prefix to reach the overlap.
 
-Links are not listed pair by pair. Equal sets are one class. Each class is first compared with its
-nearest neighbour in each list; what links joins a group, and a set takes over the answers of the
-set it is linked to: only pairs across different groups are still compared. So a list of n similar
-sets costs about n comparisons, and the groups are those of the full join.
+Links are not listed pair by pair. Equal sets are one class. In each list a class first meets some
+neighbours and some sets from all over the list, and is compared with the nearest of them; what
+links joins a group, and a set takes over the answers of the set it is linked to: only pairs across
+different groups are still compared. So a list of n similar sets costs about n comparisons and is
+then skipped. Long lists that still hold several groups are cut into blocks, and each pair of
+blocks is compared in a place of its own. The groups are those of the full join.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ from aerolake.sources.workspace import shared_dir
 FREQUENT = 1 << 17
 #: 64-bit words of a set's sketch.
 SKETCH = 8
+#: In a longer list a set first meets so many neighbours, and as many sets from all over the list.
+NEIGHBOURS = 32
+#: Sets of a list that are compared in one place.
+BLOCK = 2048
 
 
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
@@ -120,56 +126,114 @@ def _postings(model):
     return postings
 
 
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole index lists from rows sorted by ``shingle``, and by ``part`` where they have one."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = [c for c in ("shingle", "part") if c in batch.schema.names]
+        start = int(list_starts(*[batch[c].to_numpy() for c in keys])[-1])
+        if start or (rest and any(rest[-1][c][0] != batch[c][0] for c in keys)):
+            yield pa.Table.from_batches([*rest, batch.slice(0, start)])
+            rest = []
+        rest.append(batch.slice(start))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def list_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where the lists begin in rows sorted by their keys."""
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]) if len(keys[0]) else np.zeros(0, dtype=np.int64)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index rows without repeated ones and without lists of a single set."""
+    for table in _whole_lists(batches):
+        shingle, node = table["shingle"].to_numpy(), table["node"].to_numpy()
+        first = np.r_[True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])][:len(node)]
+        starts = list_starts(shingle)
+        sets = np.add.reduceat(first, starts, dtype=np.int64) if len(starts) else starts
+        yield from table.filter(pa.array(first & np.repeat(sets > 1, np.diff(np.r_[starts, len(node)])))).combine_chunks().to_batches()
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of lists that hold several groups, with the ``part`` in which they are compared.
+
+    A long list is dealt into blocks; a row is in one part for each other block, with its own.
+    """
+    for table in _whole_lists(batches):
+        group, node = table["group"].to_numpy(), table["node"].to_numpy()
+        starts = list_starts(table["shingle"].to_numpy())
+        if not len(starts):
+            continue
+        sizes = np.diff(np.r_[starts, len(group)])
+        several = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+        blocks = np.repeat(np.where(several, -(-sizes // BLOCK), 0), sizes)
+        own = node.view(np.uint64) % np.maximum(blocks, 1).astype(np.uint64)
+        row = np.repeat(np.arange(len(group)), blocks)
+        other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        low, high = np.minimum(own[row], other.astype(np.uint64)), np.maximum(own[row], other.astype(np.uint64))
+        parts = (low * blocks[row].astype(np.uint64) + high).astype(np.int64)
+        for at in range(0, len(row), 100_000):
+            some = table.take(pa.array(row[at:at + 100_000])).append_column("part", pa.array(parts[at:at + 100_000]))
+            yield from some.combine_chunks().to_batches()
+
+
 def _near_in_lists(nearest: bool):
     """Pairs of each index list that may be similar and are in different groups.
 
-    nearest: of each set only the pair whose sketches differ least; else all pairs.
-    Lists arrive sorted by shingle and set size. All lists of a batch are compared at once: row i
-    with row i + 1, then with row i + 2, and so on, as long as both are in one list.
+    nearest: of each set only the pair whose sketches differ least, among some of a long list, or
+    with itself if none of those is near; else all pairs. Lists arrive sorted by their keys and set size. All lists of a batch are compared at
+    once: row i with row i + 1, then with row i + 2, and so on, as long as both are in one list.
     """
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(table: pa.Table):
-            shingle, node, group, n, at = (table[c].to_numpy() for c in ("shingle", "node", "group", "n", "at"))
+            shingle, part, node, group, n, at = (table[c].to_numpy() for c in ("shingle", "part", "node", "group", "n", "at"))
             n, at = n.astype(np.int64), at.astype(np.int64)
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH)
             best, partner = np.full(len(n), np.iinfo(np.int64).max), np.zeros(len(n), dtype=np.int64)
-            live, step = np.arange(len(n)), 0
-            while len(live):
-                step += 1
-                live = live[live + step < len(n)]
-                live = live[(shingle[live] == shingle[live + step]) & (4 * n[live] >= 3 * n[live + step])]
-                i = live[(group[live] != group[live + step])]
-                j = i + step
+
+            def alike(i, j):
+                """Those pairs of rows that may be similar, and how far their sketches are apart."""
+                other = group[i] != group[j]
+                i, j = i[other], j[other]
                 overlap = (3 * (n[i] + n[j]) + 6) // 7
                 fits = np.minimum(n[i] - at[i], n[j] - at[j]) >= overlap
                 i, j, overlap = i[fits], j[fits], overlap[fits]
                 apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1).astype(np.int64)
-                room = n[i] + n[j] - 2 * overlap - apart
-                i, j, apart = i[room >= 0], j[room >= 0], apart[room >= 0]
-                if not nearest:
-                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])}
-                    continue
+                room = n[i] + n[j] - 2 * overlap >= apart
+                return i[room], j[room], apart[room]
+
+            def note(i, j, apart):
                 for x, y in ((i, j), (j, i)):
-                    closer = apart < best[x]
-                    best[x[closer]], partner[x[closer]] = apart[closer], node[y[closer]]
+                    order = np.argsort(-apart, kind="stable")  # of several partners in one go the nearest is noted last
+                    x, y, gap = x[order], y[order], apart[order]
+                    closer = gap < best[x]
+                    best[x[closer]], partner[x[closer]] = gap[closer], node[y[closer]]
+
+            live, step = np.arange(len(n)), 0
+            while len(live) and not (nearest and step == NEIGHBOURS):
+                step += 1
+                live = live[live + step < len(n)]
+                live = live[(shingle[live] == shingle[live + step]) & (part[live] == part[live + step]) & (4 * n[live] >= 3 * n[live + step])]
+                i, j, apart = alike(live, live + step)
+                if nearest:
+                    note(i, j, apart)
+                elif len(i):
+                    yield {"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])}
             if nearest:
+                starts = list_starts(shingle, part)
+                sizes = np.diff(np.r_[starts, len(n)])
+                long = np.flatnonzero(np.repeat(sizes > NEIGHBOURS, sizes))
+                start, size = np.repeat(starts, sizes)[long], np.repeat(sizes, sizes)[long]
+                for k in range(NEIGHBOURS if len(long) else 0):
+                    note(*alike(long, start + k * size // NEIGHBOURS))
                 found = best < np.iinfo(np.int64).max
+                alone = long[~found[long]]
+                found[alone], partner[alone] = True, node[alone]
                 yield {"a": np.minimum(node[found], partner[found]), "b": np.maximum(node[found], partner[found])}
-
-        def each():
-            rest: list[pa.RecordBatch] = []
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                shingle = batch["shingle"].to_numpy()
-                start = int(np.searchsorted(shingle, shingle[-1]))
-                if start or (rest and rest[-1]["shingle"][0].as_py() != shingle[0]):
-                    yield from compared(pa.Table.from_batches([*rest, batch.slice(0, start)]))
-                    rest = []
-                rest.append(batch.slice(start))
-            if rest:
-                yield from compared(pa.Table.from_batches(rest))
-        return batched(each())
+        return batched(pairs for table in _whole_lists(batches) for pairs in compared(table))
     return near
 
 
@@ -186,9 +250,10 @@ def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packer = zstandard.ZstdCompressor(level=3)
     for batch in batches:
-        texts = [zstandard.compress(t.encode("utf-8", "surrogatepass"), 1) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(texts, pa.binary())], names=["node", "text"])
+        texts = [packer.compress((t or "").encode("utf-8", "surrogatepass")) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["key"], pa.array(texts, pa.binary())], names=["key", "text"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +284,17 @@ def link_groups(documents: DataFrame) -> DataFrame:
     order = np.argsort(frequent)
     model = spark.sparkContext.broadcast((frequent[order], np.array([r.times for r in common], dtype=np.int64)[order]))
 
-    postings = texts.select("text").mapInArrow(_postings(model), "shingle long, node long, n int, at int")
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("shingle")
-    index = postings.join(shared, "shingle", "left_semi").dropDuplicates(["shingle", "node"]).checkpoint()
+    def in_lists(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(*keys).sortWithinPartitions(*keys, "n", "node")
+
+    postings = "shingle long, node long, n int, at int"
+    index = in_lists(texts.select("text").mapInArrow(_postings(model), postings), "shingle").mapInArrow(_shared, postings).checkpoint()
     nodes = summary.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).checkpoint()
 
     def candidates(groups: DataFrame, nearest: bool) -> DataFrame:
-        lists = index.join(groups.join(nodes.select("node", "sketch"), "node"), "node").repartition("shingle").sortWithinPartitions("shingle", "n", "node")
+        rows = index.join(groups, "node").select("shingle", "node", "n", "at", "group")
+        open_ = rows.withColumn("part", F.lit(0).cast("long")) if nearest else in_lists(rows, "shingle").mapInArrow(_undecided, f"{postings}, group long, part long")
+        lists = in_lists(open_.join(nodes.select("node", "sketch"), "node"), "shingle", "part")
         return lists.mapInArrow(_near_in_lists(nearest), "a long, b long").distinct()
 
     def both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -238,11 +307,11 @@ def link_groups(documents: DataFrame) -> DataFrame:
         likely = both_ends(pairs, nodes.select("node", "n", "fine")).mapInArrow(_may_link, "a long, b long")
         return both_ends(likely, wanted).mapInArrow(_verify, "a long, b long").toDF("src", "dst")
 
-    pairs = candidates(nodes.select("node", F.col("node").alias("group")), nearest=True).checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = (texts.join(nodes.join(ends, "node").select("node", "key"), "key")
-              .groupBy("key", "node").agg(F.first("text").alias("text"))
-              .mapInArrow(_compressed, "node long, text binary").checkpoint())
+    met = candidates(nodes.select("node", F.col("node").alias("group")), nearest=True).checkpoint()
+    pairs = met.where("a <> b")
+    ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = (texts.mapInArrow(_compressed, "key long, text binary").join(nodes.join(ends, "node").select("node", "key"), "key")
+              .groupBy("key", "node").agg(F.first("text").alias("text")).select("node", "text").checkpoint())
     links = verified(pairs).checkpoint()
     labels = connected_components(ends, links)
     rest = candidates(labels.withColumnRenamed("label", "group"), nearest=False).join(pairs, ["a", "b"], "left_anti")

@@ -2,7 +2,10 @@
 
 import random
 import re
+import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerolake.llm import set_join
@@ -56,5 +59,36 @@ def test_matches_brute_force(spark, monkeypatch, frequent):
         assert got[i] == (expected if expected[0] else (0, ids[i])), i
 
 
+def test_long_lists_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK", 16)
+    monkeypatch.setattr(set_join, "NEIGHBOURS", 4)
+    rng = random.Random(8)
+    words = ["w%d" % i for i in range(60)]
+    texts = []
+    for i in range(300):
+        copy = list(words)
+        for at in rng.sample(range(60), rng.randrange(3)):
+            copy[at] = "x%d" % rng.randrange(10 ** 6)
+        texts.append(" ".join(copy + ["y%d" % rng.randrange(10 ** 6) for _ in range(rng.randrange(0, 60, 20))]))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(df).collect()}
+    assert [got[i] for i in range(300)] == brute_force(list(range(300)), texts)
+
+
+def test_a_list_of_similar_sets_takes_time_by_its_length():
+    def met(n):
+        rng = np.random.default_rng(1)
+        sketch = [rng.bytes(8) + b"\0" * 56 for _ in range(n)]
+        lists = pa.RecordBatch.from_pydict({
+            "shingle": np.zeros(n, np.int64), "part": np.zeros(n, np.int64), "node": np.arange(n), "group": np.arange(n),
+            "n": np.full(n, 500), "at": np.zeros(n, np.int64), "sketch": pa.array(sketch, pa.binary())})
+        start = time.process_time()
+        pairs = sum(b.num_rows for b in set_join._near_in_lists(True)(iter([lists])))
+        assert pairs == n
+        return time.process_time() - start
+    met(5_000)
+    assert met(100_000) < 30 * max(met(10_000), 0.05)
+
+
 def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
