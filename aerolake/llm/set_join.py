@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.rows import batched, packed, rows
-from aerolake.llm.shingles import shingle_set
+from aerolake.llm.shingles import mix, shingle_set
+from aerolake.operators.dimensions import bounded_side
 from aerolake.operators.graph import connected_components
 from aerolake.sources.tables import read_table
 from aerolake.sources.workspace import shared_dir
@@ -41,6 +42,8 @@ SKETCH = 8
 NEIGHBOURS = 32
 #: Sets of a list that are compared in one place.
 BLOCK = 2048
+#: Sets in one piece of a stored list.
+PIECE = 64
 
 
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
@@ -147,14 +150,29 @@ def list_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]) if len(keys[0]) else np.zeros(0, dtype=np.int64)
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index rows without repeated ones and without lists of a single set."""
+def _member_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index lists of several sets, in pieces. Lists of the same sets have the same name and keys."""
     for table in _whole_lists(batches):
         shingle, node = table["shingle"].to_numpy(), table["node"].to_numpy()
-        first = np.r_[True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])][:len(node)]
+        if not len(node):
+            continue
+        first = np.r_[True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])]
+        starts = list_starts(shingle)
+        sizes = np.diff(np.r_[starts, len(node)])
+        keep = np.flatnonzero(first & np.repeat(np.add.reduceat(first, starts, dtype=np.int64) > 1, sizes))
+        if not len(keep):
+            continue
+        table, shingle, node = table.take(pa.array(keep)), shingle[keep], node[keep]
         starts = list_starts(shingle)
-        sets = np.add.reduceat(first, starts, dtype=np.int64) if len(starts) else starts
-        yield from table.filter(pa.array(first & np.repeat(sets > 1, np.diff(np.r_[starts, len(node)])))).combine_chunks().to_batches()
+        names = np.add.reduceat(mix(node.view(np.uint64)), starts)
+        sizes = np.diff(np.r_[starts, len(node)])
+        place = np.arange(len(node)) - np.repeat(starts, sizes)
+        pieces = np.flatnonzero(place % PIECE == 0)
+        name = np.repeat(names, sizes)[pieces]
+        ends = pa.array(np.r_[pieces, len(node)].astype(np.int32))
+        members = [pa.ListArray.from_arrays(ends, table[c].combine_chunks()) for c in ("at", "node", "n")]
+        found = [pa.array(x.view(np.int64)) for x in (mix(name + place[pieces].astype(np.uint64)), name)]
+        yield from pa.Table.from_arrays([*found, *members], names=["key", "list", "at", "node", "n"]).to_batches(max_chunksize=10_000)
 
 
 def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,13 +305,18 @@ def link_groups(documents: DataFrame) -> DataFrame:
     def in_lists(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.repartition(*keys).sortWithinPartitions(*keys, "n", "node")
 
-    postings = "shingle long, node long, n int, at int"
-    index = in_lists(texts.select("text").mapInArrow(_postings(model), postings), "shingle").mapInArrow(_shared, postings).checkpoint()
+    # Similar sets share many shingles, so most lists repeat another. Of equal lists the one whose
+    # shingle comes first in the common order stays, where all its sets have their smallest places.
+    postings = in_lists(texts.select("text").mapInArrow(_postings(model), "shingle long, node long, n int, at int"), "shingle")
+    lists = postings.mapInArrow(_member_lists, "key long, list long, at array<int>, node array<long>, n array<int>")
+    index = (lists.groupBy("key").agg(F.min(F.struct("at", "node", "n", "list")).alias("one"))
+             .select(F.col("one.list").alias("shingle"), F.explode(F.arrays_zip("one.node", "one.n", "one.at")).alias("set"))
+             .select("shingle", "set.node", "set.n", "set.at").checkpoint())
     nodes = summary.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).checkpoint()
 
     def candidates(groups: DataFrame, nearest: bool) -> DataFrame:
         rows = index.join(groups, "node").select("shingle", "node", "n", "at", "group")
-        open_ = rows.withColumn("part", F.lit(0).cast("long")) if nearest else in_lists(rows, "shingle").mapInArrow(_undecided, f"{postings}, group long, part long")
+        open_ = rows.withColumn("part", F.lit(0).cast("long")) if nearest else in_lists(rows, "shingle").mapInArrow(_undecided, "shingle long, node long, n int, at int, group long, part long")
         lists = in_lists(open_.join(nodes.select("node", "sketch"), "node"), "shingle", "part")
         return lists.mapInArrow(_near_in_lists(nearest), "a long, b long").distinct()
 
@@ -304,15 +327,16 @@ def link_groups(documents: DataFrame) -> DataFrame:
         return pairs
 
     def verified(pairs: DataFrame) -> DataFrame:
-        likely = both_ends(pairs, nodes.select("node", "n", "fine")).mapInArrow(_may_link, "a long, b long")
-        return both_ends(likely, wanted).mapInArrow(_verify, "a long, b long").toDF("src", "dst")
+        likely = both_ends(pairs, nodes.select("node", "n", "fine")).mapInArrow(_may_link, "a long, b long").checkpoint()
+        wanted = nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "key")
+        held = (texts.mapInArrow(_compressed, "key long, text binary").join(bounded_side(wanted), "key")
+                .groupBy("node").agg(F.first("text").alias("text")))
+        return both_ends(likely, held).mapInArrow(_verify, "a long, b long").toDF("src", "dst").checkpoint()
 
     met = candidates(nodes.select("node", F.col("node").alias("group")), nearest=True).checkpoint()
     pairs = met.where("a <> b")
     ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = (texts.mapInArrow(_compressed, "key long, text binary").join(nodes.join(ends, "node").select("node", "key"), "key")
-              .groupBy("key", "node").agg(F.first("text").alias("text")).select("node", "text").checkpoint())
-    links = verified(pairs).checkpoint()
+    links = verified(pairs)
     labels = connected_components(ends, links)
     rest = candidates(labels.withColumnRenamed("label", "group"), nearest=False).join(pairs, ["a", "b"], "left_anti")
     labels = connected_components(ends, links.unionByName(verified(rest)))
