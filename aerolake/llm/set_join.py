@@ -47,11 +47,11 @@ PIECE = 64
 
 
 def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """Bits, two or more for each element: one for each low part of a hash, flipped by every element.
+    """Bits, one or two for each element: one for each low part of a hash, flipped by every element.
 
     Two sketches of a length differ in no more bits than the sets have elements apart.
     """
-    width = max(64 * SKETCH, 1 << (2 * len(shingles)).bit_length())
+    width = max(64 * SKETCH, 1 << len(shingles).bit_length())
     bits = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
@@ -314,10 +314,8 @@ def link_groups(documents: DataFrame) -> DataFrame:
              .select("shingle", "set.node", "set.n", "set.at").checkpoint())
     nodes = summary.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).checkpoint()
 
-    def candidates(groups: DataFrame, nearest: bool) -> DataFrame:
-        rows = index.join(groups, "node").select("shingle", "node", "n", "at", "group")
-        open_ = rows.withColumn("part", F.lit(0).cast("long")) if nearest else in_lists(rows, "shingle").mapInArrow(_undecided, "shingle long, node long, n int, at int, group long, part long")
-        lists = in_lists(open_.join(nodes.select("node", "sketch"), "node"), "shingle", "part")
+    def candidates(rows: DataFrame, nearest: bool) -> DataFrame:
+        lists = in_lists(rows.join(nodes.select("node", "sketch"), "node"), "shingle", "part")
         return lists.mapInArrow(_near_in_lists(nearest), "a long, b long").distinct()
 
     def both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -333,12 +331,14 @@ def link_groups(documents: DataFrame) -> DataFrame:
                 .groupBy("node").agg(F.first("text").alias("text")))
         return both_ends(likely, held).mapInArrow(_verify, "a long, b long").toDF("src", "dst").checkpoint()
 
-    met = candidates(nodes.select("node", F.col("node").alias("group")), nearest=True).checkpoint()
+    met = candidates(index.select("*", F.col("node").alias("group"), F.lit(0).cast("long").alias("part")), nearest=True).checkpoint()
     pairs = met.where("a <> b")
     ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = verified(pairs)
     labels = connected_components(ends, links)
-    rest = candidates(labels.withColumnRenamed("label", "group"), nearest=False).join(pairs, ["a", "b"], "left_anti")
+    grouped = index.join(labels.withColumnRenamed("label", "group"), "node").select("shingle", "node", "n", "at", "group")
+    undecided = in_lists(grouped, "shingle").mapInArrow(_undecided, "shingle long, node long, n int, at int, group long, part long")
+    rest = candidates(undecided, nearest=False).join(pairs, ["a", "b"], "left_anti")
     labels = connected_components(ends, links.unionByName(verified(rest)))
     return sets.join(labels, "node", "left").select("key", "n", "node", F.coalesce("label", "node").alias("label"))
 
