@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +21,8 @@ from aerolake.llm.rows import packed, unpacked
 from aerolake.sources.tables import read_table
 
 WORD = regex.compile(r"\p{L}+")
-#: Features of a model; fewest labelled texts that hold one; labelled texts that weights are fitted to.
-FEATURES, LEAST, SAMPLE = 4096, 4, 50_000
+#: Features of a model; fewest labelled texts that hold one; labelled texts that a model is fitted to.
+FEATURES, LEAST, SAMPLE = 4096, 4, 100_000
 
 
 class Model(NamedTuple):
@@ -99,29 +99,32 @@ def fit(grades: np.ndarray, row: np.ndarray, at: np.ndarray, value: np.ndarray,
     return weights, thresholds
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE, severe: int | None = None) -> Model:
+def train(labelled: DataFrame) -> Model:
     """Learn from (text, grade); grades are whole numbers from 0, null ones are left out.
 
-    severe: where labels only say whether a text is toxic, its grade is raised from 1 to 2 if it
-    uses the chosen features at least so often.
-
-    Features are chosen over all labelled texts, weights fitted to at most ``sample`` of them.
+    Texts become sparse features where they are read, and only those are gathered: leave no more
+    than some hundred thousand rows, as ``labelled_sample`` does.
     """
     usable = labelled.where("grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
     features = {f: i for i, f in enumerate(select_features(usable))}
-    rows = (usable.orderBy(F.xxhash64("text", F.lit(1))).limit(sample)
-            .mapInArrow(_vector(features), "grade int, at array<int>, times array<int>").toArrow())
+    rows = usable.mapInArrow(_vector(features), "grade int, at array<int>, times array<int>").toArrow()
     grades = np.array(rows["grade"].to_pylist(), dtype=np.int64)
     held = [np.array(x, dtype=np.int64) for x in rows["at"].to_pylist()]
-    if severe is not None:
-        uses = np.array([sum(x) for x in rows["times"].to_pylist()], dtype=np.int64)
-        grades[(grades == 1) & (uses >= severe)] = 2
     row = np.repeat(np.arange(len(held)), [len(x) for x in held])
     at = np.concatenate([*held, np.zeros(0, dtype=np.int64)])
     value = np.log1p(np.concatenate([*map(np.array, rows["times"].to_pylist()), np.zeros(0)]).astype(np.float64))
     return Model(features, *fit(grades, row, at, value, len(features)))
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, grade: Column, sample: int = SAMPLE) -> DataFrame:
+    """(text, grade) of at most ``sample`` labels, drawn by a hash of their doc_id.
+
+    The labels are drawn first and then sent to the texts, so no text is moved.
+    """
+    drawn = labels.select("doc_id", grade.alias("grade")).where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "grade").limit(sample)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "grade")
+
+
 def _grade(shared):
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -149,8 +152,12 @@ def grade_texts(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: expected severity, grade (0 clean, 1 toxic, 2 toxic throughout) and ``toxic``."""
-    documents, labels = read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels")
-    labelled = documents.join(labels.select("doc_id", F.col("toxic").alias("grade")), "doc_id").select("text", "grade")
-    found = grade_texts(documents, train(labelled, severe=8)).drop("text")
-    return found.withColumn("toxic", F.col("grade") > 0)
+    """Per document: expected severity, grade and ``toxic``.
+
+    Labels say whether a text is toxic and whether it is of use. Grade 1 is a toxic text that is of
+    use otherwise, grade 2 one that is not.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).when(F.col("toxic") == 0, 0)
+    labelled = labelled_sample(documents, read_table(spark, folder, "labels"), grade)
+    return grade_texts(documents, train(labelled)).drop("text").withColumn("toxic", F.col("grade") > 0)
