@@ -32,3 +32,12 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert {r.text for r in clean.collect()} == {t for _, t in rows if leak not in t} - {text("near") + " end"}
     wordless = spark.createDataFrame([(None, None, 0), (1, " ", 1), (1, " ", 1)], docs.schema)
     assert corpus_pipeline.keep_one_of_each_group(spark, wordless, str(tmp_path)).count() == 3
+
+
+def test_columns_named_like_results_stay_as_they_are(spark):
+    texts = [f"The river town number {i} has a market with apples, bread and cheese on day {i * 7}" for i in range(30)]
+    docs = spark.createDataFrame([(i, t, "en", 7.5, "x", -i) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, score double, `a.b` string, n_words long")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, docs.collect()))
