@@ -6,7 +6,7 @@ under the cluster's shared folder, and the next stage reads it from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.language import identify, train
@@ -18,10 +18,16 @@ from aerolake.sources.tables import read_table
 from aerolake.sources.workspace import fresh_path
 
 
+def others(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that none clashes with what an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters, and those in which no language has half of the letters."""
     model = train(docs.where("lang is not null and text is not null").select("text", "lang"))
-    return identify(docs, model).where("lang_pred <> 'und' and score >= 0.5").select(*docs.columns)
+    known = identify(docs.select(others(docs), "text"), model).where("lang_pred <> 'und' and score >= 0.5")
+    return known.select(*[F.col("text" if c == "text" else f"others.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that other documents hold too, and drop texts of which nothing is left."""
-    kept = remove_repeats(docs).where("n_words > n_removed")
+    kept = remove_repeats(docs.select(others(docs), "text")).where("n_words > n_removed")
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return kept.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return kept.select(*[(changed[c] if c in changed else F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
