@@ -29,8 +29,8 @@ WIDTH, LEXICON = 1 << 17, 300
 SAMPLE, TOTAL, STEP = 400, 25_600, 20_000
 #: Characters of a training text; longer ones are cut into pieces.
 PIECE = 20_000
-#: Languages up to which forward-backward multiplies matrices, which takes their number cubed.
-FEW = 16
+#: Words after which a text is cut for forward-backward, and words that are labelled at a time.
+STRETCH, TOGETHER = 512, 300_000
 #: Parts, by a hash of the text, that a language's texts are drawn from, so that no task ranks them all.
 DRAWS = 16
 
@@ -76,49 +76,66 @@ class Model:
         return np.array([known[w] for w in distinct])[codes]
 
 
-def products(steps: np.ndarray) -> np.ndarray:
-    """Running products of a row of matrices, each scaled to a largest entry of one."""
-    n = len(steps)
-    if n == 1:
-        return steps
-    half = steps[0:n - 1:2] @ steps[1:n:2]
-    half /= half.max(axis=(1, 2), keepdims=True)
-    done = products(half)
-    out = np.empty_like(steps)
-    out[0], out[1::2] = steps[0], done[:n // 2]
-    out[2::2] = done[:(n - 1) // 2] @ steps[2::2]
-    return out / out.max(axis=(1, 2), keepdims=True)
+def marginals(scores: np.ndarray, transitions: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """Probability of each label for each word, by forward-backward over many texts at once.
 
-
-def marginals(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of each label for each word, by forward-backward.
-
-    The recursions are products of one small matrix for each word, formed pairwise, so that a
-    text of n words takes log n array operations. With many labels it goes word by word.
+    ``sizes`` says how many words each text has, none of them zero; by default all words are one text.
+    Texts are cut into stretches, and all stretches advance together, a word at a time. What
+    enters a stretch from its neighbours comes from the matrix that each stretch of a longer text stands for.
     """
+    count = scores.shape[1]
+    sizes = np.array([len(scores)]) if sizes is None else sizes
     emit = np.exp(np.clip(scores - scores.max(axis=1, keepdims=True), -60, 0)).astype(np.float64)
-    if len(emit) == 1:
-        return emit / emit.sum()
     step = np.exp(transitions)
-    if emit.shape[1] > FEW:
-        alpha, beta = emit.copy(), np.ones_like(emit)
-        for i in range(1, len(emit)):
-            alpha[i] *= alpha[i - 1] @ step
-            alpha[i] /= alpha[i].max()
-            beta[-i - 1] = step @ (emit[-i] * beta[-i])
-            beta[-i - 1] /= beta[-i - 1].max()
-        both = alpha * beta
-        return both / both.sum(axis=1, keepdims=True)
-    forward = products(step[None] * emit[1:, None, :])
-    alpha = np.r_[emit[:1], np.einsum("i,nij->nj", emit[0], forward)]
-    back = products((step[None] * emit[1:, None, :])[::-1].transpose(0, 2, 1))
-    beta = np.r_[back.sum(axis=1)[::-1], np.ones((1, emit.shape[1]))]
-    both = alpha * beta
-    return both / both.sum(axis=1, keepdims=True)
+    parts = -(-sizes // STRETCH)
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start = np.repeat(np.cumsum(sizes) - sizes, parts) + place * STRETCH
+    length = np.minimum(STRETCH, np.repeat(np.cumsum(sizes), parts) - start)
+    before, after = np.ones((len(start), count)), np.ones((len(start), count))
+
+    long = np.flatnonzero(np.repeat(parts, parts) > 1)
+    if len(long):
+        whole = np.zeros((len(start), count, count))
+        whole[long] = _transfers(emit, step, start[long], length[long])
+        turns = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
+        for at in turns[1:]:
+            before[at] = _scaled(np.einsum("ni,nij->nj", before[at - 1], whole[at - 1]) @ step)
+        for at in turns[:0:-1]:
+            after[at - 1] = _scaled(np.einsum("nij,nj->ni", whole[at], after[at]) @ step.T)
+
+    order = np.argsort(-length, kind="stable")
+    start, before, after = start[order], before[order], after[order]
+    reach = np.searchsorted(-length[order], -np.arange(length.max()))
+    both = np.empty_like(emit)
+    for i, n in enumerate(reach):
+        at = start[:n] + i
+        both[at] = now = _scaled(before[:n] * emit[at])
+        before[:n] = now @ step
+    for i, n in reversed(list(enumerate(reach))):
+        at = start[:n] + i
+        both[at] *= after[:n]
+        after[:n] = _scaled((emit[at] * after[:n]) @ step.T)
+    return _scaled(both)
+
+
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / (rows @ np.ones(rows.shape[1]))[:, None]
+
+
+def _transfers(emit: np.ndarray, step: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """For each stretch, the product of its words' matrices, up to a factor."""
+    count = len(step)
+    order = np.argsort(-length, kind="stable")
+    out = np.tile(np.eye(count), (len(start), 1, 1))
+    for i, n in enumerate(np.searchsorted(-length[order], -np.arange(length.max()))):
+        moved = out[:n] if i == 0 else (out[:n].reshape(-1, count) @ step).reshape(n, count, count)
+        moved = moved * emit[start[order[:n]] + i][:, None, :]
+        out[:n] = moved / moved.max(axis=(1, 2), keepdims=True)
+    return out[np.argsort(order)]
 
 
 def words_of(text: str | None) -> list[str]:
-    return [w.lower() for w in WORD.findall(text or "")]
+    return " ".join(WORD.findall(text or "")).lower().split()
 
 
 def fit(texts: list[tuple[str, str]], rounds: int = 3, rate: float = 0.5, seed: int = 0) -> Model:
@@ -185,22 +202,39 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     return fit([(r.text, r.lang) for r in drawn.collect()])
 
 
+def shares(texts: list[list[str]], model: Model) -> np.ndarray:
+    """For each text, the share of its letters expected in each language; 0 without words."""
+    sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    out = np.zeros((len(texts), max(1, len(model.labels))))
+    filled = np.flatnonzero(sizes)
+    if len(filled) and model.labels:
+        words = [w for ws in texts for w in ws]
+        letters = np.fromiter(map(len, words), dtype=np.float64, count=len(words))[:, None]
+        first = (np.cumsum(sizes) - sizes)[filled]
+        expected = np.add.reduceat(letters * marginals(model.scores(words), model.transitions, sizes[filled]), first)
+        out[filled] = expected / np.add.reduceat(letters, first)
+    return out
+
+
 def _label(model):
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crf = model.value
+        names = np.array([*crf.labels, "und"], dtype=object)
+
+        def found(texts: Iterator[tuple]) -> Iterator[np.ndarray]:
+            held, size = [], 0
+            for (text,) in texts:
+                held.append(words_of(text))
+                size += len(held[-1])
+                if size >= TOGETHER:
+                    yield shares(held, crf)
+                    held, size = [], 0
+            yield shares(held, crf)
         for batch in batches:
-            found, scores = [], []
-            for (text,) in rows([pa.RecordBatch.from_arrays([batch["text"]], names=["text"])]):
-                words = words_of(text)
-                if not words or not crf.labels:
-                    found.append("und")
-                    scores.append(0.0)
-                    continue
-                letters = np.fromiter(map(len, words), dtype=np.float64, count=len(words))
-                share = letters @ marginals(crf.scores(words), crf.transitions) / letters.sum()
-                found.append(crf.labels[int(share.argmax())])
-                scores.append(min(1.0, float(share.max())))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+            share = np.concatenate(list(found(rows([batch.select(["text"])]))))
+            best = share.max(axis=1)
+            labels = names[np.where(best > 0, share.argmax(axis=1), len(crf.labels))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(labels, pa.string()), pa.array(np.minimum(best, 1.0))],
                                              names=[*batch.schema.names, "lang_pred", "score"])
     return label
 

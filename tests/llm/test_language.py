@@ -4,6 +4,7 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 
 from aerolake.llm import language
 from aerolake.llm.language import document_languages, fit, identify, marginals, train
@@ -47,9 +48,12 @@ def test_many_languages_long_texts_and_long_words(spark):
     assert len(model.features(["a" * 100 + "xyz"])[0]) > len(model.features(["a" * 100])[0])
 
 
-def test_word_by_word_gives_the_same(monkeypatch):
+@pytest.mark.parametrize("count", [2, 5, 30])
+def test_texts_together_as_each_alone(monkeypatch, count):
     rng = np.random.default_rng(2)
-    scores, steps = rng.normal(size=(40, 5)), rng.normal(size=(5, 5))
-    want = marginals(scores, steps)
-    monkeypatch.setattr(language, "FEW", 2)
-    assert np.allclose(marginals(scores, steps), want)
+    sizes = np.array([1, 40, 7, 8, 9, 1, 23, 16])
+    scores, steps = 9 * rng.normal(size=(sizes.sum(), count)), rng.normal(size=(count, count))
+    alone = np.concatenate([marginals(s, steps) for s in np.split(scores, np.cumsum(sizes)[:-1])])
+    for stretch in (1, 3, 8, 512):
+        monkeypatch.setattr(language, "STRETCH", stretch)
+        assert np.allclose(marginals(scores, steps, sizes), alone)
