@@ -9,6 +9,7 @@ number has a bound, are looked up in the tasks instead, so that no key of the jo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,10 +32,11 @@ BIGRAM = 0.7
 
 
 class Model(NamedTuple):
-    """Losses of the bigrams (gram, times, target, background), and the uses from which one is frequent."""
+    """Losses of the bigrams (gram, times, target, background), the uses from which one is frequent, and the loss of a new one."""
 
     losses: DataFrame
     frequent: float
+    new: float
 
 
 def bigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +94,8 @@ def train(documents: DataFrame) -> Model:
     (pairs.join(befores, "before", "left").join(words, "word", "left").crossJoin(F.broadcast(whole))
      .select("gram", F.col("background").alias("times"), *[loss(c).alias(c) for c in sides]).write.parquet(path))
     losses = documents.sparkSession.read.parquet(path)
-    return Model(losses, max(LEAST, (losses.agg(F.sum("times")).first()[0] or 0) / FREQUENT))
+    uses = losses.agg(F.sum("times")).first()[0] or 0
+    return Model(losses, max(LEAST, uses / FREQUENT), math.log(uses + 1))
 
 
 def _text_bigrams(frequent):
@@ -118,7 +121,8 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
 
     The lower the difference, the more a text reads like the target. Words are runs without ASCII
     white space, A-Z lower-cased. Null and empty texts have no tokens and 0 everywhere. The
-    columns replace namesakes. The model must have been trained on all of the texts.
+    columns replace namesakes. A bigram that no text of the model has speaks for neither side: both
+    losses are that of a word without any use.
     """
     top = model.losses.where(F.col("times") >= model.frequent).toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
@@ -128,7 +132,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     parts = documents.select(F.xxhash64("text").alias("key"), "text").mapInArrow(
         _text_bigrams(frequent), "key long, gram long, times long, target double, background double")
     others = model.losses.where(F.col("times") < model.frequent).select("gram", F.col("target").alias("t"), F.col("background").alias("b"))
-    total = lambda side, one: F.sum(F.when(F.isnan(side), F.col("times") * F.col(one)).otherwise(F.col(side)))
+    total = lambda side, one: F.sum(F.when(F.isnan(side), F.col("times") * F.coalesce(one, F.lit(model.new))).otherwise(F.col(side)))
     # Equal texts share a key; each has one row with sums, so these are counted to divide by.
     texts, mean = F.count_if(~F.isnan("target")), F.greatest(F.sum("times"), F.lit(1))
     key = max(documents.columns, key=len) + "_key"

@@ -2,9 +2,10 @@
 
 Everything is a built-in DataFrame function. Windows as long as an item are laid where a document
 shares a five-word shingle with it, since no similar window lies elsewhere. Each window gets a
-64-bit SimHash of its words. Fingerprints are cut into one block more than the allowed radius, so
-two within the radius agree on a block: joining on blocks finds them all. The pairs found are
-then compared exactly, by the Jaccard similarity of their shingles, weighted or plain.
+64-bit SimHash of its words. Fingerprints are cut into four blocks of 16 bits. Of two within a
+radius of 15, at least one block differs in three bits or fewer, so items are listed under all such
+neighbours of their blocks: joining on blocks finds all within the radius, and few others. The pairs
+found are then compared exactly, by the Jaccard similarity of their shingles, weighted or plain.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.rows import packed, unpacked
 from aerolake.sources.tables import read_table
+from aerolake.sources.workspace import fresh_path
 
 #: Largest Hamming distance of SimHashes to compare. Texts similar by three quarters of their
 #: shingles differ in one word of 35, and so by about 5 bits of 64.
 RADIUS = 15
-#: Item shingles up to which their table is broadcast; a larger one is joined by a shuffle.
+#: Blocks that a fingerprint is cut into.
+BLOCKS = 4
+#: Rows up to which a table made from the items is broadcast; a larger one is joined by a shuffle.
 SMALL = 2_000_000
 
 
@@ -40,12 +45,23 @@ def _fingerprints(windows: DataFrame) -> DataFrame:
             .withColumns({"print": F.expr(SIMHASH), "shingles": F.array_distinct(F.expr(SHINGLES))}).drop("hashes", "words"))
 
 
-def _blocks(radius: int) -> Column:
-    """Each block of the fingerprint with its number."""
-    edges = [64 * b // (radius + 1) for b in range(radius + 2)]
-    cut = [F.struct(F.lit(b).alias("b"), F.shiftrightunsigned(F.shiftleft("print", 64 - hi), 64 - hi + lo).alias("bits"))
-           for b, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False))]
-    return F.explode(F.array(*cut)).alias("block")
+def _blocks() -> Column:
+    """Each block of the fingerprint, with its number above its bits."""
+    bits = 64 // BLOCKS
+    return F.explode(F.array(*[F.shiftrightunsigned("print", b * bits).bitwiseAND((1 << bits) - 1) + (b << bits)
+                               for b in range(BLOCKS)])).alias("block")
+
+
+def _changes(radius: int) -> list[int]:
+    """Bits in which a block may differ if no other block differs in fewer."""
+    return [x for x in range(1 << 64 // BLOCKS) if x.bit_count() <= radius // BLOCKS]
+
+
+def _first_block(differing: Column, radius: int) -> Column:
+    """The first block with so few differing bits that two fingerprints meet in it, so that they meet once."""
+    bits = 64 // BLOCKS
+    few = [F.bit_count(F.shiftrightunsigned(differing, b * bits).bitwiseAND((1 << bits) - 1)) <= radius // BLOCKS for b in range(BLOCKS)]
+    return F.coalesce(*[F.when(x, F.lit(b)) for b, x in enumerate(few)])
 
 
 def _item_table(items: DataFrame) -> DataFrame:
@@ -68,18 +84,17 @@ def find_leaks(documents: DataFrame, items: DataFrame, similarity: float = 0.75,
     ``start`` and ``length`` in words, and ``similarity``; namesakes in ``documents`` are replaced.
     Case, punctuation and spacing do not count. The similarity is the greater of two: one where a
     shingle that k item texts share weighs 1 / k and all others 1, so that a common template does
-    not hide a match of the rest, and the plain one, so that it does not hide a near copy. Items of fewer than five words, null texts and empty tables match nothing; equal
-    rows are all returned.
+    not hide a match of the rest, and the plain one, so that it does not hide a near copy. Items of
+    fewer than five words, null texts and empty tables match nothing; equal rows are all returned.
     """
     places = (items.select(_words("text").alias("words")).select(F.size("words").alias("length"),
                                                                 F.posexplode(F.expr(SHINGLES)).alias("at", "shingle")).distinct())
-    small = places.limit(SMALL + 1).count() <= SMALL
-    near = F.broadcast if small else (lambda df: df)
+    near = lambda df, rows: F.broadcast(df) if rows <= SMALL else df
     key = F.xxhash64("text").alias("key")
 
     shared = (documents.select(key, _words("text").alias("words"))
               .select("key", F.size("words").alias("n"), F.posexplode(F.expr(SHINGLES)).alias("pos", "shingle"))
-              .join(near(places), "shingle"))
+              .join(near(places, places.limit(SMALL + 1).count()), "shingle"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("n") - F.col("length")))
     laid = shared.select("key", start.alias("start"), "length").groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"))
@@ -89,10 +104,18 @@ def find_leaks(documents: DataFrame, items: DataFrame, similarity: float = 0.75,
         .select("key", "all", F.explode("windows").alias("w"))
         .select("key", "w.start", "w.length", F.slice("all", F.col("w.start") + 1, F.col("w.length")).alias("words")))
 
-    bank = _item_table(items)
-    pairs = (windows.select("*", _blocks(radius))
-             .join(near(bank.select("item_id", "bank", F.col("print").alias("item_print"), _blocks(radius))), "block")
-             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
+    path = fresh_path(documents.sparkSession, "benchmark-items")
+    _item_table(items).withColumnRenamed("print", "item_print").write.parquet(path)
+    bank = documents.sparkSession.read.parquet(path)
+    prints, held = bank.agg(F.count("*"), F.coalesce(F.sum(F.size("bank")), F.lit(0))).first()
+    changes = _changes(radius)
+    listed = (bank.select("item_print", F.col("item_print").alias("print")).distinct().select("item_print", _blocks())
+              .select("item_print", F.explode(F.lit(changes)).alias("change"), "block")
+              .select("item_print", F.col("block").bitwiseXOR(F.col("change")).alias("block")))
+    differing = F.col("print").bitwiseXOR(F.col("item_print"))
+    pairs = (windows.select("*", _blocks()).join(near(listed, prints * BLOCKS * len(changes)), "block")
+             .where((F.bit_count(differing) <= radius) & (_first_block(differing, radius) == F.shiftright("block", 64 // BLOCKS)))
+             .join(near(bank.drop("length"), held), "item_print"))
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda s, x: s + x["weight"])
     both = F.filter("bank", lambda x: F.array_contains("shingles", x["shingle"]))
     weighted = total(F.col("both")) / (total(F.col("bank")) + F.size("shingles") - F.size("both"))
@@ -103,9 +126,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, similarity: float = 0.75,
             .agg(F.max(F.struct("similarity", -F.col("start"), -F.col("length"))).alias("best"))
             .select("key", "item_id", (-F.col("best.col2")).alias("start"), (-F.col("best.col3")).alias("length"), "best.similarity"))
     results = ["item_id", "start", "length", "similarity"]
-    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ["text", *results]]
-    found = documents.select(F.struct(F.lit(0).alias("none"), *kept).alias("row"), key).join(best, "key")
-    return found.select("row.*", *results).drop("none")
+    found = documents.select(packed(documents, ["text", *results]), key).join(best, "key")
+    return unpacked(found.select("row", *results))
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,11 +63,12 @@ def find_exponent(sources: DataFrame, budget: float | None, entropy: float | Non
 
 
 def mix_sources(documents: DataFrame, budget: float | None = None, entropy: float | None = 0.95,
-                repeats: float | None = None, seed: int = 0) -> DataFrame:
+                repeats: float | None = 4.0, seed: int = 0) -> DataFrame:
     """The mix as a reading list: a row for each reading of a document, without its text.
 
-    budget: tokens of the mix; the corpus's own number if None. ``repeats`` sets the weights if it
-    is given, else ``entropy``; see find_exponent. Adds ``n_tokens``, ``weight`` (the source's),
+    budget: tokens of the mix; the corpus's own number if None. The weights have the entropy asked
+    for unless a source would then be read more than ``repeats`` times: the limit goes first, so that
+    a tiny source is not read without end. Either may be None; see find_exponent. Adds ``n_tokens``, ``weight`` (the source's),
     ``pass`` (from 1) and ``place`` in [0, 1), by which to sort the whole mix: every source is
     spread evenly over it. Added columns replace namesakes. A null source is a source; texts that
     are null or without words are never read; equal rows are read independently.
@@ -77,11 +78,12 @@ def mix_sources(documents: DataFrame, budget: float | None = None, entropy: floa
     row = F.struct(*[documents[f"`{c}`"] for c in documents.columns if c != "text"]).alias("row")
     name = F.struct(F.col("source").isNull().alias("none"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("name"))
     counted = (documents.select(row, _tokens().alias("n_tokens"), name.alias("source"))
-               .where("n_tokens > 0").withColumn("draw", noise("row", "n_tokens")).checkpoint())
+               .where("n_tokens > 0").withColumn("draw", noise(F.to_json("row"), "n_tokens")).checkpoint())
     sources = counted.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")).checkpoint()
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     budget = float(total if budget is None else budget)
-    exponent = find_exponent(sources, budget, entropy if repeats is None else None, repeats)
+    exponent = max(0.0 if entropy is None else find_exponent(sources, budget, entropy=entropy),
+                   0.0 if repeats is None else find_exponent(sources, budget, repeats=repeats))
     powered = sources.withColumn("power", F.pow(F.col("tokens") / float(total or 1), F.lit(exponent)))
     whole = powered.agg(F.sum("power")).first()[0] or 1.0
     plan = (powered.withColumn("weight", F.col("power") / whole)

@@ -8,9 +8,12 @@ limits that are to catch it, and rejects documents by their Mahalanobis distance
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.rows import packed, unpacked
 from aerolake.operators.dimensions import bounded_side
 from aerolake.sources.tables import read_table
 from aerolake.sources.workspace import shared_dir
@@ -64,13 +67,12 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     counts = _let(words, lambda w: F.struct(
         F.size(w).alias("n_words"), F.length(F.array_join(w, "")).alias("word_chars"),
         _repeat_words(w).alias("n_repeat_words")))
-    others = [documents[f"`{c}`"] for c in documents.columns if c not in ["text", *STATISTICS]]
     found = documents.select(
-        F.struct(F.lit(0).alias("none"), *others).alias("row"), counts.alias("counts"),
+        packed(documents, ["text", *STATISTICS]), counts.alias("counts"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))
-    return found.select("row.*", *[F.col(f"counts.{c}" if c in ("n_words", "word_chars", "n_repeat_words") else c)
-                                   .cast("long").alias(c) for c in STATISTICS]).drop("none")
+    return unpacked(found.select("row", *[F.col(f"counts.{c}" if c in ("n_words", "word_chars", "n_repeat_words") else c)
+                                          .cast("long").alias(c) for c in STATISTICS]))
 
 
 def _factor(names: list[str]) -> Column:
@@ -104,11 +106,29 @@ def _distance(names: list[str]) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda a, b: a + b * b)
 
 
+def core_factor(count: int, share: float) -> float:
+    """By how much the closest ``share`` of normal vectors of ``count`` numbers understates their scatter."""
+    def within(x: float) -> tuple[float, float]:
+        """Probability that a squared length is at most x, for count numbers and for two more."""
+        n, p = (1, math.erf(math.sqrt(x / 2))) if count % 2 else (2, 1 - math.exp(-x / 2))
+        while True:
+            more = p - (x / 2) ** (n / 2) * math.exp(-x / 2) / math.gamma(n / 2 + 1)
+            if n == count:
+                return p, more
+            n, p = n + 2, more
+    low, high = 0.0, 100.0 + 10 * count
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if within(middle)[0] < share else (low, middle)
+    return share / within(low)[1]
+
+
 def robust_distances(rows: DataFrame, group: str, names: list[str], steps: int = 4, share: float = 0.75) -> DataFrame:
     """``rows`` with ``distance``, squared, from the core of their group.
 
     The core starts as the share of rows closest to the group's medians and is drawn anew, by
-    distance from its own centre and scatter, ``steps`` times. Only aggregates of a group are
+    distance from its own centre and scatter, ``steps`` times. The scatter of a core is less than
+    that of all rows and is raised by what it would lack if these were normal. Only aggregates of a group are
     shuffled, so a group may hold any part of all rows.
     """
     shared_dir(rows.sparkSession)
@@ -116,11 +136,12 @@ def robust_distances(rows: DataFrame, group: str, names: list[str], steps: int =
         F.array(*[F.percentile_approx(c, 0.5, 1000).cast("double") for c in names]).alias("centre"))
     unit = F.array(*[F.array(*[F.lit(FEATURES[c][1] if i == j else 0.0) for j in range(i + 1)]) for i, c in enumerate(names)])
     model = centre.withColumn("factor", unit).checkpoint()
+    raised = core_factor(len(names), share)
     for _ in range(steps):
         far = rows.join(bounded_side(model, BROADCAST_GROUPS), group).withColumn("distance", _distance(names))
         limits = far.groupBy(group).agg(F.percentile_approx("distance", share, 1000).alias("limit")).checkpoint()
         core = far.join(bounded_side(limits, BROADCAST_GROUPS), group).where("distance <= limit")
-        scatter = [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
+        scatter = [(F.covar_pop(names[i], names[j]) * raised).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
         model = (core.groupBy(group).agg(F.array(*[F.avg(c) for c in names]).alias("centre"), *scatter)
                  .select(group, "centre", _factor(names).alias("factor")).checkpoint())
     return rows.join(bounded_side(model, BROADCAST_GROUPS), group).withColumn("distance", _distance(names)).drop("centre", "factor")
@@ -141,15 +162,13 @@ def judge_quality(documents: DataFrame, least_words: int = 50, most_repeats: int
     names = list(FEATURES)
     kind = F.to_json(F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source")]))
     results = [*STATISTICS, "base_failed", "distance", "kept"]
-    row = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in counted.columns if c not in results]).alias("row")
     table = counted.select(
-        row, *STATISTICS, kind.alias("kind"), *[F.expr(x).cast("double").alias(c) for c, (x, _) in FEATURES.items()],
+        packed(counted, results), *STATISTICS, kind.alias("kind"), *[F.expr(x).cast("double").alias(c) for c, (x, _) in FEATURES.items()],
         ((F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeats * F.col("n_words"))).alias("base_failed"),
     ).checkpoint()
     failed = table.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     judged = robust_distances(table.where("not base_failed"), "kind", names).unionByName(failed)
-    return judged.withColumn("kept", F.coalesce(F.col("distance") <= most_distance, F.lit(False))).select(
-        "row.*", *results).drop("none")
+    return unpacked(judged.withColumn("kept", F.coalesce(F.col("distance") <= most_distance, F.lit(False))).select("row", *results))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

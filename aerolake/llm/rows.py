@@ -8,17 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def packed(df: DataFrame) -> Column:
-    """All columns of a table as one struct, so that none clashes with an operator's own columns."""
-    return F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row")
+def packed(df: DataFrame, without: Iterable[str] = ()) -> Column:
+    """The columns of a table as one struct, so that none clashes with an operator's own; null if there are none."""
+    kept = [df[f"`{c}`"] for c in df.columns if c not in without]
+    return (F.struct(*kept) if kept else F.lit(None).cast("int")).alias("row")
 
 
 def unpacked(df: DataFrame) -> DataFrame:
     """The struct's columns again, followed by the operator's results, which replace namesakes."""
     results = [c for c in df.columns if c != "row"]
-    return df.select(*[F.col(f"row.`{c}`") for c in df.schema["row"].dataType.names if c not in results], *results)
+    carried = df.schema["row"].dataType
+    names = carried.names if isinstance(carried, StructType) else []
+    return df.select(*[F.col(f"row.`{c}`") for c in names if c not in results], *results)
 
 
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

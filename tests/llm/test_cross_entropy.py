@@ -55,3 +55,11 @@ def test_rare_words_stay_known_in_a_large_corpus(spark):
     want = plain(texts[0], texts, [True, False, False, False])
     assert [got[0].target_loss, got[0].background_loss] == pytest.approx(want) and got[3].n_tokens == 2_200_000
     assert got[0].background_loss < got[2].background_loss
+
+
+def test_new_texts_are_not_likely(spark):
+    texts = ["much like this text"] * 5 + ["not much like that one"] * 5
+    known = spark.createDataFrame([(t, i < 5) for i, t in enumerate(texts)], "text string, target boolean")
+    model = train(known)
+    new = score_texts(spark.createDataFrame([("never seen words here",)], "text string"), model).first()
+    assert new.target_loss == new.background_loss > max(r.background_loss for r in score_texts(known, model).collect())

@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from aerolake.llm import leaks
 from aerolake.llm.leaks import find_leaks
 
 
@@ -62,3 +65,40 @@ def test_near_copy_of_items_that_share_text(spark):
     got = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(docs, spark.createDataFrame(items, "item_id int, text string")).collect()}
     assert {(0, i) for i in range(10)} | {(1, 20)} <= set(got)
     assert abs(got[0, 3] - 36 / 46) < 1e-9
+
+
+def test_close_fingerprints_meet_once_and_others_seldom(spark):
+    rng = random.Random(6)
+    first = [rng.getrandbits(64) for _ in range(300)]
+    near = [(x, x ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(16)))) for x in first]
+    far = [(x, rng.getrandbits(64)) for x in first for _ in range(10)]
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    changes = leaks._changes(leaks.RADIUS)
+
+    def met(pairs):
+        df = spark.createDataFrame([(i, signed(a), signed(b)) for i, (a, b) in enumerate(pairs)], "i int, a long, b long")
+        left = df.select("i", F.col("a").alias("print")).select("i", leaks._blocks())
+        right = (df.select("i", F.col("b").alias("print")).select("i", leaks._blocks()).select("i", "block", F.explode(F.lit(changes)).alias("x"))
+                 .select("i", F.col("block").bitwiseXOR(F.col("x")).alias("block")))
+        place = leaks._first_block(F.col("a").bitwiseXOR(F.col("b")), leaks.RADIUS)
+        all_met = left.join(right, ["i", "block"])
+        return all_met.select("i").distinct().count(), all_met.join(df, "i").where(place == F.shiftright("block", 16)).count()
+    assert met(near) == (300, 300)
+    assert met(far)[0] < 0.05 * len(far)
+
+
+def test_short_items_with_a_changed_word(spark):
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(9000)}" for _ in range(n)] for n in range(5, 16) for _ in range(20)]
+    texts = [" ".join(x[:-1] + ["changed"] if len(x) > 11 else x) for x in items]
+    got = find_leaks(spark.createDataFrame(list(enumerate(texts)), "none int, text string"),
+                     spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string"))
+    assert got.where("none = item_id").count() >= 0.98 * len(items)
+
+
+def test_very_long_text(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    text = " ".join(f"x{i % 9001}" for i in range(150_000))
+    got = find_leaks(spark.createDataFrame([(1, f"{text} {item} {text}")], "doc_id int, text string"),
+                     spark.createDataFrame([(7, item)], "item_id int, text string"))
+    assert [(r.item_id, r.start) for r in got.collect()] == [(7, 150_000)]

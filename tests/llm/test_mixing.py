@@ -55,3 +55,10 @@ def test_same_list_again_and_empty_table(documents):
     a, b = (sorted(map(str, mix_sources(documents).collect())) for _ in range(2))
     assert a == b
     assert mix_sources(documents.where("false")).count() == 0
+
+
+def test_tiny_source_is_not_read_without_end(spark):
+    df = spark.createDataFrame([("big", "w " * 300_000, {"a": 1}), ("tiny", "one", {"a": 1})], "source string, text string, extra map<string,int>")
+    got = mix_sources(df).collect()
+    assert sum(r.source == "tiny" for r in got) <= 4 and any(r.source == "big" for r in got)
+    assert got[0].extra == {"a": 1}

@@ -4,7 +4,11 @@ import random
 import re
 from collections import Counter
 
-from aerolake.llm.outliers import judge_quality, text_statistics
+import numpy as np
+import pytest
+
+from aerolake.llm import outliers
+from aerolake.llm.outliers import core_factor, judge_quality, robust_distances, text_statistics
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -41,3 +45,26 @@ def test_outliers(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id int, text string, lang string, source string")
     assert judge_quality(df).count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 2, 5])
+def test_scatter_of_a_core(count):
+    x = np.random.default_rng(1).normal(size=(400_000, count))
+    size = (x ** 2).sum(axis=1)
+    core = x[size <= np.quantile(size, 0.75)]
+    assert core_factor(count, 0.75) == pytest.approx(1 / core.var(), rel=0.02)
+
+
+def test_normal_rows_are_as_far_as_stated(spark, monkeypatch):
+    monkeypatch.setattr(outliers, "FEATURES", {c: (x, 1e-3) for c, (x, _) in outliers.FEATURES.items()})
+    names = list(outliers.FEATURES)
+    x = np.random.default_rng(3).normal(size=(20_000, 5)) @ np.random.default_rng(4).normal(size=(5, 5))
+    rows = spark.createDataFrame([("a", *map(float, r)) for r in x], ["kind", *names])
+    got = np.array([r.distance for r in robust_distances(rows, "kind", names).select("distance").collect()])
+    want = np.einsum("ni,ij,nj->n", x - x.mean(axis=0), np.linalg.inv(np.cov(x.T)), x - x.mean(axis=0))
+    assert np.median(got / want) == pytest.approx(1, abs=0.05) and (got > 25.7).mean() < 0.0006
+
+
+def test_columns_of_any_name(spark):
+    df = spark.createDataFrame([(7, "a b " * 60, "en", "s", 1.5)], "none int, text string, lang string, source string, `a.b` double")
+    assert judge_quality(df).select("none", "`a.b`").first() == (7, 1.5)
