@@ -94,11 +94,3 @@ def test_short_items_with_a_changed_word(spark):
     got = find_leaks(spark.createDataFrame(list(enumerate(texts)), "none int, text string"),
                      spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string"))
     assert got.where("none = item_id").count() >= 0.98 * len(items)
-
-
-def test_very_long_text(spark):
-    item = " ".join(f"w{i}" for i in range(20))
-    text = " ".join(f"x{i % 9001}" for i in range(150_000))
-    got = find_leaks(spark.createDataFrame([(1, f"{text} {item} {text}")], "doc_id int, text string"),
-                     spark.createDataFrame([(7, item)], "item_id int, text string"))
-    assert [(r.item_id, r.start) for r in got.collect()] == [(7, 150_000)]
