@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from aerolake.operators.graph import connected_components
 from aerolake.plans import jobs
 from aerolake.plans import questions_sql as qsql
 from tests.oracle import duck
@@ -42,6 +43,14 @@ def test_components_match_union_find(spark, request, scale):
     assert got == want
 
 
+def test_long_chains_take_few_rounds(spark):
+    n = 3000
+    chain = np.random.default_rng(1).permutation(n).tolist()
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (n, n + 1), (n + 2, n + 2)], "src long, dst long")
+    labels = connected_components(spark.range(n + 3).toDF("node"), edges, max_rounds=10)
+    assert {r.node: r.label for r in labels.collect()} == dict.fromkeys(range(n), 0) | {n: n, n + 1: n, n + 2: n + 2}
+
+
 def test_hub_rank_matches_power_iteration(spark, sf001):
     ends = _active_ends(sf001)
     nodes = sorted({c for e in ends for c in e if c is not None})
