@@ -1,5 +1,7 @@
 """Route network and bounded-error answers against brute-force computations."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -51,6 +53,13 @@ def test_long_chains_take_few_rounds(spark):
     assert {r.node: r.label for r in labels.collect()} == dict.fromkeys(range(n), 0) | {n: n, n + 1: n, n + 2: n + 2}
 
 
+def test_size_estimates_do_not_grow_with_rounds(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    connected_components(spark.range(301).toDF("node"), edges).explain(mode="cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]*)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in sizes)
+
+
 def test_hub_rank_matches_power_iteration(spark, sf001):
     ends = _active_ends(sf001)
     nodes = sorted({c for e in ends for c in e if c is not None})
