@@ -32,6 +32,14 @@ def write_lake(df: DataFrame, path: str, mode: str = "append") -> None:
     df.select(*LAKE_COLUMNS).write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(path)
 
 
+def by_folder(rows: DataFrame) -> DataFrame:
+    """Rows dealt out so that each quarter-hour folder is written by one task, as one file.
+
+    The number of tasks is fixed, so that adaptive execution keeps the folders spread over them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *LAKE_PARTITIONS)
+
+
 def overwrite_partitions(df: DataFrame, path: str, by=LAKE_PARTITIONS) -> None:
     """Replace only the partitions present in ``df``; all others stay untouched.
 
@@ -81,13 +89,10 @@ def compact_lake(spark: SparkSession, source: str, target: str, days=None) -> Da
     The compacted copy is written to ``target``, a new folder; readers keep
     using ``source`` until they are pointed at ``target`` (for a catalog table,
     ``ALTER TABLE ... SET LOCATION``), so nobody sees a half-rewritten
-    partition.  Each folder's rows meet in one writer task; the writer count
-    is fixed so that adaptive execution keeps the folders spread over tasks.
-    Returns the compacted lake.
+    partition.  Returns the compacted lake.
     """
     lake = read_lake(spark, source)
     if days is not None:
         lake = for_days(lake, days)
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lake.repartition(writers, *LAKE_PARTITIONS).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
+    by_folder(lake).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
     return read_lake(spark, target)

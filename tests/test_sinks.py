@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def test_compaction_keeps_rows_one_file_per_partition(spark, sf0001, scratch):
     assert folders and max(folders.values()) == 1
 
 
+def test_lake_without_repeats_has_one_file_a_folder(spark, scratch):
+    from aerolake.plans.lake_jobs import dedupe_lake_job
+    from aerolake.schemas import LAKE
+    row = dict.fromkeys(LAKE_COLUMNS)
+    rows = [row, row, *[row | {"aircraft_id": f"a{i % 900}", "day": date(2024, 3, 1), "hour": i % 3, "quarter": 0} for i in range(1800)]]
+    spark.createDataFrame([tuple(r.values()) for r in rows], LAKE).repartition(4).write.parquet(f"{scratch}/flight_lake.parquet")
+    files = [r.file for r in dedupe_lake_job(spark, scratch).select(F.input_file_name().alias("file")).collect()]
+    assert len(files) == 901 and len(set(files)) == len({os.path.dirname(f) for f in files}) == 4
+
+
 def test_daily_report_rerun_keeps_other_days(spark, sf0001, scratch):
     lake_path, answers = os.path.join(scratch, "lake"), os.path.join(scratch, "answers")
     write_lake(read_table(spark, sf0001, "flight_lake"), lake_path)
