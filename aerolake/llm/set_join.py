@@ -315,13 +315,13 @@ def link_groups(documents: DataFrame) -> DataFrame:
     nodes = summary.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("fine").alias("fine")).checkpoint()
 
     def candidates(rows: DataFrame, nearest: bool) -> DataFrame:
-        lists = in_lists(rows.join(nodes.select("node", "sketch"), "node"), "shingle", "part")
+        lists = in_lists(rows.join(nodes.select("node", "sketch").hint("merge"), "node"), "shingle", "part")
         return lists.mapInArrow(_near_in_lists(nearest), "a long, b long").distinct()
 
     def both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
         """pairs with the table's columns for a and for b."""
         for end in ("a", "b"):
-            pairs = pairs.join(table.withColumnsRenamed({c: end if c == "node" else f"{c}_{end}" for c in table.columns}), end)
+            pairs = pairs.join(table.withColumnsRenamed({c: end if c == "node" else f"{c}_{end}" for c in table.columns}).hint("merge"), end)
         return pairs
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -336,11 +336,11 @@ def link_groups(documents: DataFrame) -> DataFrame:
     ends = met.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = verified(pairs)
     labels = connected_components(ends, links)
-    grouped = index.join(labels.withColumnRenamed("label", "group"), "node").select("shingle", "node", "n", "at", "group")
+    grouped = index.join(labels.withColumnRenamed("label", "group").hint("merge"), "node").select("shingle", "node", "n", "at", "group")
     undecided = in_lists(grouped, "shingle").mapInArrow(_undecided, "shingle long, node long, n int, at int, group long, part long")
     rest = candidates(undecided, nearest=False).join(pairs, ["a", "b"], "left_anti")
     labels = connected_components(ends, links.unionByName(verified(rest)))
-    return sets.join(labels, "node", "left").select("key", "n", "node", F.coalesce("label", "node").alias("label"))
+    return sets.join(labels.hint("merge"), "node", "left").select("key", "n", "node", F.coalesce("label", "node").alias("label"))
 
 
 def link_documents(documents: DataFrame) -> DataFrame:

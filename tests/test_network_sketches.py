@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from aerolake.operators import graph
 from aerolake.operators.graph import connected_components
 from aerolake.plans import jobs
 from aerolake.plans import questions_sql as qsql
@@ -60,6 +61,18 @@ def test_size_estimates_do_not_grow_with_rounds(spark, capsys):
     assert sizes and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in sizes)
 
 
+def test_labels_and_links_are_never_broadcast(spark, monkeypatch, capsys):
+    def explained(df, label):
+        df.explain()
+        return stored(df, label)
+    stored = graph.stored
+    monkeypatch.setattr(graph, "stored", explained)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "src long, dst long")
+    assert {r.label for r in connected_components(spark.range(10).toDF("node"), edges).collect()} == {0}
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "BroadcastHashJoin" not in plans
+
+
 def test_hub_rank_matches_power_iteration(spark, sf001):
     ends = _active_ends(sf001)
     nodes = sorted({c for e in ends for c in e if c is not None})
