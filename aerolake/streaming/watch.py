@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ def watch(facts: DataFrame, judge: Judge, columns: str, lateness: int = LATENESS
     time, which is the watermark without this delay.
     """
     names = [c.split()[0] for c in columns.split(", ")]
+    columns_out = pd.Index(["id", "time", *names, "withdrawn", "version"])
 
     def follow(key: tuple, batches, state: GroupState):
         stored = json.loads(state.get[0]) if state.exists else {"facts": [], "alerts": {}, "version": 0}
@@ -52,9 +54,9 @@ def watch(facts: DataFrame, judge: Judge, columns: str, lateness: int = LATENESS
         if not state.hasTimedOut:
             for batch in batches:
                 facts.update(batch["fact"])
-                newest = max(newest, batch["clock"].max().timestamp())
+                newest = max(newest, batch["clock"].to_numpy().max().astype("datetime64[us]").astype(int) / 1e6)
         passed = state.getCurrentWatermarkMs() / 1000
-        alerts, due = judge([json.loads(f) for f in facts], passed + lateness if passed else 0.0)
+        alerts, due = judge(json.loads(f"[{','.join(facts)}]"), passed + lateness if passed else 0.0)
         alerts = {str(t): values for t, values in alerts.items()}
         version = stored["version"] + 1
         changed = [(int(t), *v, False) for t, v in alerts.items() if stored["alerts"].get(t) != v]
@@ -66,8 +68,10 @@ def watch(facts: DataFrame, judge: Judge, columns: str, lateness: int = LATENESS
             wake = newest if due is None else due - lateness
             state.setTimeoutTimestamp(max(int(wake * 1000) - (due is not None), int(passed * 1000) + 1, 1))
         if changed:
-            rows = pd.DataFrame(changed, columns=["time", *names, "withdrawn"], dtype=object)
-            yield pd.DataFrame({"id": key[0], **{c: rows[c] for c in rows}, "version": version})
+            # One frame for each flight is most of its cost, so it is made in one go.
+            cells = np.empty((len(changed), len(names) + 4), dtype=object)
+            cells[:] = [(key[0], *row, version) for row in changed]
+            yield pd.DataFrame(cells, columns=columns_out, copy=False)
 
     return (facts.groupBy("id").applyInPandasWithState(
         follow, f"id string, time long, {columns}, withdrawn boolean, version long", "state string", "update", GroupStateTimeout.EventTimeTimeout))
