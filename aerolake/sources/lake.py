@@ -32,12 +32,14 @@ def write_lake(df: DataFrame, path: str, mode: str = "append") -> None:
     df.select(*LAKE_COLUMNS).write.mode(mode).partitionBy(*LAKE_PARTITIONS).parquet(path)
 
 
-def by_folder(rows: DataFrame) -> DataFrame:
+def by_folder(rows: DataFrame, least: int = 1) -> DataFrame:
     """Rows dealt out so that each quarter-hour folder is written by one task, as one file.
 
     The number of tasks is fixed, so that adaptive execution keeps the folders spread over them.
+    least: tasks that there are at least, for rows that are too many for the session's number.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *LAKE_PARTITIONS)
+    tasks = max(least, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *LAKE_PARTITIONS)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by=LAKE_PARTITIONS) -> None:
@@ -94,5 +96,6 @@ def compact_lake(spark: SparkSession, source: str, target: str, days=None) -> Da
     lake = read_lake(spark, source)
     if days is not None:
         lake = for_days(lake, days)
-    by_folder(lake).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
+    # As many writers as the scan has tasks, so that a larger lake does not mean larger tasks.
+    by_folder(lake, lake.rdd.getNumPartitions()).write.mode("overwrite").partitionBy(*LAKE_PARTITIONS).parquet(target)
     return read_lake(spark, target)

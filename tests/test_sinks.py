@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.enrich import enrich_flights
 from aerolake.operators.ingest import messages_to_lake
 from aerolake.plans.daily import QUESTIONS, daily_report
-from aerolake.schemas import LAKE_COLUMNS
+from aerolake.schemas import LAKE, LAKE_COLUMNS
 from aerolake.sources import catalog
 from aerolake.sources.lake import compact_lake, read_evolving, read_lake, replace_days, write_lake
 from aerolake.sources.snapshots import read_numbered_snapshot_lines, write_snapshots
@@ -85,6 +85,21 @@ def test_compaction_keeps_rows_one_file_per_partition(spark, sf0001, scratch):
     assert folders and max(folders.values()) == 1
 
 
+def test_a_lake_of_many_files_is_compacted_by_as_many_tasks(spark, scratch, monkeypatch):
+    from aerolake.sources import lake as lakes
+    src, written = os.path.join(scratch, "src"), []
+    hours = spark.range(40).selectExpr("date'2024-03-01' day", "id % 20 hour", "0L quarter", "id minute")
+    write_lake(hours.select(*[c if c in hours.columns else F.lit(None).cast(LAKE[c].dataType).alias(c) for c in LAKE_COLUMNS]), src)
+    by_folder = lakes.by_folder
+    monkeypatch.setattr(lakes, "by_folder", lambda *a: written.append(by_folder(*a)) or written[0])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")  # one small file for each task of a scan
+    try:
+        assert compact_lake(spark, src, os.path.join(scratch, "dst")).count() == 40
+        assert written[0].rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_lake_without_repeats_has_one_file_a_folder(spark, scratch):
     from aerolake.plans.lake_jobs import dedupe_lake_job
     from aerolake.schemas import LAKE
