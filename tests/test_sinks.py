@@ -13,7 +13,7 @@ from aerolake.plans.daily import QUESTIONS, daily_report
 from aerolake.schemas import LAKE, LAKE_COLUMNS
 from aerolake.sources import catalog
 from aerolake.sources.lake import compact_lake, read_evolving, read_lake, replace_days, write_lake
-from aerolake.sources.snapshots import read_numbered_snapshot_lines, write_snapshots
+from aerolake.sources.snapshots import read_numbered_snapshot_lines, read_snapshots, write_snapshots
 from aerolake.sources.tables import read_table
 from aerolake.streaming.enrich import run_fresh_enrichment
 from aerolake.streaming.ship import run_shipper
@@ -135,6 +135,28 @@ def test_snapshot_files_round_trip(spark, sf0001, scratch):
     assert "airline_name" in rec and "destination_airport" in rec
 
 
+def test_snapshot_files_are_those_of_sparks_writer(spark, scratch):
+    polls = spark.sql("""select timestamp_ntz'2024-03-31 02:30:00' + make_interval(0, 0, 0, 0, 0, 0, id div 3) polled_at, id,
+                         if(id % 2 = 0, null, 'Késny "x" \\\\ y') name, named_struct('iata', if(id % 5 = 0, null, 'AAA'), 'lat', id / 7) airport
+                         from range(120)""")
+    polls = polls.union(polls.where("id < 5")).union(polls.where("id = 7").withColumn("polled_at", F.lit(None).cast("timestamp_ntz")))
+    plain, own = os.path.join(scratch, "plain"), os.path.join(scratch, "own files")
+    write_snapshots(polls, plain)
+    write_snapshots(polls, f"file:{own}")
+
+    def lines(path):
+        return {os.path.basename(d): sorted(line for f in glob.glob(f"{d}/*.json") for line in open(f, encoding="utf-8"))
+                for d in glob.glob(f"{path}/snapshot=*")}
+
+    assert len(lines(own)) == 41 and lines(own) == lines(plain)
+    # One file for each poll and nothing beside it, such as a checksum.
+    assert all(len(os.listdir(d)) == 1 for d in glob.glob(f"{own}/*"))
+    back = read_snapshots(spark, f"file:{own}", polls.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, polls.collect()))
+    write_snapshots(polls.where("id = 0"), f"file:{own}")
+    assert read_snapshots(spark, f"file:{own}", polls.schema).count() == polls.count() + 2
+
+
 def test_shipper_keeps_lines_exact_and_never_repeats(spark, scratch):
     files, topic, ckpt = (os.path.join(scratch, n) for n in ("files", "topic", "ckpt"))
     os.makedirs(os.path.join(files, "2024-03-25"))
