@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.llm import cross_entropy
-from aerolake.llm.cross_entropy import score_texts, train
+from aerolake.llm.cross_entropy import document_scores, score_texts, train
 
 
 def plain(text, texts, target):
@@ -63,3 +65,27 @@ def test_new_texts_are_not_likely(spark):
     model = train(known)
     new = score_texts(spark.createDataFrame([("never seen words here",)], "text string"), model).first()
     assert new.target_loss == new.background_loss > max(r.background_loss for r in score_texts(known, model).collect())
+
+
+def test_a_block_sends_each_bigram_once_in_few_bytes():
+    rng = random.Random(5)
+    texts = [" ".join("w%d" % rng.randrange(3000) if rng.random() < .5 else "the" for _ in range(500)) for _ in range(300)]
+    block = pa.table({"block": [7] * len(texts), "text": texts, "target": [i % 2 == 0 for i in range(len(texts))]})
+    sent = cross_entropy._pieces(4, True, True)(block)["grams"].to_pylist()
+    distinct = len({p for t in texts for p in zip(["", *t.split()], t.split())})
+    assert len(sent) == 4 and sum(len(cross_entropy._sorted_numbers(x)) for x in sent) == distinct
+    assert sum(map(len, sent)) < 7 * distinct
+
+
+def test_labels_joined_by_block_mark_the_same_texts(spark, scratch):
+    rng = random.Random(6)
+    texts = [(i % 50 or None, " ".join(rng.choices("abcdefgh", k=rng.randrange(20)))) for i in range(60)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 40 or None, i % 3) for i in range(50)], "doc_id long, quality int")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
+    want = score_texts(documents, train(documents.join(good, "doc_id", "left"))).drop("text")
+    order = lambda df: sorted(map(tuple, df.collect()), key=lambda r: (r[0] or 0, *r[1:]))
+    got, want = order(document_scores(spark, scratch)), order(want)
+    assert len(got) == 60 and all(a[:2] == b[:2] and a[2:] == pytest.approx(b[2:]) for a, b in zip(got, want, strict=True))
